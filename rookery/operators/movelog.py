@@ -96,13 +96,16 @@ def game_evaluation_summary(log: DataFrame) -> DataFrame:
     )
 
 
-def move_log_rows(enriched_moves: DataFrame) -> DataFrame:
-    """Move-log rows from enriched feed moves; a repeated key keeps the highest seq."""
+def move_log_rows(enriched_moves: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Move-log rows from enriched feed moves; a repeated key keeps the highest seq.
+
+    ``carry`` names extra columns kept from the winning row (such as feed_id).
+    """
     rows = enriched_moves.select(
         utc_day(F.col("ts")).alias("day"), "game_id", F.col("ts").alias("played_at"), "seq",
-        "fen", "lm", "wc", "bc", "next_best1", "next_best2", "evaluation",
+        "fen", "lm", "wc", "bc", "next_best1", "next_best2", "evaluation", *(carry or []),
     )
-    payload = [c for c in MOVE_LOG_COLUMNS if c not in ("day", "played_at", "game_id")]
+    payload = [c for c in MOVE_LOG_COLUMNS if c not in ("day", "played_at", "game_id")] + list(carry or [])
     latest = rows.groupBy("day", "played_at", "game_id").agg(F.max(F.struct("seq", *payload)).alias("r"))
     return latest.select("day", "game_id", "played_at", *[F.col(f"r.{c}").alias(c) for c in payload])
 
