@@ -79,14 +79,19 @@ def decode_events(msgs: DataFrame) -> DataFrame:
 
 
 def sequenced(msgs: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """Valid lines in feed order with, for each, the game of the latest earlier valid event
-    (``prior_game``) and the position of the nearest earlier valid line (``prev_fen``)."""
-    valid = msgs.where(F.col("move_ok") | F.col("event_ok"))
+    """Distinct lines in feed order with, for each, the game of the latest earlier valid event
+    (``prior_game``) and the position of the nearest earlier valid line (``prev_fen``).
+
+    Validity is a condition of the carried values rather than a filter in
+    front of them, so the payload parse is never copied into a pushed-down
+    predicate.
+    """
+    valid = F.col("move_ok") | F.col("event_ok")
     return prior_values(
-        valid, ["feed_id"], ["seq"], F.col("seq"),
+        msgs, ["feed_id"], ["seq"], F.col("seq"),
         {
             "prior_game": (F.col("event_ok"), F.col("game_id")),
-            "prev_fen": (F.lit(True), F.col("fen")),
+            "prev_fen": (valid, F.col("fen")),
         },
         rows_per_chunk,
     )

@@ -77,3 +77,17 @@ def mine_candidates(log_with_prev: DataFrame) -> DataFrame:
     return ok.groupBy(F.col("prev_fen").alias("fen"), F.col("lm").alias("move")).agg(
         F.count(F.lit(1)).cast("double").alias("score")
     )
+
+
+def analyze_positions(moves: DataFrame, analyzer, schema: str, on: str = "prev_fen") -> DataFrame:
+    """Apply a caller's position analyzer (for example a chess engine) to each distinct position.
+
+    ``analyzer`` maps an iterator of pandas frames with a ``fen`` column to
+    frames with ``fen`` plus the columns in ``schema`` (a DDL string such as
+    ``"engine_eval int, engine_best string"``); it runs in ``mapInPandas`` over
+    the distinct positions only, and the results are joined back by position.
+    """
+    positions = moves.where(F.col(on).isNotNull()).select(F.col(on).alias("fen")).distinct()
+    analyzed = positions.mapInPandas(analyzer, f"fen string, {schema}")
+    joined = moves.join(analyzed.withColumnRenamed("fen", "_analyzed_fen"), F.col(on) == F.col("_analyzed_fen"), "left")
+    return joined.drop("_analyzed_fen")

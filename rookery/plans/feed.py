@@ -220,3 +220,20 @@ def game_evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per game: time span, moves and evaluation range and final value."""
     return ml.game_evaluation_summary(move_log(spark, data_dir))
 
+
+
+def engine_analysis(spark: SparkSession, data_dir: str, analyzer=None, schema: str | None = None) -> DataFrame:
+    """Score, check and suggest every valid move of the feed from the position it was played from.
+
+    Without ``analyzer`` the library's own analysis is used: the move check,
+    the material balance and the two best candidates of ``move_candidates``.
+    An ``analyzer`` (such as a wrapper around a UCI engine) adds its own
+    columns, computed once per distinct position (see ``analyze_positions``).
+    """
+    moves = po.audit_moves(enriched_moves(spark, data_dir))
+    out = moves.select(
+        "feed_id", "seq", "ts", "game_id", "prev_fen", "lm", "is_correct", "evaluation", "next_best1", "next_best2"
+    )
+    if analyzer is not None:
+        out = po.analyze_positions(out, analyzer, schema)
+    return out

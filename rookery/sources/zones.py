@@ -11,7 +11,13 @@ from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Overwrite one table; CSV gets a header row."""
+    """Overwrite one table; CSV gets a header row.
+
+    A partitioned table is rebalanced on its partition columns first, so each
+    folder gets few files while adaptive execution still splits a hot one.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)

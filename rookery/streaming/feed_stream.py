@@ -61,8 +61,12 @@ def _overwrite_batch(df: DataFrame, path: str, fmt: str = "parquet", partition_b
 
 
 def _replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; all others stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite only the partitions present in ``df``; all others stay.
+
+    Rows are rebalanced on the partition columns first, so each partition
+    folder gets few files while adaptive execution still splits a hot one.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 
@@ -138,8 +142,8 @@ class FeedStateSink:
         """Recompute every table for the feeds present in ``history`` (their full landed lines)."""
         lines = history.select("feed_id", "seq", "ts", "payload")
         msgs = fo.messages(lines).persist()
+        moves = po.audit_moves(fo.attach_game(msgs)).persist()
         try:
-            moves = fo.attach_game(msgs)
             events = fo.decode_events(msgs)
             enriched = po.score_positions(po.suggest_moves(moves, self.candidates))
             log_rows = ml.move_log_rows(enriched, carry=["feed_id"])
@@ -147,7 +151,7 @@ class FeedStateSink:
             feed_of_game = moves.select("game_id", "feed_id").unionByName(events.select("game_id", "feed_id")).distinct()
             summaries = fo.game_summaries(events, moves).join(feed_of_game, "game_id")
             _replace_partitions(summaries, self.path("games"), ["feed_id"])
-            counters = fo.game_counters(events, po.audit_moves(moves)).join(feed_of_game, "game_id")
+            counters = fo.game_counters(events, moves).join(feed_of_game, "game_id")
             _replace_partitions(counters, self.path("counters"), ["feed_id"])
             position = history.select(
                 "feed_id", "seq", "ts",
@@ -156,6 +160,7 @@ class FeedStateSink:
             )
             _replace_partitions(fo.late_rejects(position), self.path("late_rejects"), ["feed_id"])
         finally:
+            moves.unpersist()
             msgs.unpersist()
 
 

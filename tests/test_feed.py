@@ -179,3 +179,27 @@ def test_counters_agree_with_moves(spark, data_root):
     flat = counters.select("game_id", F.lit(True).alias("is_correct"), F.col("correct").alias("m")).unionByName(
         counters.select("game_id", F.lit(False).alias("is_correct"), F.col("mistakes").alias("m"))).where("m > 0")
     assert batches.exceptAll(flat).count() == 0 and flat.exceptAll(batches).count() == 0
+
+
+def test_caller_analyzer_runs_once_per_position(spark, golden):
+    _, moves = golden
+
+    def toy_analyzer(frames):
+        # A made-up analyzer for the test: scores a position by its length.
+        for pdf in frames:
+            yield pd.DataFrame({"fen": pdf["fen"], "toy_score": pdf["fen"].str.len().astype("int32")})
+
+    out = po.analyze_positions(moves, toy_analyzer, "toy_score int").collect()
+    assert len(out) == 7
+    for r in out:
+        assert r["toy_score"] == (len(r["prev_fen"]) if r["prev_fen"] is not None else None)
+
+
+def test_engine_analysis_covers_every_move(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    analysis = plans.engine_analysis(spark, data_dir)
+    assert analysis.count() == plans.decode_moves(spark, data_dir).count()
+    checked = plans.audit_moves(spark, data_dir)
+    mismatch = analysis.join(checked, ["feed_id", "seq"]).where(
+        analysis["is_correct"] != checked["is_correct"]).count()
+    assert mismatch == 0
