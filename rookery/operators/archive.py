@@ -85,16 +85,21 @@ def game_moves(games: DataFrame) -> DataFrame:
     return games.select("GameID", "AN")
 
 
+def _names_per_code(games: DataFrame) -> DataFrame:
+    """Games per distinct (ECO, Opening): a hash aggregate that pre-aggregates on the map side."""
+    return games.groupBy("ECO", "Opening").agg(F.count(F.lit(1)).alias("games"))
+
+
 def opening_dimension(games: DataFrame) -> DataFrame:
     """One name per ECO: the smallest normalised name by code point."""
-    return games.groupBy("ECO").agg(F.min("Opening").alias("Opening"))
+    return _names_per_code(games).groupBy("ECO").agg(F.min("Opening").alias("Opening"))
 
 
 def opening_name_variants(games: DataFrame) -> DataFrame:
     """Per ECO: distinct names, games, and the name the dimension keeps."""
-    return games.groupBy("ECO").agg(
-        F.count_distinct("Opening").alias("names"),
-        F.count(F.lit(1)).alias("games"),
+    return _names_per_code(games).groupBy("ECO").agg(
+        F.count(F.lit(1)).alias("names"),
+        F.sum("games").cast("long").alias("games"),
         F.min("Opening").alias("Opening"),
     )
 

@@ -23,8 +23,9 @@ EVENT_COLUMNS = ["feed_id", "seq", "ts", "game_id", "fen", "speed", "status_id",
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
-    """One row per (feed_id, seq); repeated deliveries are copies and collapse."""
-    return feed.dropDuplicates(["feed_id", "seq"])
+    """One row per (feed_id, seq): rows with the same feed and seq are copies of one line,
+    so a hash ``distinct`` over the four columns collapses them without sorting."""
+    return feed.select("feed_id", "seq", "ts", "payload").distinct()
 
 
 def messages(feed: DataFrame) -> DataFrame:
@@ -200,14 +201,10 @@ def clock_usage_per_game(moves: DataFrame) -> DataFrame:
     """Per game: moves, and seconds each side used from the first to the last move."""
     agg = moves.groupBy("game_id").agg(
         F.count(F.lit(1)).alias("moves"),
-        F.min(F.struct("seq", "wc", "bc")).alias("first"),
-        F.max(F.struct("seq", "wc", "bc")).alias("last"),
-    )
-    return agg.select(
-        "game_id", "moves",
-        (F.col("first.wc") - F.col("last.wc")).cast("int").alias("white_used"),
-        (F.col("first.bc") - F.col("last.bc")).cast("int").alias("black_used"),
+        (F.min_by("wc", "seq") - F.max_by("wc", "seq")).cast("int").alias("white_used"),
+        (F.min_by("bc", "seq") - F.max_by("bc", "seq")).cast("int").alias("black_used"),
     )
+    return agg.select("game_id", "moves", "white_used", "black_used")
 
 
 def late_rejects(feed_with_position: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:

@@ -86,13 +86,21 @@ def engine_agreement(log: DataFrame) -> DataFrame:
 
 def game_evaluation_summary(log: DataFrame) -> DataFrame:
     """Per game: rows, time span, evaluation range and the evaluation of its newest row."""
-    return log.groupBy("game_id").agg(
-        F.count(F.lit(1)).alias("rows"),
+    # Two hash aggregates with fixed-width buffers: per (game, time) the evaluation of the
+    # latest day, then per game the value at the latest time.
+    per_time = log.groupBy("game_id", "played_at").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("evaluation").alias("lo"),
+        F.max("evaluation").alias("hi"),
+        F.max_by("evaluation", "day").alias("last_eval"),
+    )
+    return per_time.groupBy("game_id").agg(
+        F.sum("n").cast("long").alias("rows"),
         F.min("played_at").alias("first_at"),
         F.max("played_at").alias("last_at"),
-        F.min("evaluation").alias("min_evaluation"),
-        F.max("evaluation").alias("max_evaluation"),
-        F.max(F.struct("played_at", "day", "evaluation"))["evaluation"].alias("final_evaluation"),
+        F.min("lo").alias("min_evaluation"),
+        F.max("hi").alias("max_evaluation"),
+        F.max_by("last_eval", "played_at").alias("final_evaluation"),
     )
 
 

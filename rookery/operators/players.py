@@ -74,10 +74,13 @@ def player_latest_rating(games: DataFrame) -> DataFrame:
         F.struct(F.col("White").alias("Name"), fa.rating("WhiteElo").alias("rating"), started.alias("at")),
         F.struct(F.col("Black").alias("Name"), fa.rating("BlackElo").alias("rating"), started.alias("at")),
     ))).where(F.col("rating").isNotNull() & F.col("at").isNotNull())
-    return obs.groupBy("Name").agg(
-        F.count(F.lit(1)).alias("games"),
+    # Two hash aggregates with fixed-width buffers: per (Name, time) the highest rating,
+    # then per Name the rating at the latest time.
+    per_time = obs.groupBy("Name", "at").agg(F.count(F.lit(1)).alias("n"), F.max("rating").alias("best"))
+    return per_time.groupBy("Name").agg(
+        F.sum("n").cast("long").alias("games"),
         F.max("at").alias("last_played"),
-        F.max(F.struct("at", "rating"))["rating"].alias("rating"),
+        F.max_by("best", "at").alias("rating"),
     )
 
 

@@ -1,9 +1,9 @@
 """Opening, day-part, tier and rating reports over cleaned games.
 
-The opening reports for all game types come from one aggregate keyed by ECO
-alone, with conditional counts per type, instead of one aggregate and four
-joins per type: a single scan and a single shuffle that pre-aggregates on the
-map side.  Windows (ranks, running counts) only ever run over aggregated rows,
+The opening reports for all game types come from one scan: a hash aggregate
+keyed by (ECO, name) with conditional counts per type, pre-aggregated on the
+map side, then a small aggregate per ECO that also picks the name, instead of
+one aggregate and four joins per type.  Windows (ranks, running counts) only ever run over aggregated rows,
 whose size is bounded by the number of opening codes, never over games.
 """
 
@@ -49,7 +49,11 @@ def opening_outcomes(games: DataFrame, types: list[str] = fa.GAME_TYPES) -> Data
             _count_if(is_t & (result == "1-0")).alias(f"{t}__white_wins"),
             _count_if(is_t & forfeit).alias(f"{t}__time_forfeit"),
         ]
-    wide = games.groupBy("ECO").agg(F.min("Opening").alias("Opening"), *per_type)
+    # Count per (ECO, name) first: long-only buffers keep this a hash aggregate with
+    # map-side partial counts; the name minimum then runs over that small result.
+    fine = games.groupBy("ECO", "Opening").agg(*per_type)
+    sums = [F.sum(f"{t}__{c}").cast("long").alias(f"{t}__{c}") for t in types for c in OUTCOME_COLUMNS]
+    wide = fine.groupBy("ECO").agg(F.min("Opening").alias("Opening"), *sums)
     rows = F.array(*[
         F.struct(
             F.lit(t).alias("game_type"),

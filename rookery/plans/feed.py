@@ -14,12 +14,18 @@ from rookery.operators import feed as fo
 from rookery.operators import movelog as ml
 from rookery.operators import positions as po
 from rookery.sources import tables, zones
-from rookery.workspace import job_folder, table_path
+from rookery.workspace import job_folder, materialize, table_path
 
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct feed lines, routed and decoded."""
-    return fo.messages(tables.read_feed(spark, table_path(data_dir, "feed_lines")))
+    """Distinct feed lines, routed and decoded, written once and read back.
+
+    Sequencing reads the decoded lines several times (chunk bounds, running
+    values, per-chunk carries); reading a written table avoids parsing every
+    payload again for each of them.
+    """
+    msgs = fo.messages(tables.read_feed(spark, table_path(data_dir, "feed_lines")))
+    return materialize(spark, msgs, data_dir, "feed_messages")
 
 
 def assigned_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +58,18 @@ def feed_routing_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select("feed_id", "seq", "ts", "topic")
 
 
+def _lazy_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fo.messages(tables.read_feed(spark, table_path(data_dir, "feed_lines")))
+
+
 def decode_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed valid moves."""
-    return fo.decode_moves(feed_messages(spark, data_dir))
+    """Typed valid moves (one pass, nothing written)."""
+    return fo.decode_moves(_lazy_messages(spark, data_dir))
 
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed valid game events."""
-    return fo.decode_events(feed_messages(spark, data_dir))
+    """Typed valid game events (one pass, nothing written)."""
+    return fo.decode_events(_lazy_messages(spark, data_dir))
 
 
 def attach_game(spark: SparkSession, data_dir: str) -> DataFrame:

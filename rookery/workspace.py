@@ -10,8 +10,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -44,3 +45,16 @@ def job_folder(spark: SparkSession, source: str, *parts: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of one input table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialize(spark: SparkSession, df: DataFrame, source: str, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and return it read back.
+
+    Used where several branches of one plan consume the same expensive input
+    (a parsed, deduplicated feed): they then scan a columnar table instead of
+    re-running the parse, and the lineage is cut, so a lost executor re-reads
+    the table instead of recomputing it.  Each call writes a new folder.
+    """
+    path = job_folder(spark, source, "materialized", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
