@@ -30,12 +30,15 @@ def side_to_move(fen: Column) -> Column:
 def material_balance(fen: Column) -> Column:
     """White's material minus Black's in centipawns; NULL for a NULL position."""
     board = placement(fen)
+    size = F.length(board)
+
+    def count(letter: str) -> Column:
+        return size - F.length(F.replace(board, F.lit(letter), F.lit("")))
+
     total = F.lit(0)
     for piece, value in PIECE_VALUES.items():
         if value:
-            white = F.regexp_count(board, F.lit(piece.upper()))
-            black = F.regexp_count(board, F.lit(piece))
-            total = total + (white - black) * value
+            total = total + (count(piece.upper()) - count(piece)) * value
     return F.when(fen.isNotNull(), total.cast("int"))
 
 

@@ -61,6 +61,21 @@ def messages(feed: DataFrame) -> DataFrame:
     }).drop("is_object")
 
 
+def drop_malformed(feed: DataFrame) -> DataFrame:
+    """Keep lines whose payload is JSON; blank and broken lines go."""
+    return feed.where(ff.parsed(F.col("payload")).isNotNull())
+
+
+def stamp_moves(moves: DataFrame, clock: str = "ts") -> DataFrame:
+    """Add ``played_at`` (the capture time) and ``day`` (its UTC date)."""
+    return moves.withColumns({"played_at": F.col(clock), "day": ff.utc_day(F.col(clock))})
+
+
+def branch_moves(checked_moves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split checked moves into (possible, impossible)."""
+    return checked_moves.where(F.col("is_correct")), checked_moves.where(~F.col("is_correct"))
+
+
 def route_feed(feed: DataFrame) -> DataFrame:
     """Kept lines with their topic: 'game-moves' for moves, 'game-events' for other JSON."""
     lines = distinct_lines(feed)

@@ -39,6 +39,14 @@ def player_records(games: DataFrame, game_type: str = "blitz", color: str = "whi
     )
 
 
+def player_games(players: DataFrame, games: DataFrame, color: str = "white") -> DataFrame:
+    """Games played by the listed players in the given colour (a semi join on the name),
+    so a player listed with several ratings never multiplies a game."""
+    side = "White" if color == "white" else "Black"
+    names = players.select(F.col("Name").alias(side))
+    return games.join(names, side, "left_semi")
+
+
 def top_players(games: DataFrame, game_type: str = "blitz", k: int = 10) -> DataFrame:
     """The k best players: most wins over both colours, then fewest losses, then name."""
     order = [F.col("won_games").desc(), F.col("lost_games").asc(), F.col("Name").asc()]

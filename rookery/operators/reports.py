@@ -85,6 +85,11 @@ def opening_report(games: DataFrame, complete_only: bool = True) -> DataFrame:
     return out.select(*OPENING_REPORT_COLUMNS)
 
 
+def with_opening_name(df: DataFrame, openings: DataFrame) -> DataFrame:
+    """Look up each row's opening name by ECO; codes missing from the dimension drop out."""
+    return df.join(openings.select("ECO", "Opening"), "ECO")
+
+
 def sorted_opening_report(report: DataFrame, game_type: str = "blitz") -> DataFrame:
     """One type's report with ``pos``: 1 for the lowest White success rate, ties by ECO."""
     w = Window.orderBy(F.col("white_success_rate").asc_nulls_first(), F.col("ECO"))

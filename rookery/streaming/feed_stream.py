@@ -105,6 +105,25 @@ def read_topics(spark: SparkSession, topics_root: str) -> DataFrame:
     return published.dropDuplicates(["feed_id", "seq"]).select("feed_id", "seq", "ts", "topic", "value")
 
 
+def read_topic_stream(spark: SparkSession, topics_root: str, topic: str, source_format: str = "json",
+                      source_options: dict[str, str] | None = None) -> DataFrame:
+    """Subscribe to one topic as a stream of ``(key, value, topic)`` rows.
+
+    Reads the published folder of that topic, or Kafka when ``source_format``
+    is 'kafka' (``source_options`` name the brokers).
+    """
+    if source_format == "kafka":
+        raw = (spark.readStream.format("kafka").options(**(source_options or {}))
+               .option("subscribe", topic).load())
+        return raw.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"), "topic")
+    schema = "key string, value string, feed_id string, seq bigint, ts timestamp"
+    records = (spark.readStream.schema(schema).option("timestampFormat", JSON_TIMESTAMP)
+               .option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
+               .json(topics_root))
+    path_topic = F.regexp_extract(F.col("_metadata.file_path"), r"topic=([^/]+)/", 1)
+    return records.withColumn("topic", path_topic).where(F.col("topic") == topic).select("key", "value", "topic")
+
+
 def _has_data(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -118,7 +137,8 @@ class FeedStateSink:
     """``foreachBatch`` target that keeps the feed's stateful tables under ``root``.
 
     Tables (Parquet): ``landing`` (raw lines by batch), ``move_log`` (by day
-    and feed), ``games`` and ``counters`` (by feed), ``late_rejects`` (by feed).
+    and feed), ``games``, ``counters``, ``verdict_batches`` and
+    ``late_rejects`` (by feed).
     """
 
     def __init__(self, spark: SparkSession, root: str, candidates: DataFrame):
@@ -159,6 +179,8 @@ class FeedStateSink:
                 "stored_row",
             )
             _replace_partitions(fo.late_rejects(position), self.path("late_rejects"), ["feed_id"])
+            batches = fo.verdict_batches(moves).join(feed_of_game, "game_id")
+            _replace_partitions(batches, self.path("verdict_batches"), ["feed_id"])
         finally:
             moves.unpersist()
             msgs.unpersist()

@@ -168,3 +168,17 @@ def test_one_scan_and_no_python_in_opening_report(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1
     assert "Python" not in plan
+
+
+def test_player_games_semi_join_never_multiplies(golden_games):
+    players = ops.player_ratings(golden_games)
+    ann_rows = players.where(F.col("Name") == "ann")
+    assert ann_rows.count() > 1
+    games = pl.player_games(ann_rows, golden_games, "white")
+    assert games.count() == golden_games.where(F.col("White") == "ann").count()
+
+
+def test_with_opening_name_drops_unknown_codes(spark, golden_games):
+    dim = ops.opening_dimension(golden_games).where(F.col("ECO") != "A00")
+    named = rp.with_opening_name(golden_games.select("ECO").distinct(), dim)
+    assert sorted(r["ECO"] for r in named.collect()) == ["B01", "C20", "D00"]

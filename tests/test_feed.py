@@ -203,3 +203,13 @@ def test_engine_analysis_covers_every_move(spark, data_root):
     mismatch = analysis.join(checked, ["feed_id", "seq"]).where(
         analysis["is_correct"] != checked["is_correct"]).count()
     assert mismatch == 0
+
+
+def test_small_feed_steps(spark, golden):
+    msgs, moves = golden
+    kept = fo.drop_malformed(feed_frame(spark, GOLDEN_FEED)).count()
+    assert kept == len(GOLDEN_FEED) - 1
+    stamped = fo.stamp_moves(moves).select("ts", "played_at", "day").collect()
+    assert all(r["ts"] == r["played_at"] and r["day"] == r["ts"].date() for r in stamped)
+    good, bad = fo.branch_moves(po.audit_moves(moves))
+    assert good.count() == 4 and bad.count() == 3

@@ -53,6 +53,10 @@ def test_stream_equals_batch_across_restart_and_replay(spark, data_root, tmp_pat
     got_counts = fs.read_counters_table(spark, root)
     assert _rows(got_counts, got_counts.columns) == _rows(want_counts, got_counts.columns)
 
+    got_batches = spark.read.parquet(f"{root}/verdict_batches").drop("feed_id")
+    want_batches = fo.verdict_batches(po.audit_moves(moves))
+    assert _rows(got_batches, want_batches.columns) == _rows(want_batches, want_batches.columns)
+
     # Delivering a batch again changes nothing.
     first_file = str(sorted(source.iterdir())[0])
     sink(read_feed(spark, first_file, with_position=True), 0)
@@ -75,3 +79,19 @@ def test_routing_stream_equals_batch(spark, data_root, tmp_path):
     assert _rows(got, cols) == _rows(want, cols)
     published = spark.read.json(topics).select("value").where(F.col("value").isNull()).count()
     assert published == 0
+
+
+def test_topic_stream_reads_one_topic(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.001"
+    source = tmp_path / "source"
+    source.mkdir()
+    _split_feed(data_dir, str(source), 2)
+    topics = str(tmp_path / "topics")
+    fs.start_routing(fs.read_feed_stream(spark, str(source)), topics, str(tmp_path / "cp1")).awaitTermination()
+    moves = fs.read_topic_stream(spark, topics, "game-moves")
+    query = (moves.writeStream.format("memory").queryName("moves_topic").trigger(availableNow=True)
+             .option("checkpointLocation", str(tmp_path / "cp2")).start())
+    query.awaitTermination()
+    got = spark.sql("SELECT count(*) AS n, count_if(topic <> 'game-moves') AS other FROM moves_topic").collect()[0]
+    want = fs.read_topics(spark, topics).where("topic = 'game-moves'").count()
+    assert got["other"] == 0 and got["n"] == want
