@@ -32,7 +32,7 @@ JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Bumped when the layout or meaning of the stream tables changes, so a new
 # version never resumes from an older version's checkpoint.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def read_feed_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
@@ -141,21 +141,30 @@ class FeedStateSink:
     ``late_rejects`` (by feed).
     """
 
-    def __init__(self, spark: SparkSession, root: str, candidates: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, candidates: DataFrame, prune_bound: int = 10_000):
         self.spark = spark
         self.root = root
         self.candidates = candidates
+        self.prune_bound = prune_bound
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch, f"{self.path('landing')}/batch_id={batch_id}")
+        this_batch = f"{self.path('landing')}/batch_id={batch_id}"
+        _overwrite_batch(batch.hint("rebalance", "feed_id"), this_batch, partition_by=["feed_id"])
         landed = self.spark.read.schema(
-            "feed_id string, seq bigint, ts timestamp, payload string, stored_file string, stored_row bigint, batch_id bigint"
+            "seq bigint, ts timestamp, payload string, stored_file string, stored_row bigint, batch_id bigint, feed_id string"
         ).parquet(self.path("landing"))
-        touched = self.spark.read.parquet(f"{self.path('landing')}/batch_id={batch_id}").select("feed_id").distinct()
-        history = landed.join(touched, "feed_id", "left_semi")
+        touched = self.spark.read.schema("feed_id string").parquet(this_batch).distinct()
+        # The landing zone is partitioned by feed.  When a batch touches a bounded
+        # number of feeds their IDs become a partition filter, so only those feeds'
+        # folders are read; beyond the bound a semi join selects them instead.
+        names = [r["feed_id"] for r in touched.limit(self.prune_bound + 1).collect()]
+        if len(names) <= self.prune_bound:
+            history = landed.where(F.col("feed_id").isin(names))
+        else:
+            history = landed.join(touched, "feed_id", "left_semi")
         self.refresh(history)
 
     def refresh(self, history: DataFrame) -> None:
