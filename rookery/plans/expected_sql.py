@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose result SQL can state, in DuckDB's dialect.
+"""Expected-result SQL for the queries whose result SQL can state, in DuckDB's dialect.
 
 The statements run over the input tables registered as views under their own
 names (``game_archive``, ``feed_lines``, ``move_log``, ``move_candidates``) and
@@ -33,6 +33,6 @@ def statement(name: str) -> str:
 
 
 def statements() -> dict[str, str]:
-    """Every query that has a reference statement, by name."""
+    """Every query that has an expected-result statement, by name."""
     shared = set(_PREFIXES.values())
     return {p.stem: statement(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.name not in shared}

@@ -1,5 +1,5 @@
 """Archive cleaning and reports: hand-written games with known answers, and the
-reference SQL over the small and odd tables."""
+expected-result SQL over the small and odd tables."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from rookery.operators import archive as ops
 from rookery.operators import players as pl
 from rookery.operators import reports as rp
 from rookery.plans import archive as plans
-from rookery.plans.reference_sql import statement
+from rookery.plans.expected_sql import statement
 from rookery.sources.tables import ARCHIVE_COLUMNS, read_games
 from tests.compare import assert_same_rows
 
@@ -124,7 +124,7 @@ ARCHIVE_QUERIES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", ARCHIVE_QUERIES)
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_expected_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(getattr(plans, name)(spark, data_dir), data_dir, statement(name))
 

@@ -1,5 +1,5 @@
 """Feed routing, decoding, game attachment and per-game state: a hand-written feed
-with known answers, shape cases, brute-force checks and the reference SQL."""
+with known answers, shape cases, brute-force checks and the expected-result SQL."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from rookery.operators import feed as fo
 from rookery.operators import positions as po
 from rookery.operators.sequence import prior_values
 from rookery.plans import feed as plans
-from rookery.plans.reference_sql import statement
+from rookery.plans.expected_sql import statement
 from rookery.sources.tables import FEED_SCHEMA, read_feed
 from tests.compare import assert_same_rows
 
@@ -154,13 +154,13 @@ FEED_QUERIES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", FEED_QUERIES)
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_expected_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(getattr(plans, name)(spark, data_dir), data_dir, statement(name))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_batch_forms_match_reference_sql(spark, data_root, folder):
+def test_batch_forms_match_expected_sql(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(plans.feed_routing_batch(spark, data_dir), data_dir, statement("feed_routing"))
     assert_same_rows(plans.move_log_from_feed(spark, data_dir), data_dir, statement("move_log_stream"))
