@@ -300,3 +300,44 @@ def opening_trend_by_day(typed_games: DataFrame) -> DataFrame:
     counts = dated.groupBy("day", "game_type", "ECO").agg(F.count(F.lit(1)).alias("games"))
     w = Window.partitionBy("day", "game_type")
     return counts.withColumn("share", F.col("games") / F.sum("games").over(w))
+
+
+# Move numbers in algebraic move text: a number, a dot and a space ("12. Nf3"); evaluation
+# comments such as "[%eval 12.3]" and Black's continuation marks ("12...") do not match.
+MOVE_NUMBER_PATTERN = r"(?:^|\s)(\d+)\.\s"
+
+
+def termination_by_type(typed_games: DataFrame) -> DataFrame:
+    """How games end per game type: games per normalised termination and their share of the type."""
+    counts = typed_games.groupBy(F.col("Event").alias("game_type"), F.col("Termination").alias("termination")).agg(
+        F.count(F.lit(1)).alias("games")
+    )
+    return counts.withColumn("share", F.col("games") / F.sum("games").over(Window.partitionBy("game_type")))
+
+
+def game_length_by_opening(games_with_moves: DataFrame) -> DataFrame:
+    """Game length in full moves (the highest move number in the move text) per type and opening.
+
+    Reads each game's whole move text; games whose text has no move number are skipped.
+    """
+    numbers = F.regexp_extract_all(F.col("AN"), F.lit(MOVE_NUMBER_PATTERN), 1)
+    length = F.array_max(F.transform(numbers, lambda n: n.try_cast("int")))
+    sized = games_with_moves.select(F.col("Event").alias("game_type"), "ECO", length.alias("moves"))
+    return sized.where(F.col("moves").isNotNull()).groupBy("game_type", "ECO").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.avg("moves").alias("avg_moves"),
+        F.max("moves").alias("max_moves"),
+    )
+
+
+def time_control_outcomes(typed_games: DataFrame) -> DataFrame:
+    """Results and time forfeits per game type and time control ('seconds+increment')."""
+    result = F.col("Result")
+    out = typed_games.groupBy(F.col("Event").alias("game_type"), F.col("TimeControl").alias("time_control")).agg(
+        F.count(F.lit(1)).alias("games"),
+        _count_if(result == "1-0").alias("white_wins"),
+        _count_if(result == "0-1").alias("black_wins"),
+        _count_if(result == "1/2-1/2").alias("draws"),
+        _count_if(F.col("Termination") == "time forfeit").alias("time_forfeit"),
+    )
+    return out.withColumn("time_forfeit_rate", _rate("time_forfeit", "games"))

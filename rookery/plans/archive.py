@@ -320,3 +320,22 @@ def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw archive to transformed zone, curated reports and exported collections in one run."""
     return report_export(spark, data_dir)
+
+
+# ---------------------------------------------------------------- further archive reports
+
+
+def termination_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How games end per game type."""
+    return rp.termination_by_type(typed_games(spark, data_dir))
+
+
+def game_length_by_opening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game length in moves per game type and opening, from the whole move texts."""
+    games = cleaned_games(spark, data_dir, keep_moves=True)
+    return rp.game_length_by_opening(games.where(F.col("Event").isin("blitz", "bullet", "classical")))
+
+
+def time_control_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results and time forfeits per game type and time control."""
+    return rp.time_control_outcomes(typed_games(spark, data_dir))

@@ -118,7 +118,7 @@ ARCHIVE_QUERIES = [
     "player_opening_repertoire", "sorted_opening_report", "best_worst_openings", "forfeit_risk_rank",
     "opening_popularity", "tier_opening_pairs", "ranked_openings", "tier_popularity_rank",
     "opening_success_by_tier", "color_win_ratio", "rating_distribution", "rating_gap_outcomes",
-    "opening_trend_by_day",
+    "opening_trend_by_day", "termination_by_type", "game_length_by_opening", "time_control_outcomes",
 ]
 
 
@@ -182,3 +182,16 @@ def test_with_opening_name_drops_unknown_codes(spark, golden_games):
     dim = ops.opening_dimension(golden_games).where(F.col("ECO") != "A00")
     named = rp.with_opening_name(golden_games.select("ECO").distinct(), dim)
     assert sorted(r["ECO"] for r in named.collect()) == ["B01", "C20", "D00"]
+
+
+def test_game_length_reads_whole_move_text(spark):
+    # Made-up move texts: clock and evaluation comments, a continuation mark, a long game.
+    long_game = " ".join(f"{i}. e4 e5" for i in range(1, 181)) + " 1-0"
+    texts = [
+        ("blitz", "A00", "1. e4 { [%eval 12.3] [%clk 0:03:00] } 1... e5 2. Nf3 Nc6 0-1"),
+        ("blitz", "A00", long_game),
+        ("blitz", "A00", "0-1"),
+    ]
+    df = spark.createDataFrame(texts, "Event string, ECO string, AN string")
+    row = rp.game_length_by_opening(df).collect()[0]
+    assert (row["games"], row["max_moves"], row["avg_moves"]) == (2, 180, 91.0)
