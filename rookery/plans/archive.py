@@ -15,7 +15,7 @@ from rookery.operators import archive as ops
 from rookery.operators import players as pl
 from rookery.operators import reports as rp
 from rookery.sources import tables, zones
-from rookery.workspace import job_folder, table_path
+from rookery.workspace import derived_table, job_folder, table_path
 
 CURATED_REPORTS = [
     "day_part_games_stats", "openings_played_blitz", "openings_played_bullet",
@@ -44,9 +44,20 @@ REPORT_TYPES = {
 
 
 def cleaned_games(spark: SparkSession, data_dir: str, keep_moves: bool = False) -> DataFrame:
-    """The archive of ``data_dir`` read with positions and cleaned."""
-    raw = tables.read_games(spark, table_path(data_dir, "game_archive"), with_position=True)
-    return ops.clean_games(raw, keep_moves=keep_moves)
+    """The archive of ``data_dir`` cleaned.
+
+    Without the move text, this is a derived table written once per archive
+    version: cleaning must read every column (a row with any NULL is dropped),
+    including the wide move text, but the reports afterwards scan only the few
+    columns they use.  With ``keep_moves`` the raw archive is cleaned on the fly.
+    """
+    source = table_path(data_dir, "game_archive")
+    if keep_moves:
+        return ops.clean_games(tables.read_games(spark, source, with_position=True), keep_moves=True)
+    return derived_table(
+        spark, [source], "clean_games",
+        lambda: ops.clean_games(tables.read_games(spark, source, with_position=True)),
+    )
 
 
 def typed_games(spark: SparkSession, data_dir: str) -> DataFrame:

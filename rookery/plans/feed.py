@@ -14,23 +14,24 @@ from rookery.operators import feed as fo
 from rookery.operators import movelog as ml
 from rookery.operators import positions as po
 from rookery.sources import tables, zones
-from rookery.workspace import job_folder, materialize, table_path
+from rookery.workspace import derived_table, job_folder, table_path
 
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct feed lines, routed and decoded, written once and read back.
+    """Distinct feed lines, routed and decoded: a derived table written once per feed version.
 
-    Sequencing reads the decoded lines several times (chunk bounds, running
-    values, per-chunk carries); reading a written table avoids parsing every
-    payload again for each of them.
+    Every feed job reads the decoded lines, some several times (chunk bounds,
+    running values, per-chunk carries); a written table spares them parsing
+    every payload again.
     """
-    msgs = fo.messages(tables.read_feed(spark, table_path(data_dir, "feed_lines")))
-    return materialize(spark, msgs, data_dir, "feed_messages")
+    source = table_path(data_dir, "feed_lines")
+    return derived_table(spark, [source], "feed_messages", lambda: fo.messages(tables.read_feed(spark, source)))
 
 
 def assigned_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid moves with game, previous position and orphan flag."""
-    return fo.attach_game(feed_messages(spark, data_dir))
+    """Valid moves with game, previous position and orphan flag: a derived table."""
+    source = table_path(data_dir, "feed_lines")
+    return derived_table(spark, [source], "assigned_moves", lambda: fo.attach_game(feed_messages(spark, data_dir)))
 
 
 def candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,14 +109,14 @@ def feed_late_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed: repeats, malformed, moves, events, invalid, orphan and late lines."""
     raw = tables.read_feed(spark, table_path(data_dir, "feed_lines"), with_position=True)
-    msgs = fo.messages(raw.drop("stored_file", "stored_row"))
-    return fo.feed_quality(raw, msgs, fo.attach_game(msgs), fo.late_rejects(raw))
+    moves = assigned_moves(spark, data_dir)
+    return fo.feed_quality(raw, feed_messages(spark, data_dir), moves, fo.late_rejects(raw))
 
 
 def feed_game_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per followed game: first and last time, moves, events and final status."""
-    msgs = feed_messages(spark, data_dir)
-    return fo.feed_game_timeline(fo.decode_events(msgs), fo.attach_game(msgs))
+    events = fo.decode_events(feed_messages(spark, data_dir))
+    return fo.feed_game_timeline(events, assigned_moves(spark, data_dir))
 
 
 def clock_usage_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,14 +126,14 @@ def clock_usage_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary per game with a valid event."""
-    msgs = feed_messages(spark, data_dir)
-    return fo.game_summaries(fo.decode_events(msgs), fo.attach_game(msgs))
+    events = fo.decode_events(feed_messages(spark, data_dir))
+    return fo.game_summaries(events, assigned_moves(spark, data_dir))
 
 
 def game_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Possible and impossible moves per game."""
-    msgs = feed_messages(spark, data_dir)
-    return fo.game_counters(fo.decode_events(msgs), po.audit_moves(fo.attach_game(msgs)))
+    events = fo.decode_events(feed_messages(spark, data_dir))
+    return fo.game_counters(events, po.audit_moves(assigned_moves(spark, data_dir)))
 
 
 def speed_winner_counts(spark: SparkSession, data_dir: str) -> DataFrame:

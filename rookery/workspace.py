@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,14 +46,61 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def materialize(spark: SparkSession, df: DataFrame, source: str, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the shared folder and return it read back.
+def _code_digest() -> str:
+    """Digest of this library's source, so derived tables from older code are never reused."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(folder, name), "rb") as handle:
+                    digest.update(name.encode("utf-8"))
+                    digest.update(handle.read())
+    return digest.hexdigest()[:12]
 
-    Used where several branches of one plan consume the same expensive input
-    (a parsed, deduplicated feed): they then scan a columnar table instead of
-    re-running the parse, and the lineage is cut, so a lost executor re-reads
-    the table instead of recomputing it.  Each call writes a new folder.
+
+def _source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Size, modification time and name of every file under ``paths`` (listed, not read)."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    digest = hashlib.sha1(_code_digest().encode("utf-8"))
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        files = fs.listFiles(hpath, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode("utf-8"))
+    return digest.hexdigest()[:16]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def derived_table(spark: SparkSession, sources: list[str], name: str, build) -> DataFrame:
+    """A table derived from ``sources``, written once and reused while they are unchanged.
+
+    ``build()`` returns the DataFrame to write.  The table lives under the
+    shared folder in a subfolder named by a fingerprint of the source files
+    (names, sizes, modification times) and of this library's code, so changed
+    inputs or code give a new table and an old one is never reused wrongly.
+    Several later queries then scan the derived table with column pruning
+    instead of re-reading and re-parsing the raw input, and the lineage is
+    cut there.  Nothing is deleted: if another job is writing the same table,
+    this call falls back to the unwritten ``build()`` result.
     """
-    path = job_folder(spark, source, "materialized", f"{name}-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    path = job_folder(spark, sources[0], "derived", name, _source_fingerprint(spark, sources))
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        df = build()
+        try:
+            df.write.mode("errorifexists").parquet(path)
+        except Exception:
+            if not _exists(spark, f"{path}/_SUCCESS"):
+                return df
+        return spark.read.schema(df.schema).parquet(path)
+    return spark.read.parquet(path)
