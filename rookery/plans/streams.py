@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rookery.sources.tables import read_candidates
 from rookery.streaming import feed_stream as fs
-from rookery.workspace import job_folder, table_path
+from rookery.workspace import code_version, job_folder, table_path
 
 
 def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
-    return job_folder(spark, data_dir, "stream", fs.STATE_VERSION, name)
+    """Checkpoint and tables of one stream; a new library version starts from a fresh folder."""
+    return job_folder(spark, data_dir, "stream", f"{fs.STATE_VERSION}-{code_version()}", name)
 
 
 def feed_routing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _code_digest() -> str:
+def code_version() -> str:
     """Digest of this library's source, so derived tables from older code are never reused."""
     root = os.path.dirname(os.path.abspath(__file__))
     digest = hashlib.sha1()
@@ -63,7 +63,7 @@ def _source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Size, modification time and name of every file under ``paths`` (listed, not read)."""
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
-    digest = hashlib.sha1(_code_digest().encode("utf-8"))
+    digest = hashlib.sha1(code_version().encode("utf-8"))
     for path in paths:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(conf)
