@@ -174,17 +174,22 @@ def game_counters(events: DataFrame, checked_moves: DataFrame) -> DataFrame:
     )
 
 
-def verdict_batches(checked_moves: DataFrame, size: int = 15, within: str = "5 seconds") -> DataFrame:
-    """Per game, verdict and time window, the move count split into chunks of at most ``size``."""
-    windowed = checked_moves.groupBy("game_id", "is_correct", F.window("ts", within).alias("w")).agg(
+def verdict_batches(checked_moves: DataFrame, size: int = 15, within: str = "5 seconds",
+                    by: list[str] | None = None) -> DataFrame:
+    """Per game, verdict and time window, the move count split into chunks of at most ``size``.
+
+    ``by`` names extra grouping columns kept in the output (such as the feed).
+    """
+    extra = list(by or [])
+    windowed = checked_moves.groupBy(*extra, "game_id", "is_correct", F.window("ts", within).alias("w")).agg(
         F.count(F.lit(1)).alias("n")
     )
     chunks = windowed.select(
-        "game_id", "is_correct", F.col("w.start").alias("window_start"), "n",
+        *extra, "game_id", "is_correct", F.col("w.start").alias("window_start"), "n",
         F.explode(F.sequence(F.lit(1), F.ceil(F.col("n") / F.lit(size)).cast("int"))).alias("chunk"),
     )
     return chunks.select(
-        "game_id", "is_correct", "window_start", F.col("chunk").cast("int").alias("chunk"),
+        *extra, "game_id", "is_correct", "window_start", F.col("chunk").cast("int").alias("chunk"),
         F.least(F.lit(size).cast("long"), F.col("n") - (F.col("chunk") - 1) * size).alias("moves"),
     )
 
@@ -222,7 +227,8 @@ def clock_usage_per_game(moves: DataFrame) -> DataFrame:
     return agg.select("game_id", "moves", "white_used", "black_used")
 
 
-def late_rejects(feed_with_position: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def late_rejects(feed_with_position: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                 keep: list[str] | None = None) -> DataFrame:
     """Stored rows that arrive after a row of the same feed with an equal or higher seq.
 
     Arrival order is the stored position ``(stored_file, stored_row)``.  The
@@ -250,7 +256,7 @@ def late_rejects(feed_with_position: DataFrame, rows_per_chunk: int = DEFAULT_RO
         "reason",
         F.when(F.struct("stored_file", "stored_row") > F.col("_first"), F.lit("repeat")).otherwise(F.lit("late")),
     )
-    return labeled.select("feed_id", "seq", "ts", "reason")
+    return labeled.select("feed_id", "seq", "ts", "reason", *(keep or []))
 
 
 def feed_quality(feed: DataFrame, msgs: DataFrame, moves: DataFrame, rejects: DataFrame) -> DataFrame:

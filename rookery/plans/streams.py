@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rookery.sources.tables import read_candidates
 from rookery.streaming import feed_stream as fs
+from rookery.streaming import incremental as inc
 from rookery.workspace import code_version, job_folder, table_path
 
 
@@ -30,8 +31,11 @@ def feed_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_feed_state(spark: SparkSession, data_dir: str) -> str:
+    """Run the stateful feed stream until it has caught up; return the folder of its tables."""
     root = _stream_root(spark, data_dir, "state")
-    sink = fs.FeedStateSink(spark, f"{root}/tables", read_candidates(spark, table_path(data_dir, "move_candidates")))
+    sink = inc.IncrementalFeedSink(
+        spark, f"{root}/tables", read_candidates(spark, table_path(data_dir, "move_candidates"))
+    )
     lines = fs.read_feed_stream(spark, data_dir, "feed_lines.parquet")
     fs.start_feed_state(lines, sink, f"{root}/checkpoint").awaitTermination()
     return f"{root}/tables"
@@ -39,14 +43,14 @@ def _run_feed_state(spark: SparkSession, data_dir: str) -> str:
 
 def move_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the move log (by day); return the log."""
-    return fs.read_move_log_table(spark, _run_feed_state(spark, data_dir))
+    return inc.read_move_log(spark, _run_feed_state(spark, data_dir))
 
 
 def game_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into per-game summaries; return them."""
-    return fs.read_games_table(spark, _run_feed_state(spark, data_dir))
+    return inc.read_game_summaries(spark, _run_feed_state(spark, data_dir))
 
 
 def game_counter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into per-game move counters; return them."""
-    return fs.read_counters_table(spark, _run_feed_state(spark, data_dir))
+    return inc.read_game_counters(spark, _run_feed_state(spark, data_dir))

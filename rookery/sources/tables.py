@@ -64,13 +64,14 @@ def read_games(spark: SparkSession, path: str, fmt: str = "parquet", with_positi
     return games
 
 
-def read_feed(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
-    """Scan captured feed lines ``(feed_id, seq, ts, payload)`` as a batch.
+def read_feed(spark: SparkSession, path: str | list[str], with_position: bool = False) -> DataFrame:
+    """Scan captured feed lines ``(feed_id, seq, ts, payload)`` from one or more paths as a batch.
 
     ``with_position`` adds the stored place of each row (file and row number),
     which defines arrival order for late-line detection.
     """
-    feed = spark.read.schema(FEED_SCHEMA).parquet(path)
+    paths = [path] if isinstance(path, str) else list(path)
+    feed = spark.read.schema(FEED_SCHEMA).parquet(*paths)
     if with_position:
         feed = feed.select(
             "feed_id", "seq", "ts", "payload",

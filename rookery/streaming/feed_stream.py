@@ -32,7 +32,7 @@ JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Bumped when the layout or meaning of the stream tables changes, so a new
 # version never resumes from an older version's checkpoint.
-STATE_VERSION = "v3"
+STATE_VERSION = "v4"
 
 
 def read_feed_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
@@ -134,7 +134,10 @@ def _has_data(spark: SparkSession, path: str) -> bool:
 
 
 class FeedStateSink:
-    """``foreachBatch`` target that keeps the feed's stateful tables under ``root``.
+    """``foreachBatch`` target that keeps the feed's stateful tables under ``root`` by full refresh.
+
+    Simpler than ``incremental.IncrementalFeedSink`` and independent of capture
+    time: every batch recomputes the touched feeds from all their landed lines.
 
     Tables (Parquet): ``landing`` (raw lines by batch), ``move_log`` (by day
     and feed), ``games``, ``counters``, ``verdict_batches`` and

@@ -1,0 +1,258 @@
+"""Feed state kept incrementally: each micro-batch recomputes only the time blocks it can change.
+
+Lines are grouped per feed into blocks of capture time (one UTC day by default).  A new
+line can only change the lines after it in its feed, and capture time rises
+with the sequence number, so a batch recomputes, per touched feed, the blocks
+from the block of its earliest new line onward, and starts them from a carry
+(latest game event and latest position before that block) kept in a small
+per-block summary table.  The cost of a batch is then the size of the blocks
+it touches, not the feed's history.  Should a feed's stored blocks ever show a
+sequence number at or above the batch's earliest one in an earlier block
+(capture time not following the sequence), that feed is recomputed whole, so
+results stay exact either way.
+
+Every output is partitioned by (feed, block) and replaced with dynamic
+partition overwrite, so replaying a batch or restarting from the checkpoint
+gives the same tables:
+
+* ``blocks``: per block, latest valid event, latest valid line, highest seq;
+* ``move_log``: the move log, partitioned by day, feed and block;
+* ``game_parts``: per block and game, move counts by verdict and the block's
+  latest event with the moves before it; summaries and counters are summed
+  from these when read;
+* ``verdict_batches``: 5-second windows never cross a block boundary, so each
+  block's chunks are final;
+* ``late_rejects``: per batch, the batch's rows that arrived after a row of
+  their feed with an equal or higher seq.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rookery.operators import feed as fo
+from rookery.operators import movelog as ml
+from rookery.operators import positions as po
+from rookery.sources.tables import MOVE_LOG_COLUMNS
+
+DEFAULT_BLOCK_SECONDS = 86_400  # one UTC day of capture time per block
+LANDING_SCHEMA = (
+    "seq bigint, ts timestamp, payload string, stored_file string, stored_row bigint, "
+    "feed_id string, block bigint, batch_id bigint"
+)
+
+
+def block_of(ts: F.Column, seconds: int = DEFAULT_BLOCK_SECONDS) -> F.Column:
+    """The block of a capture time: whole multiples of ``seconds`` since 1970-01-01 UTC."""
+    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
+
+
+def _replace(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*partition_by).parquet(path))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
+class IncrementalFeedSink:
+    """``foreachBatch`` target maintaining the feed tables under ``root`` block by block."""
+
+    def __init__(self, spark: SparkSession, root: str, candidates: DataFrame, prune_bound: int = 10_000,
+                 block_seconds: int = DEFAULT_BLOCK_SECONDS):
+        if block_seconds % 5:
+            raise ValueError("blocks must hold whole 5-second verdict windows")
+        self.block_seconds = block_seconds
+        self.spark = spark
+        self.root = root
+        self.candidates = candidates
+        self.prune_bound = prune_bound
+
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def _table(self, table: str, schema: str) -> DataFrame:
+        if _exists(self.spark, self.path(table)):
+            return self.spark.read.schema(schema).parquet(self.path(table))
+        return self.spark.createDataFrame([], schema)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = self.spark
+        rows = batch.select("feed_id", "seq", "ts", "payload", "stored_file", "stored_row").withColumns(
+            {"block": block_of(F.col("ts"), self.block_seconds), "batch_id": F.lit(batch_id).cast("long")}
+        )
+        _replace(rows, self.path("landing"), ["feed_id", "block", "batch_id"])
+        this_batch = spark.read.schema(LANDING_SCHEMA).parquet(self.path("landing")).where(
+            F.col("batch_id") == batch_id
+        )
+        new_range = this_batch.groupBy("feed_id").agg(F.min("seq").alias("m"), F.min("block").alias("b_min"))
+
+        blocks = self._table("blocks", "feed_id string, block bigint, last_event struct<seq:bigint,game_id:string>, "
+                             "last_line struct<seq:bigint,fen:string>, max_seq bigint")
+        out_of_order = (
+            blocks.join(new_range, "feed_id")
+            .where((F.col("block") < F.col("b_min")) & (F.col("max_seq") >= F.col("m")))
+            .select("feed_id").distinct().withColumn("whole", F.lit(True))
+        )
+        plan = new_range.join(out_of_order, "feed_id", "left").select(
+            "feed_id", F.when(F.col("whole"), F.lit(-1).cast("long")).otherwise(F.col("b_min")).alias("b0")
+        )
+        # Bounded number of feeds per batch: pin the plan down so the partition filter is static.
+        pinned = plan.limit(self.prune_bound + 1).collect()
+        if len(pinned) <= self.prune_bound:
+            plan = spark.createDataFrame([(r["feed_id"], r["b0"]) for r in pinned], "feed_id string, b0 bigint")
+            feeds = [r["feed_id"] for r in pinned]
+            landed = spark.read.schema(LANDING_SCHEMA).parquet(self.path("landing")).where(F.col("feed_id").isin(feeds))
+        else:
+            landed = spark.read.schema(LANDING_SCHEMA).parquet(self.path("landing"))
+        redo = landed.join(F.broadcast(plan), "feed_id").where(F.col("block") >= F.col("b0"))
+        carry = (
+            blocks.join(F.broadcast(plan), "feed_id").where(F.col("block") < F.col("b0"))
+            .groupBy("feed_id").agg(F.max("last_event").alias("e"), F.max("last_line").alias("l"))
+        )
+        self._recompute(redo, carry)
+        self._late_rejects(redo, batch_id)
+
+    def _recompute(self, redo: DataFrame, carry: DataFrame) -> None:
+        lines = redo.select("feed_id", "seq", "ts", "payload")
+        msgs = fo.messages(lines).withColumn("_carried", F.lit(False))
+        # The carry enters as earlier lines: the latest event (with the latest position
+        # when it is also the latest line) and, if later, the latest line.
+        base = {c: F.lit(None).cast(t) for c, t in msgs.dtypes if c not in ("feed_id", "seq")}
+        event_row = carry.where(F.col("e").isNotNull()).select(
+            "feed_id", F.col("e.seq").alias("seq"),
+            *[v.alias(c) for c, v in base.items() if c not in ("game_id", "fen", "event_ok", "move_ok", "_carried")],
+            F.col("e.game_id").alias("game_id"),
+            F.when(F.col("l.seq") == F.col("e.seq"), F.col("l.fen")).alias("fen"),
+            F.lit(True).alias("event_ok"), F.lit(False).alias("move_ok"), F.lit(True).alias("_carried"),
+        )
+        line_row = carry.where(F.col("l").isNotNull() & (F.col("e").isNull() | (F.col("l.seq") > F.col("e.seq")))).select(
+            "feed_id", F.col("l.seq").alias("seq"),
+            *[v.alias(c) for c, v in base.items() if c not in ("fen", "event_ok", "move_ok", "_carried")],
+            F.col("l.fen").alias("fen"),
+            F.lit(False).alias("event_ok"), F.lit(True).alias("move_ok"), F.lit(True).alias("_carried"),
+        )
+        seeded = msgs.unionByName(event_row).unionByName(line_row)
+        seq = fo.sequenced(seeded).where(~F.col("_carried")).withColumn("block", block_of(F.col("ts"), self.block_seconds)).persist()
+        try:
+            moves = seq.where("move_ok").select(
+                "feed_id", "block", "seq", "ts",
+                F.coalesce(F.col("prior_game"), F.concat(F.lit(fo.UNASSIGNED), F.col("feed_id"))).alias("game_id"),
+                "fen", "lm", "wc", "bc", "prev_fen", F.col("prior_game").isNotNull().alias("has_game"),
+            )
+            checked = po.score_positions(po.suggest_moves(po.audit_moves(moves), self.candidates)).persist()
+            events = seq.where("event_ok").select("feed_id", "block", "seq", "ts", "game_id", "status_name", "speed", "winner")
+            self._write_blocks(msgs, seq)
+            self._write_move_log(checked)
+            self._write_game_parts(checked, events)
+            batches = fo.verdict_batches(checked, by=["feed_id", "block"])
+            _replace(batches, self.path("verdict_batches"), ["feed_id", "block"])
+            checked.unpersist()
+        finally:
+            seq.unpersist()
+
+    def _write_blocks(self, msgs: DataFrame, seq: DataFrame) -> None:
+        every = msgs.where(~F.col("_carried")).select("feed_id", "seq", block_of(F.col("ts"), self.block_seconds).alias("block"))
+        top = every.groupBy("feed_id", "block").agg(F.max("seq").alias("max_seq"))
+        valid = seq.where(F.col("move_ok") | F.col("event_ok")).groupBy("feed_id", "block").agg(
+            F.max(F.when(F.col("event_ok"), F.struct("seq", "game_id"))).alias("last_event"),
+            F.max(F.struct("seq", "fen")).alias("last_line"),
+        )
+        summary = top.join(valid, ["feed_id", "block"], "left").select(
+            "feed_id", "block", "last_event", "last_line", "max_seq"
+        )
+        _replace(summary, self.path("blocks"), ["feed_id", "block"])
+
+    def _write_move_log(self, checked: DataFrame) -> None:
+        rows = ml.move_log_rows(checked, carry=["feed_id", "block"])
+        _replace(rows, self.path("move_log"), ["day", "feed_id", "block"])
+
+    def _write_game_parts(self, checked: DataFrame, events: DataFrame) -> None:
+        latest = events.groupBy("feed_id", "block", "game_id").agg(
+            F.max(F.struct("seq", "status_name", "speed", "winner")).alias("latest_event")
+        )
+        move_counts = checked.groupBy("feed_id", "block", "game_id").agg(
+            F.count(F.lit(1)).alias("moves"),
+            F.count_if("is_correct").cast("long").alias("correct"),
+        )
+        before = checked.select("feed_id", "block", "game_id", F.col("seq").alias("move_seq")).join(
+            latest, ["feed_id", "block", "game_id"]
+        ).groupBy("feed_id", "block", "game_id").agg(
+            F.count_if(F.col("move_seq") < F.col("latest_event.seq")).cast("long").alias("moves_before_event")
+        )
+        parts = (
+            move_counts.join(latest, ["feed_id", "block", "game_id"], "full")
+            .join(before, ["feed_id", "block", "game_id"], "left")
+            .select(
+                "feed_id", "block", "game_id",
+                F.coalesce("moves", F.lit(0)).cast("long").alias("moves"),
+                F.coalesce("correct", F.lit(0)).cast("long").alias("correct"),
+                "latest_event",
+                F.coalesce("moves_before_event", F.lit(0)).cast("long").alias("moves_before_event"),
+            )
+        )
+        _replace(parts, self.path("game_parts"), ["feed_id", "block"])
+
+    def _late_rejects(self, redo: DataFrame, batch_id: int) -> None:
+        # Earlier rows that can matter lie in the recomputed blocks: anything in an earlier
+        # block has a lower seq than every row of this batch.
+        earlier = redo.where(F.col("batch_id") < batch_id)
+        current = redo.where(F.col("batch_id") == batch_id)
+        ordered = earlier.unionByName(current).select(
+            "feed_id", "seq", "ts",
+            F.concat(F.format_string("%020d", F.col("batch_id")), F.lit("/"), F.col("stored_file")).alias("stored_file"),
+            "stored_row", "batch_id",
+        )
+        rejects = fo.late_rejects(ordered, keep=["batch_id"])
+        keep = rejects.where(F.col("batch_id") == batch_id).drop("batch_id")
+        keep.write.mode("overwrite").parquet(f"{self.path('late_rejects')}/batch_id={batch_id}")
+
+
+def read_move_log(spark: SparkSession, root: str) -> DataFrame:
+    """The move log kept by the sink."""
+    return spark.read.parquet(f"{root}/move_log").select(*MOVE_LOG_COLUMNS)
+
+
+def read_game_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """One summary per game with a valid event, merged from the per-block parts."""
+    parts = spark.read.parquet(f"{root}/game_parts")
+    latest = parts.where(F.col("latest_event").isNotNull()).groupBy("game_id").agg(
+        F.max(F.struct(
+            F.col("latest_event.seq").alias("seq"), F.col("block"),
+            F.col("latest_event.status_name").alias("status"), F.col("latest_event.speed").alias("speed"),
+            F.col("latest_event.winner").alias("winner"), F.col("moves_before_event"),
+        )).alias("e")
+    )
+    earlier = parts.join(latest.select("game_id", F.col("e.block").alias("event_block")), "game_id").groupBy("game_id").agg(
+        F.sum(F.when(F.col("block") < F.col("event_block"), F.col("moves")).otherwise(0)).alias("earlier_moves")
+    )
+    out = latest.join(earlier, "game_id", "left")
+    return out.select(
+        "game_id", F.col("e.status").alias("status"),
+        (F.coalesce("earlier_moves", F.lit(0)) + F.col("e.moves_before_event")).cast("int").alias("moves_num"),
+        F.col("e.speed").alias("speed"), F.col("e.winner").alias("winner"),
+    )
+
+
+def read_game_counters(spark: SparkSession, root: str) -> DataFrame:
+    """Possible and impossible moves per game, summed from the per-block parts."""
+    parts = spark.read.parquet(f"{root}/game_parts")
+    return parts.groupBy("game_id").agg(
+        (F.sum("moves") - F.sum("correct")).cast("long").alias("mistakes"),
+        F.sum("correct").cast("long").alias("correct"),
+    )
+
+
+def read_verdict_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Per game, verdict and 5-second window, the move-count chunks."""
+    return spark.read.parquet(f"{root}/verdict_batches").select(
+        "game_id", "is_correct", "window_start", "chunk", "moves"
+    )
+
+
+def read_late_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Rows rejected as late or repeated, over all batches."""
+    return spark.read.parquet(f"{root}/late_rejects").select("feed_id", "seq", "ts", "reason")

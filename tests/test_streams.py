@@ -95,3 +95,43 @@ def test_topic_stream_reads_one_topic(spark, data_root, tmp_path):
     got = spark.sql("SELECT count(*) AS n, count_if(topic <> 'game-moves') AS other FROM moves_topic").collect()[0]
     want = fs.read_topics(spark, topics).where("topic = 'game-moves'").count()
     assert got["other"] == 0 and got["n"] == want
+
+
+def test_incremental_sink_equals_batch(spark, data_root, tmp_path):
+    from rookery.streaming import incremental as inc
+
+    data_dir = f"{data_root}/odd"
+    source = tmp_path / "source"
+    source.mkdir()
+    _split_feed(data_dir, str(source), 4)
+    candidates = read_candidates(spark, f"{data_dir}/move_candidates.parquet")
+    root = str(tmp_path / "tables")
+    sink = inc.IncrementalFeedSink(spark, root, candidates)
+    lines = fs.read_feed_stream(spark, str(source), max_files_per_trigger=1)
+    fs.start_feed_state(lines, sink, str(tmp_path / "checkpoint")).awaitTermination()
+
+    files = [str(p) for p in sorted(source.iterdir())]
+    batch = spark.read.parquet(*files)
+    msgs = fo.messages(batch)
+    moves = fo.attach_game(msgs)
+    events = fo.decode_events(msgs)
+    checked = po.audit_moves(moves)
+    want_log = ml.move_log_rows(po.score_positions(po.suggest_moves(moves, candidates)))
+    assert _rows(inc.read_move_log(spark, root), MOVE_LOG_COLUMNS) == _rows(want_log, MOVE_LOG_COLUMNS)
+    want_games = fo.game_summaries(events, moves)
+    got_games = inc.read_game_summaries(spark, root)
+    assert _rows(got_games, want_games.columns) == _rows(want_games, want_games.columns)
+    want_counts = fo.game_counters(events, checked)
+    got_counts = inc.read_game_counters(spark, root)
+    assert _rows(got_counts, want_counts.columns) == _rows(want_counts, want_counts.columns)
+    want_batches = fo.verdict_batches(checked)
+    assert _rows(inc.read_verdict_batches(spark, root), want_batches.columns) == _rows(want_batches, want_batches.columns)
+    positioned = read_feed(spark, files, with_position=True)
+    want_rejects = fo.late_rejects(positioned)
+    got_rejects = inc.read_late_rejects(spark, root)
+    assert _rows(got_rejects, want_rejects.columns) == _rows(want_rejects, want_rejects.columns)
+
+    # Delivering the last batch again changes nothing.
+    sink(read_feed(spark, files[-1], with_position=True), 3)
+    assert _rows(inc.read_game_counters(spark, root), want_counts.columns) == _rows(want_counts, want_counts.columns)
+    assert _rows(inc.read_move_log(spark, root), MOVE_LOG_COLUMNS) == _rows(want_log, MOVE_LOG_COLUMNS)
