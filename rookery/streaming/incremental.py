@@ -145,7 +145,7 @@ class IncrementalFeedSink:
             )
             checked = po.score_positions(po.suggest_moves(po.audit_moves(moves), self.candidates)).persist()
             events = seq.where("event_ok").select("feed_id", "block", "seq", "ts", "game_id", "status_name", "speed", "winner")
-            self._write_blocks(msgs, seq)
+            self._write_blocks(seq)
             self._write_move_log(checked)
             self._write_game_parts(checked, events)
             batches = fo.verdict_batches(checked, by=["feed_id", "block"])
@@ -154,9 +154,9 @@ class IncrementalFeedSink:
         finally:
             seq.unpersist()
 
-    def _write_blocks(self, msgs: DataFrame, seq: DataFrame) -> None:
-        every = msgs.where(~F.col("_carried")).select("feed_id", "seq", block_of(F.col("ts"), self.block_seconds).alias("block"))
-        top = every.groupBy("feed_id", "block").agg(F.max("seq").alias("max_seq"))
+    def _write_blocks(self, seq: DataFrame) -> None:
+        # ``seq`` holds every recomputed line, malformed ones included, already blocked.
+        top = seq.groupBy("feed_id", "block").agg(F.max("seq").alias("max_seq"))
         valid = seq.where(F.col("move_ok") | F.col("event_ok")).groupBy("feed_id", "block").agg(
             F.max(F.when(F.col("event_ok"), F.struct("seq", "game_id"))).alias("last_event"),
             F.max(F.struct("seq", "fen")).alias("last_line"),
