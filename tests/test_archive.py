@@ -119,6 +119,7 @@ ARCHIVE_QUERIES = [
     "opening_popularity", "tier_opening_pairs", "ranked_openings", "tier_popularity_rank",
     "opening_success_by_tier", "color_win_ratio", "rating_distribution", "rating_gap_outcomes",
     "opening_trend_by_day", "termination_by_type", "game_length_by_opening", "time_control_outcomes",
+    "report_export", "archive_to_documents",
 ]
 
 

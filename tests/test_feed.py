@@ -148,7 +148,8 @@ FEED_QUERIES = [
     "orphan_moves", "feed_game_timeline", "clock_usage_per_game", "speed_winner_counts", "score_positions",
     "suggest_moves", "position_workload", "material_swings", "move_log_upsert",
     "latest_position_lookup", "latest_position_per_game", "latest_position_per_day", "position_history",
-    "format_clocks", "engine_agreement", "game_evaluation_summary",
+    "format_clocks", "engine_agreement", "game_evaluation_summary", "audit_moves", "verdict_batches",
+    "mine_candidates",
 ]
 
 
@@ -165,6 +166,7 @@ def test_batch_forms_match_expected_sql(spark, data_root, folder):
     assert_same_rows(plans.feed_routing_batch(spark, data_dir), data_dir, statement("feed_routing"))
     assert_same_rows(plans.move_log_from_feed(spark, data_dir), data_dir, statement("move_log_stream"))
     assert_same_rows(plans.game_summaries(spark, data_dir), data_dir, statement("game_summary_stream"))
+    assert_same_rows(plans.game_counters(spark, data_dir), data_dir, statement("game_counter_stream"))
 
 
 def test_counters_agree_with_moves(spark, data_root):
