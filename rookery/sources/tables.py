@@ -56,10 +56,17 @@ def read_games(spark: SparkSession, path: str, fmt: str = "parquet", with_positi
         reader = reader.option("header", True).option("multiLine", True).option("escape", '"')
     games = reader.format(fmt).load(path)
     if with_position:
+        if fmt == "parquet":
+            row = F.col("_metadata.row_index").cast("string")
+        else:
+            # Text formats expose no row index: use the split's start offset and the
+            # row's ordinal within its task, which a rerun over the same files repeats.
+            in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+            row = F.concat_ws(":", F.col("_metadata.file_block_start").cast("string"), in_task.cast("string"))
         games = games.select(
             *ARCHIVE_COLUMNS,
             F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.row_index").alias("source_row"),
+            row.alias("source_row"),
         )
     return games
 

@@ -196,3 +196,16 @@ def test_game_length_reads_whole_move_text(spark):
     df = spark.createDataFrame(texts, "Event string, ECO string, AN string")
     row = rp.game_length_by_opening(df).collect()[0]
     assert (row["games"], row["max_moves"], row["avg_moves"]) == (2, 180, 91.0)
+
+
+def test_csv_archive_cleans_like_parquet(spark, golden_games, tmp_path):
+    path = str(tmp_path / "game_archive.csv")
+    pd.DataFrame(GOLDEN, columns=ARCHIVE_COLUMNS).to_csv(path, index=False)
+    from_csv = ops.clean_games(read_games(spark, path, fmt="csv", with_position=True), keep_moves=True)
+    ids = [r["GameID"] for r in from_csv.select("GameID").collect()]
+    assert len(set(ids)) == len(ids) == 12
+    again = [r["GameID"] for r in ops.clean_games(read_games(spark, path, fmt="csv", with_position=True)).collect()]
+    assert sorted(ids) == sorted(again)
+    columns = [c for c in from_csv.columns if c != "GameID"]
+    assert sorted(tuple(r) for r in from_csv.select(*columns).collect()) == sorted(
+        tuple(r) for r in golden_games.select(*columns).collect())
