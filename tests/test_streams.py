@@ -135,3 +135,40 @@ def test_incremental_sink_equals_batch(spark, data_root, tmp_path):
     sink(read_feed(spark, files[-1], with_position=True), 3)
     assert _rows(inc.read_game_counters(spark, root), want_counts.columns) == _rows(want_counts, want_counts.columns)
     assert _rows(inc.read_move_log(spark, root), MOVE_LOG_COLUMNS) == _rows(want_log, MOVE_LOG_COLUMNS)
+
+
+def test_incremental_sink_out_of_order_capture_times(spark, tmp_path):
+    import datetime as dt
+
+    from rookery.sources.tables import FEED_SCHEMA
+    from rookery.streaming import incremental as inc
+
+    start = "rnbqkbnr/pppppppp/8/8/8/8/PPPPPPPP/RNBQKBNR w"
+    after = "rnbqkbnr/pppppppp/8/8/4P3/8/PPPP1PPP/RNBQKBNR b"
+    day = dt.datetime(2026, 6, 1, 12, 0, 0)
+
+    # Made-up lines whose capture days do not follow their sequence numbers.
+    def line(seq, days, payload, row):
+        return ("f", seq, day + dt.timedelta(days=days), payload, "file:/made-up", row)
+
+    event = '{"id":"g1","speed":"rapid","fen":"' + start + '","status":{"id":20,"name":"started"}}'
+    move = '{"fen":"' + after + '","lm":"e2e4","wc":600,"bc":600}'
+    batches = [
+        [line(10, 1, event, 0), line(11, 1, move, 1)],
+        [line(12, 0, move, 0)],                       # higher seq, earlier day
+        [line(5, 2, event.replace("g1", "g0"), 0)],   # lower seq, later day
+    ]
+    schema = FEED_SCHEMA.add("stored_file", "string").add("stored_row", "long")
+    sink = inc.IncrementalFeedSink(spark, str(tmp_path / "tables"), spark.createDataFrame([], "fen string, move string, score double"))
+    everything = []
+    for batch_id, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, schema), batch_id)
+        everything += rows
+    whole = spark.createDataFrame(everything, schema).select("feed_id", "seq", "ts", "payload")
+    msgs = fo.messages(whole)
+    moves = fo.attach_game(msgs)
+    want_counts = fo.game_counters(fo.decode_events(msgs), po.audit_moves(moves))
+    got_counts = inc.read_game_counters(spark, str(tmp_path / "tables"))
+    assert _rows(got_counts, want_counts.columns) == _rows(want_counts, want_counts.columns)
+    want_log = ml.move_log_rows(po.score_positions(po.suggest_moves(moves, spark.createDataFrame([], "fen string, move string, score double"))))
+    assert _rows(inc.read_move_log(spark, str(tmp_path / "tables")), MOVE_LOG_COLUMNS) == _rows(want_log, MOVE_LOG_COLUMNS)
