@@ -215,3 +215,18 @@ def test_small_feed_steps(spark, golden):
     assert all(r["ts"] == r["played_at"] and r["day"] == r["ts"].date() for r in stamped)
     good, bad = fo.branch_moves(po.audit_moves(moves))
     assert good.count() == 4 and bad.count() == 3
+
+
+def test_dates_do_not_depend_on_session_time_zone(spark, data_root):
+    from rookery.plans import archive as archive_plans
+
+    data_dir = f"{data_root}/sf0.001"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(plans.verdict_batches(spark, data_dir), data_dir, statement("verdict_batches"))
+        assert_same_rows(plans.move_log_from_feed(spark, data_dir), data_dir, statement("move_log_stream"))
+        assert_same_rows(archive_plans.player_latest_rating(spark, data_dir), data_dir, statement("player_latest_rating"))
+        assert_same_rows(archive_plans.opening_trend_by_day(spark, data_dir), data_dir, statement("opening_trend_by_day"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
