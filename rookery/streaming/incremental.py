@@ -1,15 +1,15 @@
 """Feed state kept incrementally: each micro-batch recomputes only the time blocks it can change.
 
 Lines are grouped per feed into blocks of capture time (one UTC day by default).  A new
-line can only change the lines after it in its feed, and capture time rises
-with the sequence number, so a batch recomputes, per touched feed, the blocks
-from the block of its earliest new line onward, and starts them from a carry
-(latest game event and latest position before that block) kept in a small
-per-block summary table.  The cost of a batch is then the size of the blocks
-it touches, not the feed's history.  Should a feed's stored blocks ever show a
-sequence number at or above the batch's earliest one in an earlier block
-(capture time not following the sequence), that feed is recomputed whole, so
-results stay exact either way.
+line can only change the lines after it in its feed, so a batch recomputes, per
+touched feed, the blocks from the block of its earliest new line onward, and
+starts them from a carry (latest game event and latest position before that
+block) kept in a small per-block summary table.  The cost of a batch is then
+the size of the blocks it touches, not the feed's history.  The carry is exact
+only if every line before those blocks has a lower seq than every line in them;
+the block summaries record each block's lowest and highest seq, and a feed
+whose blocks break that (capture time not following the sequence) is
+recomputed whole, so results stay exact either way.
 
 Every output is partitioned by (feed, block) and replaced with dynamic
 partition overwrite, so replaying a batch or restarting from the checkpoint
@@ -18,8 +18,9 @@ gives the same tables:
 * ``blocks``: per block, latest valid event, latest valid line, highest seq;
 * ``move_log``: the move log, partitioned by day, feed and block;
 * ``game_parts``: per block and game, move counts by verdict and the block's
-  latest event with the moves before it; summaries and counters are summed
-  from these when read;
+  latest event; counters are summed from these when read;
+* ``game_moves``: per block, the (game, seq) of every move, so a summary's
+  "moves before its latest event" is counted exactly when read;
 * ``verdict_batches``: 5-second windows never cross a block boundary, so each
   block's chunks are final;
 * ``late_rejects``: per batch, the batch's rows that arrived after a row of
@@ -91,10 +92,17 @@ class IncrementalFeedSink:
         new_range = this_batch.groupBy("feed_id").agg(F.min("seq").alias("m"), F.min("block").alias("b_min"))
 
         blocks = self._table("blocks", "feed_id string, block bigint, last_event struct<seq:bigint,game_id:string>, "
-                             "last_line struct<seq:bigint,fen:string>, max_seq bigint")
+                             "last_line struct<seq:bigint,fen:string>, min_seq bigint, max_seq bigint")
+        # The lowest seq that will be recomputed: the batch's, or a stored line's in a later block.
+        later = blocks.join(new_range, "feed_id").where(F.col("block") >= F.col("b_min")).groupBy("feed_id").agg(
+            F.min("min_seq").alias("stored_min")
+        )
+        lowest = new_range.join(later, "feed_id", "left").select(
+            "feed_id", "b_min", F.least("m", F.coalesce("stored_min", "m")).alias("lo")
+        )
         out_of_order = (
-            blocks.join(new_range, "feed_id")
-            .where((F.col("block") < F.col("b_min")) & (F.col("max_seq") >= F.col("m")))
+            blocks.join(lowest, "feed_id")
+            .where((F.col("block") < F.col("b_min")) & (F.col("max_seq") >= F.col("lo")))
             .select("feed_id").distinct().withColumn("whole", F.lit(True))
         )
         plan = new_range.join(out_of_order, "feed_id", "left").select(
@@ -156,13 +164,13 @@ class IncrementalFeedSink:
 
     def _write_blocks(self, seq: DataFrame) -> None:
         # ``seq`` holds every recomputed line, malformed ones included, already blocked.
-        top = seq.groupBy("feed_id", "block").agg(F.max("seq").alias("max_seq"))
+        top = seq.groupBy("feed_id", "block").agg(F.min("seq").alias("min_seq"), F.max("seq").alias("max_seq"))
         valid = seq.where(F.col("move_ok") | F.col("event_ok")).groupBy("feed_id", "block").agg(
             F.max(F.when(F.col("event_ok"), F.struct("seq", "game_id"))).alias("last_event"),
             F.max(F.struct("seq", "fen")).alias("last_line"),
         )
         summary = top.join(valid, ["feed_id", "block"], "left").select(
-            "feed_id", "block", "last_event", "last_line", "max_seq"
+            "feed_id", "block", "last_event", "last_line", "min_seq", "max_seq"
         )
         _replace(summary, self.path("blocks"), ["feed_id", "block"])
 
@@ -178,23 +186,14 @@ class IncrementalFeedSink:
             F.count(F.lit(1)).alias("moves"),
             F.count_if("is_correct").cast("long").alias("correct"),
         )
-        before = checked.select("feed_id", "block", "game_id", F.col("seq").alias("move_seq")).join(
-            latest, ["feed_id", "block", "game_id"]
-        ).groupBy("feed_id", "block", "game_id").agg(
-            F.count_if(F.col("move_seq") < F.col("latest_event.seq")).cast("long").alias("moves_before_event")
-        )
-        parts = (
-            move_counts.join(latest, ["feed_id", "block", "game_id"], "full")
-            .join(before, ["feed_id", "block", "game_id"], "left")
-            .select(
-                "feed_id", "block", "game_id",
-                F.coalesce("moves", F.lit(0)).cast("long").alias("moves"),
-                F.coalesce("correct", F.lit(0)).cast("long").alias("correct"),
-                "latest_event",
-                F.coalesce("moves_before_event", F.lit(0)).cast("long").alias("moves_before_event"),
-            )
+        parts = move_counts.join(latest, ["feed_id", "block", "game_id"], "full").select(
+            "feed_id", "block", "game_id",
+            F.coalesce("moves", F.lit(0)).cast("long").alias("moves"),
+            F.coalesce("correct", F.lit(0)).cast("long").alias("correct"),
+            "latest_event",
         )
         _replace(parts, self.path("game_parts"), ["feed_id", "block"])
+        _replace(checked.select("feed_id", "block", "game_id", "seq"), self.path("game_moves"), ["feed_id", "block"])
 
     def _late_rejects(self, redo: DataFrame, batch_id: int) -> None:
         # Earlier rows that can matter lie in the recomputed blocks: anything in an earlier
@@ -217,22 +216,19 @@ def read_move_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_game_summaries(spark: SparkSession, root: str) -> DataFrame:
-    """One summary per game with a valid event, merged from the per-block parts."""
+    """One summary per game with a valid event: its latest event, and its moves before that event."""
     parts = spark.read.parquet(f"{root}/game_parts")
     latest = parts.where(F.col("latest_event").isNotNull()).groupBy("game_id").agg(
-        F.max(F.struct(
-            F.col("latest_event.seq").alias("seq"), F.col("block"),
-            F.col("latest_event.status_name").alias("status"), F.col("latest_event.speed").alias("speed"),
-            F.col("latest_event.winner").alias("winner"), F.col("moves_before_event"),
-        )).alias("e")
+        F.max("latest_event").alias("e")
     )
-    earlier = parts.join(latest.select("game_id", F.col("e.block").alias("event_block")), "game_id").groupBy("game_id").agg(
-        F.sum(F.when(F.col("block") < F.col("event_block"), F.col("moves")).otherwise(0)).alias("earlier_moves")
+    moves = spark.read.parquet(f"{root}/game_moves").select("game_id", "seq")
+    before = moves.join(latest.select("game_id", F.col("e.seq").alias("event_seq")), "game_id").groupBy("game_id").agg(
+        F.count_if(F.col("seq") < F.col("event_seq")).alias("moves_num")
     )
-    out = latest.join(earlier, "game_id", "left")
+    out = latest.join(before, "game_id", "left")
     return out.select(
-        "game_id", F.col("e.status").alias("status"),
-        (F.coalesce("earlier_moves", F.lit(0)) + F.col("e.moves_before_event")).cast("int").alias("moves_num"),
+        "game_id", F.col("e.status_name").alias("status"),
+        F.coalesce("moves_num", F.lit(0)).cast("int").alias("moves_num"),
         F.col("e.speed").alias("speed"), F.col("e.winner").alias("winner"),
     )
 

@@ -157,6 +157,7 @@ def test_incremental_sink_out_of_order_capture_times(spark, tmp_path):
         [line(10, 1, event, 0), line(11, 1, move, 1)],
         [line(12, 0, move, 0)],                       # higher seq, earlier day
         [line(5, 2, event.replace("g1", "g0"), 0)],   # lower seq, later day
+        [line(13, 1, move, 0)],                       # lands between blocks already out of order
     ]
     schema = FEED_SCHEMA.add("stored_file", "string").add("stored_row", "long")
     sink = inc.IncrementalFeedSink(spark, str(tmp_path / "tables"), spark.createDataFrame([], "fen string, move string, score double"))
@@ -170,5 +171,8 @@ def test_incremental_sink_out_of_order_capture_times(spark, tmp_path):
     want_counts = fo.game_counters(fo.decode_events(msgs), po.audit_moves(moves))
     got_counts = inc.read_game_counters(spark, str(tmp_path / "tables"))
     assert _rows(got_counts, want_counts.columns) == _rows(want_counts, want_counts.columns)
+    want_games = fo.game_summaries(fo.decode_events(msgs), moves)
+    got_games = inc.read_game_summaries(spark, str(tmp_path / "tables"))
+    assert _rows(got_games, want_games.columns) == _rows(want_games, want_games.columns)
     want_log = ml.move_log_rows(po.score_positions(po.suggest_moves(moves, spark.createDataFrame([], "fen string, move string, score double"))))
     assert _rows(inc.read_move_log(spark, str(tmp_path / "tables")), MOVE_LOG_COLUMNS) == _rows(want_log, MOVE_LOG_COLUMNS)
