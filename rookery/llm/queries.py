@@ -5,11 +5,19 @@ Every function takes ``(spark, data_dir)`` and reads the whole ``documents`` tab
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.llm import quality, sharding, simhash
-from rookery.workspace import table_path
+from rookery.llm import piece_encoding, quality, sharding, simhash, token_files
+from rookery.workspace import shared_root, table_path
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +44,23 @@ def interleaved_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = sharding.interleaved_shards(read_documents(spark, data_dir), shards=24)
     return rows.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                        F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def token_files_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files, read them back, and tell where each document's ids are and their checksum."""
+    path = f"{shared_root(spark)}/rookery/tokens/{uuid.uuid4().hex}"
+    token_files.write_tokens(read_documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"), 2, path)
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document with a SentencePiece model and decode the ids again, with digests of both."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = piece_encoding.encode_pieces(read_documents(spark, data_dir), model)
+    rows = piece_encoding.decode_pieces(encoded, model)
+    return rows.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
