@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BIN = 20_000
+ROWS_PER_BIN = 5_000
 
 
 def _ranked(rows: DataFrame, within: list[str], order: list[str]) -> DataFrame:
