@@ -76,6 +76,9 @@ def _blanked(value: str) -> F.Column:
 
 def near_links(values: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect all of the distinct ``fingerprint`` values within two bits of each other."""
+    # Dealt out first: each value becomes 64 rows, and the values alone would fill few tasks.
+    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = values.repartition(tasks, "fingerprint")
     keyed = values.select(_blanked("fingerprint").alias("key"), "fingerprint")
     groups = keyed.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")
