@@ -30,14 +30,23 @@ def _selectors(values: np.ndarray) -> np.ndarray:
 
     A word may promise more values than its block has left; the rest is padding.
     """
-    lengths = np.full(len(values), ESCAPE, np.int64)
-    # Widest first, so that the last selector that fits is the densest.
+    blocks = -(-len(values) // BLOCK)
+    # Bits that each value needs, from its exponent as a floating-point number; 0 needs none.
+    bits = np.zeros(blocks * BLOCK, np.int64)
+    bits[:len(values)] = np.maximum((values.astype(np.float64).view(np.int64) >> 52) - 1022, 0)
+    most = np.zeros((blocks, BLOCK + int(COUNTS[0])), np.uint8)
+    most[:, :BLOCK] = bits.reshape(blocks, BLOCK)
+    best = np.full((blocks, BLOCK), ESCAPE, np.int64)
     for selector in range(13, -1, -1):
-        count, width = int(COUNTS[selector]), int(_WIDTHS[selector])
-        wide = np.concatenate([[0], np.cumsum(values >> np.uint64(width) > 0)])
-        ends = np.minimum(np.arange(len(values)) + count, (np.arange(len(values)) // BLOCK + 1) * BLOCK)
-        lengths[wide[np.minimum(ends, len(values))] == wide[:-1]] = selector
-    return lengths
+        if selector < 13:
+            # Each count is at most twice the one before, so two windows of that cover it.
+            more = int(COUNTS[selector] - COUNTS[selector + 1])
+            most[:, :-more] = np.maximum(most[:, :-more], most[:, more:])
+        fits = most[:, :BLOCK] <= _WIDTHS[selector]
+        if not fits.any():
+            break
+        best[fits] = selector
+    return best.reshape(-1)[:len(values)]
 
 
 def encode(values: np.ndarray) -> bytes:

@@ -36,6 +36,11 @@ REMEMBERED = 400_000
 CHUNKS = "part int, chunk int, doc_ids array<bigint>, lengths array<bigint>, ids binary"
 
 
+def _plain(word: str) -> bool:
+    """Whether a word has only letters that stay single letters in lower case."""
+    return word.isalpha() and (word.isascii() or max(word) < "\u0130")
+
+
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that never joins words across a space.
 
@@ -46,9 +51,14 @@ class WordEncoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        #: For words of lower-case letters only, which need no normalisation and split at spaces alone.
+        self.letters = Tokenizer.from_file(path)
+        self.letters.normalizer = None
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         mark = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.ends = None
         if mark:
@@ -60,27 +70,32 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of new words; a plain word and the stop after it are encoded apart."""
-        parts = {}
+        parts, plain, rest = [], set(), set()
         for word in words:
             core = word.rstrip(".,;:!?")
-            if core.isalpha() and core.isascii():
-                parts[word] = (core.lower(), word[len(core):])
+            if self.ends is not None and _plain(core):
+                stop, core = word[len(core):], core.lower()
+                if core not in self.cores:
+                    plain.add(core)
+                if stop not in self.cores:
+                    rest.add(stop)
             else:
-                parts[word] = (word, "")
-        new = {p for pair in parts.values() for p in pair if p and p not in self.cores}
-        plain = [p for p in new if p.isascii() and p.isalpha()] if self.ends is not None else []
-        for at in range(0, len(plain), 1000):
+                core, stop = word, ""
+                rest.add(word)
+            parts.append((word, core, stop))
+        run = list(plain)
+        for at in range(0, len(run), 1000):
             # One call for many words: the ids of a word end with the id of a word's end.
-            run = plain[at:at + 1000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(run)], add_special_tokens=False)[0].ids, "<u4")
-            for word, found in zip(run, np.split(ids, np.flatnonzero(self.ends[ids])[:-1] + 1), strict=True):
-                self.cores[word] = found.tobytes()
-        rest = [p for p in new if p not in self.cores]
-        for part, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            some = run[at:at + 1000]
+            ids = np.array(self.letters.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            cuts, coded = [0, *((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()], ids.tobytes()
+            for word, a, b in zip(some, cuts, cuts[1:], strict=False):
+                self.cores[word] = coded[a:b]
+        others = list(rest)
+        for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             self.cores[part] = np.array(found.ids, "<u4").tobytes()
-        self.cores[""] = b""
-        for word, (core, stop) in parts.items():
-            self.known[word] = self.cores[core] + self.cores[stop]
+        for word, core, stop in parts:
+            self.known[word] = self.cores[core] + self.cores[stop] if stop else self.cores[core]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
