@@ -8,9 +8,8 @@ that the pieces before it do not merge with, which a test of neighbouring pairs
 tells.  One pass over the text therefore fills a table of last pieces, and the
 ids are recovered backwards from its end.
 
-Merges never cross a space that follows another character, nor two characters
-that stand side by side in no piece.  Texts are cut there, and a Python worker
-remembers the ids of the parts it has seen.
+Merges never cross a space that follows another character.  Texts are cut there,
+and a Python worker remembers the ids of the words it has seen.
 
 The model must be a BPE model with byte fallback, white space kept and escaped,
 and no other normalisation; any other model is refused.
@@ -33,7 +32,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Words whose ids a Python worker remembers before it starts anew (of their parts, twice as many).
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 class PieceEncoder:
@@ -133,21 +132,18 @@ class PieceEncoder:
         """
         if text.startswith(SPACE * 2):
             return self._ids(self._merged(text)[0])
-        last: list[str] = [""] * (len(text) + 1)
-        ending: list[list[str]] = [[] for _ in text]
+        last = list(text)  # where no piece ends, a character stands alone
+        open_ends = [True] * len(text)
+        fits = self.fits
         for end, piece in self.automaton.iter(text):
-            ending[end].append(piece)
-        for end, pieces in enumerate(ending, 1):
-            for piece in pieces:
+            if open_ends[end]:
                 before = end - len(piece)
-                if not before or self._fit(last[before], piece):
+                if before < 0 or fits.get((last[before], piece)) or self._fit(last[before], piece):
                     last[end] = piece
-                    break
-            else:  # a character without a piece
-                last[end] = text[end - 1]
+                    open_ends[end] = False
         found: list[str] = []
-        at = len(text)
-        while at:
+        at = len(text) - 1
+        while at >= 0:
             found.append(last[at])
             at -= len(last[at])
         return self._ids(found[::-1])
@@ -162,13 +158,15 @@ class PieceEncoder:
         return np.array(ids, "<i4").tobytes()
 
     def _encode_word(self, word: str) -> bytes:
-        cuts = [0, *(i for i, pair in enumerate(pairwise(word), 1) if pair not in self.beside), len(word)]
+        """The ids of a word, whose parts are encoded apart where no piece has the two characters side by side."""
+        beside, parts = self.beside, self.parts
+        cuts = [0, *[i for i, pair in enumerate(pairwise(word), 1) if pair not in beside], len(word)]
         found = []
         for a, b in pairwise(cuts):
             part = word[a:b]
-            ids = self.parts.get(part)
+            ids = parts.get(part)
             if ids is None:
-                ids = self.parts[part] = self._encode_part(part)
+                ids = parts[part] = self._encode_part(part)
             found.append(ids)
         return b"".join(found)
 
@@ -205,8 +203,8 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                rows = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 250):
+                rows = batch.slice(at, 250)
                 found = [encoder.encode(t or "") for t in rows["text"].to_pylist()]
                 ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
@@ -220,10 +218,12 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     """``doc_id, ids, text`` for every row of ``encoded``: the text that the ids stand for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = _encoder(model).library.decode
+        from sentencepiece import SentencePieceProcessor
+
+        decode = SentencePieceProcessor(model_file=model).decode
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                rows = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 250):
+                rows = batch.slice(at, 250)
                 texts = [decode(ids) if ids else "" for ids in rows["ids"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["ids"], pa.array(texts, pa.string())],
                                                  ["doc_id", "ids", "text"])
