@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.llm import piece_encoding, quality, sharding, simhash, token_files
+from rookery.llm import decontamination, piece_encoding, quality, secret_scan, sharding, simhash, spans, token_files
 from rookery.workspace import shared_root, table_path
 
 
@@ -64,3 +64,19 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain benchmark questions, also with other numbers and names."""
+    benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return decontamination.benchmark_matches(read_documents(spark, data_dir), benchmark)
+
+
+def secret_scan_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: counts of the known forms, a digest of their places, and all places."""
+    found = secret_scan.secret_spans(read_documents(spark, data_dir))
+    known = {kind: F.col(kind) for kind in ("assign", "access", "hex")}
+    return found.select(
+        "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in known],
+        F.sha2(spans.written(secret_scan.by_place(known)), 256).alias("base_sha256"),
+        spans.written(secret_scan.by_place(known | {"random": F.col("random")})).alias("spans"))
