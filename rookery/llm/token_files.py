@@ -5,7 +5,8 @@ writes Simple-8b coded chunks of whole documents.  The files are Parquet tables
 of chunks, so they can lie in any store that Spark writes to and a job that is
 cut off leaves no half-written shard behind:
 
-* ``part, chunk``: the chunk's place; parts and chunks ascend with ``doc_id``;
+* ``part, before``: the chunk's part and how many ids of the part come before it;
+  parts, and chunks in them, ascend with ``doc_id``;
 * ``doc_ids``: the documents in it, ``lengths``: how many ids each has;
 * ``ids``: all their ids, one after the other, coded by ``simple8b``.
 
@@ -28,12 +29,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rookery.llm import simple8b
+from rookery.llm.wordhash import slices
 
 IDS_PER_CHUNK = 500_000
 #: Words whose ids a Python worker remembers before it starts anew (of their parts, twice as many).
 REMEMBERED = 400_000
 
-CHUNKS = "part int, chunk int, doc_ids array<bigint>, lengths array<bigint>, ids binary"
+CHUNKS = "part int, before bigint, doc_ids array<bigint>, lengths array<bigint>, ids binary"
 
 
 def _plain(word: str) -> bool:
@@ -122,18 +124,17 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> Non
         from pyspark import TaskContext
 
         encode, end = _encoder(tokenizer), np.array([end_id], "<u4").tobytes()
-        part, chunk, ids, names = TaskContext.get().partitionId(), 0, [], []
+        part, before, ids, names = TaskContext.get().partitionId(), 0, [], []
 
         def packed() -> pa.RecordBatch:
             lengths = [len(x) // 4 for x in ids]
             coded = simple8b.encode(np.frombuffer(b"".join(ids), "<u4"))
-            row = {"part": part, "chunk": chunk, "doc_ids": names, "lengths": lengths, "ids": coded}
+            row = {"part": part, "before": before, "doc_ids": names, "lengths": lengths, "ids": coded}
             return pa.RecordBatch.from_pylist([row], _schema())
 
         held = 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
+            for rows in slices(batch, most=8_000_000):
                 texts = rows["text"].to_pylist()
                 for name, found in zip(rows["doc_id"].to_pylist(), encode([t or "" for t in texts]), strict=True):
                     ids.append(found + end)
@@ -141,7 +142,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> Non
                     held += len(found) // 4 + 1
                     if held >= IDS_PER_CHUNK:
                         yield packed()
-                        chunk, ids, names, held = chunk + 1, [], [], 0
+                        before, ids, names, held = before + held, [], [], 0
         if ids:
             yield packed()
 
@@ -151,7 +152,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> Non
 
 
 def _schema() -> pa.Schema:
-    return pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+    return pa.schema([("part", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                       ("lengths", pa.list_(pa.int64())), ("ids", pa.binary())])
 
 
@@ -159,13 +160,12 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, ids`` of every document in the files: its ids as little-endian 32-bit integers."""
     chunks = spark.read.schema(CHUNKS).parquet(path)
     held = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)
-    sizes = chunks.select("part", "chunk", held.alias("n"))
-    parts = sizes.groupBy("part").agg(F.sum("n").alias("n"))
+    parts = chunks.groupBy("part").agg(F.max(F.col("before") + held).alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("part_start"))
-    inside = Window.partitionBy("part").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.withColumn("before", F.coalesce(F.sum("n").over(inside), F.lit(0))).join(parts, "part").select(
-        "part", "chunk", (F.col("part_start") + F.col("before")).alias("first"))
+    starts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
+    # There are as many parts as tasks wrote them, so their starts fit into every task.
+    placed = chunks.join(F.broadcast(starts), "part").select(
+        (F.col("first") + F.col("before")).alias("start"), "doc_ids", "lengths", "ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,11 +176,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(lengths)
                 offsets = pa.py_buffer(np.concatenate([[0], ends * 4]).astype(np.int32).tobytes())
                 coded = pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(ids.tobytes())])
-                starts = pa.array(ends - lengths)
-                owner = pa.array(np.repeat([row["part"][0].as_py()], len(lengths)), pa.int32())
-                chunk = pa.array(np.repeat([row["chunk"][0].as_py()], len(lengths)), pa.int32())
-                yield pa.RecordBatch.from_arrays([owner, chunk, row["doc_ids"].flatten(), starts, coded],
-                                                 ["part", "chunk", "doc_id", "offset", "ids"])
-
-    documents = chunks.mapInArrow(run, "part int, chunk int, doc_id bigint, offset bigint, ids binary")
-    return documents.join(starts, ["part", "chunk"]).select("doc_id", (F.col("first") + F.col("offset")).alias("start"), "ids")
+                first = pa.array(ends - lengths + row["start"][0].as_py())
+                yield pa.RecordBatch.from_arrays([row["doc_ids"].flatten(), first, coded], ["doc_id", "start", "ids"])
+
+    return placed.mapInArrow(run, "doc_id bigint, start bigint, ids binary")
