@@ -11,7 +11,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.llm import decontamination, piece_encoding, quality, secret_scan, sharding, simhash, spans, token_files
+from rookery.llm import (
+    decontamination,
+    license_scan,
+    personal_data,
+    piece_encoding,
+    quality,
+    repeats,
+    secret_scan,
+    sharding,
+    simhash,
+    spans,
+    token_files,
+)
 from rookery.workspace import shared_root, table_path
 
 
@@ -80,3 +92,25 @@ def secret_scan_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in known],
         F.sha2(spans.written(secret_scan.by_place(known)), 256).alias("base_sha256"),
         spans.written(secret_scan.by_place(known | {"random": F.col("random")})).alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts of the checked forms, a digest of their places, and all places."""
+    found = personal_data.personal_spans(read_documents(spark, data_dir))
+    checked = {kind: F.col(kind) for kind in personal_data.KINDS}
+    proposed = {kind: F.col(kind) for kind in personal_data.PROPOSED}
+    return found.select(
+        "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in checked],
+        F.sha2(spans.written(spans.listed(checked)), 256).alias("base_sha256"),
+        spans.written(spans.listed(checked | proposed)).alias("spans"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence families noticed in each document that has a notice."""
+    return license_scan.license_notices(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document, those removed because their passage stands earlier in the corpus, and a digest of the rest."""
+    rows = repeats.without_repeats(read_documents(spark, data_dir))
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
