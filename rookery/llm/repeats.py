@@ -8,7 +8,7 @@ that a repeat covers are removed.
    and every rolling run of as many words is looked up among them.  A repeated
    window holds a whole reference block of its first place, so no repeat is missed.
 2. Only the windows around hits are extended to full length and compared by
-   128-bit hashes; the first place of each stays, the others are repeats.
+   96-bit hashes; the first place of each stays, the others are repeats.
    Overlapping repeats join to the longest one by themselves.
 
 Both lookups travel as packed arrays: a task first settles what repeats among its
@@ -44,15 +44,17 @@ PLACES = "bucket int, settled boolean, n int, packed binary"
 _PLACES = pa.schema([("bucket", pa.int32()), ("settled", pa.bool_()), ("n", pa.int32()), ("packed", pa.binary())])
 
 
-def _pack(*columns: np.ndarray) -> bytes:
-    """Arrays of equal length as differences to the value before, by byte plane, compressed."""
-    planes = [np.diff(c, prepend=c.dtype.type(0)).view(np.uint8).reshape(len(c), 8).T.tobytes() for c in columns]
+def _pack(ascending: np.ndarray, *others: np.ndarray) -> bytes:
+    """Arrays of equal length by byte plane, compressed; the first as differences to the value before."""
+    columns = [np.diff(ascending, prepend=np.uint64(0)), *others]
+    planes = [c.view(np.uint8).reshape(len(c), 8).T.tobytes() for c in columns]
     return zstandard.ZstdCompressor(level=1).compress(b"".join(planes))
 
 
 def _unpack(packed: bytes, n: int, columns: int) -> list[np.ndarray]:
     planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(columns, 8, n)
-    return [np.cumsum(np.ascontiguousarray(p.T).view(np.uint64).reshape(-1), dtype=np.uint64) for p in planes]
+    first, *others = [np.ascontiguousarray(p.T).view(np.uint64).reshape(-1) for p in planes]
+    return [np.cumsum(first, dtype=np.uint64), *others]
 
 
 def _ids(rows: pa.RecordBatch) -> np.ndarray:
@@ -60,15 +62,15 @@ def _ids(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _sent(hashes: list[np.ndarray], docs: np.ndarray, places: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """One row per bucket with its entries, in order of their first hash."""
-    to = (hashes[0] >> np.uint64(40)).astype(np.int64) % buckets
-    order = np.lexsort((hashes[0], to))
-    cuts = np.searchsorted(to[order], np.arange(buckets + 1))
+    """One row per bucket with its entries; buckets are ranges of the first hash, by which entries are sorted."""
+    to = ((hashes[0] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    cuts = np.searchsorted(to, np.arange(buckets + 1))
     rows = []
     for bucket in np.flatnonzero(np.diff(cuts)).tolist():
-        mine = order[cuts[bucket]:cuts[bucket + 1]]
+        mine = slice(cuts[bucket], cuts[bucket + 1])
+        n = int(cuts[bucket + 1] - cuts[bucket])
         packed = _pack(*[h[mine] for h in hashes], docs[mine].view(np.uint64), places[mine].astype(np.uint64))
-        rows.append({"bucket": bucket, "settled": False, "n": len(mine), "packed": packed})
+        rows.append({"bucket": bucket, "settled": False, "n": n, "packed": packed})
     yield pa.RecordBatch.from_pylist(rows, _PLACES)
 
 
@@ -126,8 +128,9 @@ def _anchor_hits(docs: DataFrame, buckets: int) -> DataFrame:
                 at = np.flatnonzero(inside(texts, BLOCK))
                 if not len(at):
                     continue
-                # 40 bits tell enough: what hits by chance is compared in full later.
-                hashes = windows(texts.words(), BLOCK)[at] >> np.uint64(24) << np.uint64(24)
+                # So many bits that about one in a hundred hits by chance, at any size; all hits are compared in full later.
+                spare = np.uint64(40 - buckets.bit_length())
+                hashes = windows(texts.words(), BLOCK)[at] >> spare << spare
                 owner = texts.word_text[at]
                 place, doc = at - texts.first_word[owner], _ids(rows)[owner]
                 order = np.argsort(hashes, kind="stable")
@@ -135,7 +138,7 @@ def _anchor_hits(docs: DataFrame, buckets: int) -> DataFrame:
                 group, first = _groups(hashes)
                 several = np.bincount(group)[group] > 1
                 if several.any():
-                    yield _settled(doc[several], place[several], int(hashes[0] >> np.uint64(24)) % buckets)
+                    yield _settled(doc[several], place[several], int(doc[0]) % buckets)
                 # A group is sent once, as a reference block if it has one; its place then is a multiple of BLOCK.
                 best = np.lexsort((place % BLOCK != 0, group))[first]
                 yield from _sent([hashes[best]], doc[best], place[best], buckets)
@@ -168,7 +171,7 @@ def _later_windows(docs: DataFrame, buckets: int) -> DataFrame:
                 if not len(at):
                     continue
                 words = texts.words()
-                high, low = windows(words, WINDOW)[at], windows(words, WINDOW, 0xA0761D6478BD642F)[at]
+                high, low = windows(words, WINDOW)[at], windows(words, WINDOW, 0xA0761D6478BD642F)[at] >> np.uint64(32)
                 owner = texts.word_text[at]
                 place, doc = at - texts.first_word[owner], _ids(rows)[owner]
                 order = np.lexsort((place, doc, low, high))
@@ -178,7 +181,7 @@ def _later_windows(docs: DataFrame, buckets: int) -> DataFrame:
                 later[first] = False
                 later &= (doc != doc[first][group]) | (place != place[first][group])
                 if later.any():
-                    yield _settled(doc[later], place[later], int(high[0] >> np.uint64(24)) % buckets)
+                    yield _settled(doc[later], place[later], int(doc[0]) % buckets)
                 yield from _sent([high[first], low[first]], doc[first], place[first], buckets)
 
     def compare(high, low, docs, places):
