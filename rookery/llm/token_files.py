@@ -32,8 +32,8 @@ from rookery.llm import simple8b
 from rookery.llm.wordhash import slices
 
 IDS_PER_CHUNK = 500_000
-#: Words whose ids a Python worker remembers before it starts anew (of their parts, twice as many).
-REMEMBERED = 400_000
+#: Words whose ids a Python worker remembers before it starts anew.
+REMEMBERED = 900_000
 
 CHUNKS = "part int, before bigint, doc_ids array<bigint>, lengths array<bigint>, ids binary"
 
@@ -68,23 +68,22 @@ class WordEncoder:
             self.ends = np.zeros(max(names.values()) + 1, bool)
             self.ends[[i for name, i in names.items() if name.endswith(mark)]] = True
         self.known: dict[str, bytes] = {}
-        self.cores: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of new words; a plain word and the stop after it are encoded apart."""
-        parts, plain, rest = [], set(), set()
+        known, joined, plain, rest = self.known, [], set(), set()
         for word in words:
-            core = word.rstrip(".,;:!?")
-            if self.ends is not None and _plain(core):
-                stop, core = word[len(core):], core.lower()
-                if core not in self.cores:
-                    plain.add(core)
-                if stop not in self.cores:
-                    rest.add(stop)
-            else:
-                core, stop = word, ""
+            core = word if word.isalpha() else word.rstrip(".,;:!?")
+            if self.ends is None or not _plain(core):
                 rest.add(word)
-            parts.append((word, core, stop))
+                continue
+            lower, stop = core.lower(), word[len(core):]
+            if lower not in known:
+                plain.add(lower)
+            if stop and stop not in known:
+                rest.add(stop)
+            if lower != word:
+                joined.append((word, lower, stop))
         run = list(plain)
         for at in range(0, len(run), 1000):
             # One call for many words: the ids of a word end with the id of a word's end.
@@ -92,19 +91,17 @@ class WordEncoder:
             ids = np.array(self.letters.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             cuts, coded = [0, *((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()], ids.tobytes()
             for word, a, b in zip(some, cuts, cuts[1:], strict=False):
-                self.cores[word] = coded[a:b]
+                known[word] = coded[a:b]
         others = list(rest)
         for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.cores[part] = np.array(found.ids, "<u4").tobytes()
-        for word, core, stop in parts:
-            self.known[word] = self.cores[core] + self.cores[stop] if stop else self.cores[core]
+            known[part] = np.array(found.ids, "<u4").tobytes()
+        for word, lower, stop in joined:
+            known[word] = known[lower] + known[stop] if stop else known[lower]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED:
             self.known = {}
-        if len(self.cores) > 2 * REMEMBERED:
-            self.cores = {}
         words = [text.split(" ") for text in texts]
         new = {word for word in set().union(*words) if word not in self.known}
         if new:
