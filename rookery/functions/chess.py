@@ -23,8 +23,8 @@ def placement(fen: Column) -> Column:
 
 
 def side_to_move(fen: Column) -> Column:
-    """The second FEN field, 'w' or 'b' in a well-formed position."""
-    return F.split(fen, " ").getItem(1)
+    """The second FEN field, 'w' or 'b' in a well-formed position; NULL if there is none."""
+    return F.get(F.split(fen, " "), F.lit(1))
 
 
 def material_balance(fen: Column) -> Column:

@@ -19,8 +19,14 @@ _INTEGER = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
 def parsed(payload: Column) -> Column:
-    """The payload as VARIANT; NULL for blank lines and text that is not JSON."""
-    return F.try_parse_json(payload)
+    """The payload as VARIANT; NULL for blank lines and text that is not one JSON value.
+
+    The parser stops after the first value.  Text after it would pass, so the
+    payload must also be valid as an array's element and as an object's value.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
+    return F.when(element.isNotNull() & member.isNotNull(), F.try_parse_json(payload))
 
 
 def _type_of(v: Column, path: str) -> Column:

@@ -13,18 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from rookery.sources.tables import read_candidates
 from rookery.streaming import feed_stream as fs
 from rookery.streaming import incremental as inc
-from rookery.workspace import code_version, job_folder, table_path
+from rookery.workspace import job_folder, table_path
 
 
 def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Checkpoint and tables of one stream; a new library version starts from a fresh folder."""
-    return job_folder(spark, data_dir, "stream", f"{fs.STATE_VERSION}-{code_version()}", name)
+    """Checkpoint and tables of one stream; a new layout of its tables starts from a fresh folder."""
+    return job_folder(spark, data_dir, "stream", fs.STATE_VERSION, name)
+
+
+def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed table as a stream, whether it is one file or a folder of part files.
+
+    The braces make the path a pattern that matches just this table; Spark
+    streams a single file only from a pattern.
+    """
+    return fs.read_feed_stream(spark, f"{data_dir.rstrip('/')}/{{feed_lines.parquet}}")
 
 
 def feed_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the feed as a stream into two topics; return the published lines and topics."""
     root = _stream_root(spark, data_dir, "routing")
-    lines = fs.read_feed_stream(spark, data_dir, "feed_lines.parquet")
+    lines = _feed_stream(spark, data_dir)
     query = fs.start_routing(lines, f"{root}/topics", f"{root}/checkpoint")
     query.awaitTermination()
     return fs.read_topics(spark, f"{root}/topics").select("feed_id", "seq", "ts", "topic")
@@ -36,7 +45,7 @@ def _run_feed_state(spark: SparkSession, data_dir: str) -> str:
     sink = inc.IncrementalFeedSink(
         spark, f"{root}/tables", read_candidates(spark, table_path(data_dir, "move_candidates"))
     )
-    lines = fs.read_feed_stream(spark, data_dir, "feed_lines.parquet")
+    lines = _feed_stream(spark, data_dir)
     fs.start_feed_state(lines, sink, f"{root}/checkpoint").awaitTermination()
     return f"{root}/tables"
 

@@ -32,7 +32,7 @@ JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Bumped when the layout or meaning of the stream tables changes, so a new
 # version never resumes from an older version's checkpoint.
-STATE_VERSION = "v5"
+STATE_VERSION = "v6"
 
 
 def read_feed_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",

@@ -62,7 +62,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class IncrementalFeedSink:
     """``foreachBatch`` target maintaining the feed tables under ``root`` block by block."""
 
-    def __init__(self, spark: SparkSession, root: str, candidates: DataFrame, prune_bound: int = 10_000,
+    def __init__(self, spark: SparkSession, root: str, candidates: DataFrame,
                  block_seconds: int = DEFAULT_BLOCK_SECONDS):
         if block_seconds % 5:
             raise ValueError("blocks must hold whole 5-second verdict windows")
@@ -70,7 +70,6 @@ class IncrementalFeedSink:
         self.spark = spark
         self.root = root
         self.candidates = candidates
-        self.prune_bound = prune_bound
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -108,17 +107,10 @@ class IncrementalFeedSink:
         plan = new_range.join(out_of_order, "feed_id", "left").select(
             "feed_id", F.when(F.col("whole"), F.lit(-1).cast("long")).otherwise(F.col("b_min")).alias("b0")
         )
-        # Bounded number of feeds per batch: pin the plan down so the partition filter is static.
-        pinned = plan.limit(self.prune_bound + 1).collect()
-        if len(pinned) <= self.prune_bound:
-            plan = spark.createDataFrame([(r["feed_id"], r["b0"]) for r in pinned], "feed_id string, b0 bigint")
-            feeds = [r["feed_id"] for r in pinned]
-            landed = spark.read.schema(LANDING_SCHEMA).parquet(self.path("landing")).where(F.col("feed_id").isin(feeds))
-        else:
-            landed = spark.read.schema(LANDING_SCHEMA).parquet(self.path("landing"))
-        redo = landed.join(F.broadcast(plan), "feed_id").where(F.col("block") >= F.col("b0"))
+        landed = spark.read.schema(LANDING_SCHEMA).parquet(self.path("landing"))
+        redo = landed.join(plan, "feed_id").where(F.col("block") >= F.col("b0"))
         carry = (
-            blocks.join(F.broadcast(plan), "feed_id").where(F.col("block") < F.col("b0"))
+            blocks.join(plan, "feed_id").where(F.col("block") < F.col("b0"))
             .groupBy("feed_id").agg(F.max("last_event").alias("e"), F.max("last_line").alias("l"))
         )
         self._recompute(redo, carry)
@@ -210,18 +202,37 @@ class IncrementalFeedSink:
         keep.write.mode("overwrite").parquet(f"{self.path('late_rejects')}/batch_id={batch_id}")
 
 
+#: Columns of the sink's tables, so that a table without rows can be read too.
+TABLES = {
+    "move_log": "day date, game_id string, played_at timestamp, fen string, lm string, wc int, bc int, "
+                "next_best1 string, next_best2 string, evaluation int",
+    "game_parts": "game_id string, moves bigint, correct bigint, "
+                  "latest_event struct<seq:bigint,status_name:string,speed:string,winner:string>",
+    "game_moves": "game_id string, seq bigint",
+    "verdict_batches": "game_id string, is_correct boolean, window_start timestamp, chunk int, moves bigint",
+    "late_rejects": "feed_id string, seq bigint, ts timestamp, reason string",
+}
+
+
+def _stored(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A table kept by the sink; empty before its first rows."""
+    if not _exists(spark, f"{root}/{table}"):
+        return spark.createDataFrame([], TABLES[table])
+    return spark.read.schema(TABLES[table]).parquet(f"{root}/{table}")
+
+
 def read_move_log(spark: SparkSession, root: str) -> DataFrame:
     """The move log kept by the sink."""
-    return spark.read.parquet(f"{root}/move_log").select(*MOVE_LOG_COLUMNS)
+    return _stored(spark, root, "move_log").select(*MOVE_LOG_COLUMNS)
 
 
 def read_game_summaries(spark: SparkSession, root: str) -> DataFrame:
     """One summary per game with a valid event: its latest event, and its moves before that event."""
-    parts = spark.read.parquet(f"{root}/game_parts")
+    parts = _stored(spark, root, "game_parts")
     latest = parts.where(F.col("latest_event").isNotNull()).groupBy("game_id").agg(
         F.max("latest_event").alias("e")
     )
-    moves = spark.read.parquet(f"{root}/game_moves").select("game_id", "seq")
+    moves = _stored(spark, root, "game_moves").select("game_id", "seq")
     before = moves.join(latest.select("game_id", F.col("e.seq").alias("event_seq")), "game_id").groupBy("game_id").agg(
         F.count_if(F.col("seq") < F.col("event_seq")).alias("moves_num")
     )
@@ -235,7 +246,7 @@ def read_game_summaries(spark: SparkSession, root: str) -> DataFrame:
 
 def read_game_counters(spark: SparkSession, root: str) -> DataFrame:
     """Possible and impossible moves per game, summed from the per-block parts."""
-    parts = spark.read.parquet(f"{root}/game_parts")
+    parts = _stored(spark, root, "game_parts")
     return parts.groupBy("game_id").agg(
         (F.sum("moves") - F.sum("correct")).cast("long").alias("mistakes"),
         F.sum("correct").cast("long").alias("correct"),
@@ -244,11 +255,11 @@ def read_game_counters(spark: SparkSession, root: str) -> DataFrame:
 
 def read_verdict_batches(spark: SparkSession, root: str) -> DataFrame:
     """Per game, verdict and 5-second window, the move-count chunks."""
-    return spark.read.parquet(f"{root}/verdict_batches").select(
+    return _stored(spark, root, "verdict_batches").select(
         "game_id", "is_correct", "window_start", "chunk", "moves"
     )
 
 
 def read_late_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rows rejected as late or repeated, over all batches."""
-    return spark.read.parquet(f"{root}/late_rejects").select("feed_id", "seq", "ts", "reason")
+    return _stored(spark, root, "late_rejects").select("feed_id", "seq", "ts", "reason")

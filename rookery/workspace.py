@@ -37,7 +37,9 @@ def job_folder(spark: SparkSession, source: str, *parts: str) -> str:
     The same source always maps to the same folder, so a rerun overwrites what
     the previous run wrote instead of adding to it.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    tag = hashlib.sha1(qualified.encode("utf-8")).hexdigest()[:12]
     return "/".join([shared_root(spark), "rookery", tag, *parts])
 
 
