@@ -5,24 +5,27 @@ place: in a document with a smaller ``doc_id``, or earlier in the same one. Word
 that a repeat covers are removed.
 
 1. Every document is cut into non-overlapping reference blocks of half a window,
-   and every rolling run of as many words is looked up among them.  A repeated
-   window holds a whole reference block of its first place, so no repeat is missed.
-2. Only the windows around hits are extended to full length and compared by
-   96-bit hashes; the first place of each stays, the others are repeats.
-   Overlapping repeats join to the longest one by themselves.
+   and every rolling run of as many words looks for its equals among them.  A
+   repeated window holds a whole reference block at each of its places, so no
+   repeat is missed.  Only blocks carry their place; a rolling run is just a hash.
+2. Only the windows around blocks with an equal are extended to full length and
+   compared by 96-bit hashes; the first place of each stays, the others are
+   repeats.  Overlapping repeats join to the longest one by themselves.
 
 Both lookups travel as packed arrays: a task first settles what repeats among its
 own texts and sends one entry per distinct window, so a passage that a third of
 all documents share costs an entry per task, not per document.  Entries are
-dealt out by hash, in as many buckets as the corpus needs for each to stay small.
+dealt out by hash, in as many buckets as the corpus needs for each to stay small;
+what is found is dealt out by document and becomes one row for each.
 
-A null text has no words.  Rows with a null ``doc_id`` come before all others;
-rows that share a ``doc_id`` count as equally early and are cleaned alike.
+A null text has no words.  Rows with a null ``doc_id`` come before all others, in
+an order that depends on their texts.  Rows that share a ``doc_id`` count as
+equally early and are cleaned alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +34,18 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.llm.wordhash import Texts, covered, inside, slices, windows
+from rookery.llm.wordhash import Texts, between, inside, mixed, slices, windows
 
 WINDOW = 20
 BLOCK = WINDOW // 2
 BYTES_PER_BUCKET = 16_000_000
 #: Texts that a task settles among themselves before it sends anything.
 TOGETHER = 8_000_000
-_NO_ID = np.iinfo(np.int64).min
 
-PLACES = "bucket int, settled boolean, n int, packed binary"
-_PLACES = pa.schema([("bucket", pa.int32()), ("settled", pa.bool_()), ("n", pa.int32()), ("packed", pa.binary())])
+#: Packed entries, and how many columns each kind has.
+ENTRIES = "bucket int, kind string, n int, packed binary"
+_ENTRIES = pa.schema([("bucket", pa.int32()), ("kind", pa.string()), ("n", pa.int32()), ("packed", pa.binary())])
+COLUMNS = {"run": 1, "block": 3, "window": 4, "found": 2}
 
 
 def _pack(ascending: np.ndarray, *others: np.ndarray) -> bytes:
@@ -57,38 +61,12 @@ def _unpack(packed: bytes, n: int, columns: int) -> list[np.ndarray]:
     return [np.cumsum(first, dtype=np.uint64), *others]
 
 
-def _ids(rows: pa.RecordBatch) -> np.ndarray:
-    return np.asarray(rows["doc_id"].fill_null(_NO_ID), np.int64)
-
-
-def _sent(hashes: list[np.ndarray], docs: np.ndarray, places: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """One row per bucket with its entries; buckets are ranges of the first hash, by which entries are sorted."""
-    to = ((hashes[0] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-    cuts = np.searchsorted(to, np.arange(buckets + 1))
-    rows = []
-    for bucket in np.flatnonzero(np.diff(cuts)).tolist():
-        mine = slice(cuts[bucket], cuts[bucket + 1])
-        n = int(cuts[bucket + 1] - cuts[bucket])
-        packed = _pack(*[h[mine] for h in hashes], docs[mine].view(np.uint64), places[mine].astype(np.uint64))
-        rows.append({"bucket": bucket, "settled": False, "n": n, "packed": packed})
-    yield pa.RecordBatch.from_pylist(rows, _PLACES)
-
-
-def _settled(docs: np.ndarray, places: np.ndarray, bucket: int) -> pa.RecordBatch:
-    """A row of places that need no further comparison."""
-    order = np.lexsort((places, docs))
-    row = {"bucket": bucket, "settled": True, "n": len(docs),
-           "packed": _pack(docs[order].view(np.uint64), places[order].astype(np.uint64))}
-    return pa.RecordBatch.from_pylist([row], _PLACES)
-
-
-def _by_document(docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """``doc_id, places`` with the places of each document together."""
-    order = np.lexsort((places, docs))
-    docs, places = docs[order], places[order]
-    _, heads = _groups(docs)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(heads, len(docs)).astype(np.int32)), pa.array(places.astype(np.int32)))
-    return pa.RecordBatch.from_arrays([pa.array(docs[heads]), lists], ["doc_id", "places"])
+def _unpacked(table: pa.Table) -> dict[str, list[np.ndarray]]:
+    """The columns of each kind of entries, none for a kind that is not there."""
+    parts = {kind: [[np.zeros(0, np.uint64)] * n] for kind, n in COLUMNS.items()}
+    for row in table.to_pylist():
+        parts[row["kind"]].append(_unpack(row["packed"], row["n"], COLUMNS[row["kind"]]))
+    return {kind: [np.concatenate(c) for c in zip(*found, strict=True)] for kind, found in parts.items()}
 
 
 def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,28 +76,59 @@ def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(new) - 1, np.flatnonzero(new)
 
 
-def _look_up(rows: DataFrame, send, compare, columns: int) -> DataFrame:
-    """``doc_id, places``: what ``send`` has settled by itself and what ``compare`` finds in each bucket."""
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets are ranges of the hash, so entries sorted by hash are sorted by bucket."""
+    return (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
 
-    def run(table: pa.Table) -> pa.Table:
-        found = []
-        entries = []
-        for row in table.select(["settled", "n", "packed"]).to_pylist():
-            if row["settled"]:
-                docs, places = _unpack(row["packed"], row["n"], 2)
-                found.append(_by_document(docs.view(np.int64), places.astype(np.int64)))
-            else:
-                entries.append(_unpack(row["packed"], row["n"], columns))
-        if entries:
-            parts = [np.concatenate(c) for c in zip(*entries, strict=True)]
-            found.append(_by_document(*compare(*parts[:-2], parts[-2].view(np.int64), parts[-1].astype(np.int64))))
-        return pa.Table.from_batches(found)
 
-    return rows.mapInArrow(send, PLACES).groupBy("bucket", "settled").applyInArrow(run, "doc_id bigint, places array<int>")
+def _dealt(kind: str, to: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket in ``to``, which ascends, with its entries."""
+    heads = _groups(to)[1].tolist()
+    rows = [{"bucket": int(to[a]), "kind": kind, "n": b - a, "packed": _pack(*[c[a:b].view(np.uint64) for c in columns])}
+            for a, b in zip(heads, [*heads[1:], len(to)], strict=False)]
+    return pa.RecordBatch.from_pylist(rows, _ENTRIES)
+
 
+def _found(docs: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Places that need no further comparison, on their way to their documents."""
+    to = _bucket(mixed(docs.view(np.uint64)), buckets)
+    order = np.lexsort((places, docs, to))
+    order = order[_groups(docs[order], places[order])[1]]
+    return _dealt("found", to[order], docs[order], places[order])
 
-def _anchor_hits(docs: DataFrame, buckets: int) -> DataFrame:
-    """Places where a run of ``BLOCK`` words equals a reference block elsewhere, and such blocks."""
+
+def _look_up(rows: DataFrame, send: Callable, compare: Callable, size: int, buckets: int) -> DataFrame:
+    """``doc, spans``: the words in runs of ``size`` from places that ``send`` and ``compare`` find, one row per document.
+
+    ``spans`` lists the first word of each span and the word after it, in turn.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        settled = pc.equal(table["kind"], "found")
+        docs, places = compare(_unpacked(table.filter(pc.invert(settled))))
+        return pa.concat_tables([table.filter(settled).cast(_ENTRIES), pa.Table.from_batches([_found(docs, places, buckets)])])
+
+    def merge(table: pa.Table) -> pa.Table:
+        docs, places = [c.view(np.int64) for c in _unpacked(table)["found"]]
+        order = np.lexsort((places, docs))
+        docs, places = docs[order], places[order]
+        new = np.ones(len(docs), bool)
+        new[1:] = (docs[1:] != docs[:-1]) | (places[1:] > places[:-1] + size)
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(docs)) - 1
+        spans = np.stack([places[first], places[last] + size], axis=1).reshape(-1)
+        heads = _groups(docs[first])[1]
+        lists = pa.ListArray.from_arrays(pa.array(np.append(heads, len(first)) * 2, pa.int32()), pa.array(spans, pa.int32()))
+        return pa.table({"doc": docs[first][heads], "spans": lists})
+
+    found = rows.mapInArrow(send, ENTRIES).groupBy("bucket").applyInArrow(run, ENTRIES)
+    return found.groupBy("bucket").applyInArrow(merge, "doc bigint, spans array<int>")
+
+
+def _equal_blocks(docs: DataFrame, buckets: int) -> DataFrame:
+    """Reference blocks whose words also stand elsewhere, at any place."""
+    # So many bits that about one block in a hundred has an equal by chance, at any size; all are compared in full later.
+    spare = np.uint64(36 - buckets.bit_length())
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,97 +137,99 @@ def _anchor_hits(docs: DataFrame, buckets: int) -> DataFrame:
                 at = np.flatnonzero(inside(texts, BLOCK))
                 if not len(at):
                     continue
-                # So many bits that about one in a hundred hits by chance, at any size; all hits are compared in full later.
-                spare = np.uint64(40 - buckets.bit_length())
-                hashes = windows(texts.words(), BLOCK)[at] >> spare << spare
+                hashes = windows(texts.words(), BLOCK)[at] >> spare
                 owner = texts.word_text[at]
-                place, doc = at - texts.first_word[owner], _ids(rows)[owner]
-                order = np.argsort(hashes, kind="stable")
-                hashes, place, doc = hashes[order], place[order], doc[order]
+                place = at - texts.first_word[owner]
+                # Blocks come first in each group of equals.
+                order = np.lexsort((place % BLOCK != 0, hashes))
+                hashes, place, doc = hashes[order], place[order], np.asarray(rows["doc"], np.int64)[owner[order]]
                 group, first = _groups(hashes)
-                several = np.bincount(group)[group] > 1
-                if several.any():
-                    yield _settled(doc[several], place[several], int(doc[0]) % buckets)
-                # A group is sent once, as a reference block if it has one; its place then is a multiple of BLOCK.
-                best = np.lexsort((place % BLOCK != 0, group))[first]
-                yield from _sent([hashes[best]], doc[best], place[best], buckets)
+                block = place % BLOCK == 0
+                several = block & (np.bincount(group)[group] > 1)
+                yield _found(doc[several], place[several], buckets)
+                to = _bucket(hashes << spare, buckets)
+                blocks, runs = first[block[first]], first[~block[first]]
+                yield _dealt("block", to[blocks], hashes[blocks], doc[blocks], place[blocks])
+                yield _dealt("run", to[runs], hashes[runs])
 
-    def compare(hashes, docs, places):
-        order = np.argsort(hashes, kind="stable")
-        group, _ = _groups(hashes[order])
-        blocks = np.bincount(group, weights=places[order] % BLOCK == 0)
-        hit = order[(np.bincount(group)[group] > 1) & (blocks[group] > 0)]
-        return docs[hit], places[hit]
+    def compare(sent: dict[str, list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        hashes, docs, places = sent["block"]
+        _, group, count = np.unique(np.concatenate([hashes, *sent["run"]]), return_inverse=True, return_counts=True)
+        hit = count[group[:len(hashes)]] > 1
+        return docs[hit].view(np.int64), places[hit].view(np.int64)
 
-    return _look_up(docs, send, compare, 3)
+    return _look_up(docs, send, compare, BLOCK, buckets)
 
 
 def _later_windows(docs: DataFrame, buckets: int) -> DataFrame:
-    """Starts of windows whose words start earlier too; ``docs`` has the ``places`` of hits in each text."""
+    """Windows whose words start earlier too; ``docs`` has the ``spans`` of blocks with an equal in each text."""
+
+    def later(docs: np.ndarray, places: np.ndarray, *hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For windows sorted by hash and place: which start later than an equal one, and the first of each."""
+        group, first = _groups(*hashes)
+        return (docs != docs[first][group]) | (places != places[first][group]), first
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, most=TOGETHER):
                 texts = Texts(rows["text"])
-                n = len(texts.word_at)
-                lists = rows["places"]
-                hits = np.asarray(lists.flatten(), np.int64)
-                owner = np.repeat(np.arange(rows.num_rows), np.asarray(pc.list_value_length(lists), np.int64))
-                # A window that holds a hit starts up to WINDOW - BLOCK words before it.
-                near = covered(np.maximum(hits + texts.first_word[owner] - (WINDOW - BLOCK), 0), WINDOW - BLOCK + 1, n)
+                spans = np.asarray(rows["spans"].flatten(), np.int64)
+                owner = np.repeat(np.arange(rows.num_rows), np.asarray(pc.list_value_length(rows["spans"]), np.int64) // 2)
+                # A window that holds a block starts up to WINDOW - BLOCK words before it.
+                starts = spans[0::2] + texts.first_word[owner] - (WINDOW - BLOCK)
+                ends = spans[1::2] + texts.first_word[owner] - BLOCK + 1
                 within = inside(texts, WINDOW)
-                at = np.flatnonzero(near[:len(within)] & within)
+                at = np.flatnonzero(between(starts, ends, len(within)) & within)
                 if not len(at):
                     continue
                 words = texts.words()
                 high, low = windows(words, WINDOW)[at], windows(words, WINDOW, 0xA0761D6478BD642F)[at] >> np.uint64(32)
                 owner = texts.word_text[at]
-                place, doc = at - texts.first_word[owner], _ids(rows)[owner]
+                place, doc = at - texts.first_word[owner], np.asarray(rows["doc"], np.int64)[owner]
                 order = np.lexsort((place, doc, low, high))
                 high, low, place, doc = high[order], low[order], place[order], doc[order]
-                group, first = _groups(high, low)
-                later = np.ones(len(group), bool)
-                later[first] = False
-                later &= (doc != doc[first][group]) | (place != place[first][group])
-                if later.any():
-                    yield _settled(doc[later], place[later], int(doc[0]) % buckets)
-                yield from _sent([high[first], low[first]], doc[first], place[first], buckets)
-
-    def compare(high, low, docs, places):
-        order = np.lexsort((places, docs, low, high))
-        high, low, docs, places = high[order], low[order], docs[order], places[order]
-        group, first = _groups(high, low)
-        later = (docs != docs[first][group]) | (places != places[first][group])
-        return docs[later], places[later]
-
-    return _look_up(docs, send, compare, 4)
+                repeat, first = later(doc, place, high, low)
+                yield _found(doc[repeat], place[repeat], buckets)
+                yield _dealt("window", _bucket(high[first], buckets), high[first], low[first], doc[first], place[first])
 
+    def compare(sent: dict[str, list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        high, low, docs, places = sent["window"]
+        docs, places = docs.view(np.int64), places.view(np.int64)
+        order = np.lexsort((places, docs, low, high))
+        docs, places = docs[order], places[order]
+        repeat, _ = later(docs, places, high[order], low[order])
+        return docs[repeat], places[repeat]
 
-def _merged(found: DataFrame) -> DataFrame:
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    return _look_up(docs, send, compare, WINDOW, buckets)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_removed, text`` for every row of ``docs``: the kept words, joined by single spaces."""
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    # Rows without an id get one far below all others.
+    stand_in = F.xxhash64(text).bitwiseAND(F.lit(2**61 - 1)) - F.lit(2**63 - 1)
+    number = F.col("doc_id").cast("long")
+    rows = docs.select(number.alias("doc_id"), F.coalesce(number, stand_in).alias("doc"), text.alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = total // BYTES_PER_BUCKET + 1
-    key = F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id")
-    keyed = rows.select(key, "text")
-    hits = _merged(_anchor_hits(rows, buckets))
-    later = _merged(_later_windows(keyed.join(hits, "doc_id"), buckets))
+    blocks = _equal_blocks(rows.select("doc", "text"), buckets)
+    later = _later_windows(rows.join(blocks, "doc").select("doc", "text", "spans"), buckets)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for doc, text, places in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "places")), strict=True):
-                words = text.encode().split()
-                gone = covered(np.array(places or [], np.int64), WINDOW, len(words))
-                kept = [w for w, g in zip(words, gone.tolist(), strict=True) if not g] if places else words
-                out.append((None if doc == _NO_ID else doc, len(words), len(words) - len(kept), b" ".join(kept).decode()))
-            columns = list(zip(*out, strict=True)) or [[], [], [], []]
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                             ["doc_id", "n_words", "n_removed", "text"])
-
-    return keyed.join(later, "doc_id", "left").mapInArrow(clean, "doc_id bigint, n_words bigint, n_removed bigint, text string")
+            out = {"n_words": [], "n_removed": [], "text": []}
+            for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
+                words, kept, at = text.encode().split(), [], 0
+                for start, end in zip((spans or [])[0::2], (spans or [])[1::2], strict=True):
+                    kept += words[at:start]
+                    at = end
+                kept += words[at:]
+                out["n_words"].append(len(words))
+                out["n_removed"].append(len(words) - len(kept))
+                out["text"].append(b" ".join(kept).decode())
+            columns = [batch["doc_id"], pa.array(out["n_words"], pa.int64()), pa.array(out["n_removed"], pa.int64()),
+                       pa.array(out["text"], pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", *out])
+
+    placed = rows.join(later, "doc", "left").select("doc_id", "text", "spans")
+    return placed.mapInArrow(clean, "doc_id bigint, n_words bigint, n_removed bigint, text string")

@@ -126,9 +126,12 @@ def inside(texts: Texts, size: int) -> np.ndarray:
     return texts.word_text[:n] == texts.word_text[size - 1:size - 1 + n]
 
 
+def between(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` places lie in one of the ranges from ``starts`` up to, not including, ``ends``."""
+    edges = np.bincount(np.clip(starts, 0, n), minlength=n + 1) - np.bincount(np.clip(ends, 0, n), minlength=n + 1)
+    return np.cumsum(edges[:n]) > 0
+
+
 def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
     """Which of ``n`` words lie in a window of ``size`` words from one of ``starts``."""
-    edge = np.zeros(n + 1, np.int64)
-    np.add.at(edge, starts, 1)
-    np.add.at(edge, np.minimum(starts + size, n), -1)
-    return np.cumsum(edge[:-1]) > 0
+    return between(starts, starts + size, n)
