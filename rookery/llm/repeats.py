@@ -213,7 +213,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = total // BYTES_PER_BUCKET + 1
     blocks = _equal_blocks(rows.select("doc", "text"), buckets)
-    later = _later_windows(rows.join(blocks, "doc").select("doc", "text", "spans"), buckets)
+    # Both joins take the same columns, so Spark deals the texts out once.
+    later = _later_windows(rows.join(blocks, "doc"), buckets)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
