@@ -46,8 +46,7 @@ def personal_data_redaction(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def piece_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The ids of each text, and the text that they decode to."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    return piece_encoding.decode_pieces(piece_encoding.encode_pieces(docs, model), model)
+    return piece_encoding.encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"), decoded=True)
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -197,8 +197,12 @@ def _encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
-def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
-    """``doc_id, ids`` for every row of ``docs``: the ids of its whole text under a SentencePiece model file."""
+def encode_pieces(docs: DataFrame, model: str, decoded: bool = False) -> DataFrame:
+    """``doc_id, ids`` for every row of ``docs``: the ids of its whole text under a SentencePiece model file.
+
+    With ``decoded`` a third column ``text`` has what the ids decode to.  That is ``decode_pieces`` without
+    a second Python worker for each task.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
@@ -208,10 +212,13 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
                 found = [encoder.encode(t or "") for t in rows["text"].to_pylist()]
                 ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], ids], ["doc_id", "ids"])
+                columns = {"doc_id": rows["doc_id"], "ids": ids}
+                if decoded:
+                    columns["text"] = _texts(encoder.library, ids)
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id bigint, ids array<int>")
+    columns = "doc_id bigint, ids array<int>" + ", text string" * decoded
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, columns)
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
@@ -220,12 +227,15 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
 
-        decode = SentencePieceProcessor(model_file=model).decode
+        library = SentencePieceProcessor(model_file=model)
         for batch in batches:
             for at in range(0, batch.num_rows, 250):
                 rows = batch.slice(at, 250)
-                texts = [decode(ids) if ids else "" for ids in rows["ids"].to_pylist()]
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["ids"], pa.array(texts, pa.string())],
-                                                 ["doc_id", "ids", "text"])
+                yield pa.RecordBatch.from_pydict(
+                    {"doc_id": rows["doc_id"], "ids": rows["ids"], "text": _texts(library, rows["ids"])})
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, text string")
+
+
+def _texts(library: object, ids: pa.ListArray) -> pa.Array:
+    return pa.array([library.decode(each) if each else "" for each in ids.to_pylist()], pa.string())

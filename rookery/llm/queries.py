@@ -70,8 +70,7 @@ def token_files_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with a SentencePiece model and decode the ids again, with digests of both."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = piece_encoding.encode_pieces(read_documents(spark, data_dir), model)
-    rows = piece_encoding.decode_pieces(encoded, model)
+    rows = piece_encoding.encode_pieces(read_documents(spark, data_dir), model, decoded=True)
     return rows.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
