@@ -237,15 +237,14 @@ def late_rejects(feed_with_position: DataFrame, rows_per_chunk: int = DEFAULT_RO
     chunks before.  ``reason`` is 'repeat' when an earlier row has the same
     seq, else 'late'.
     """
-    chunked = with_chunk(
-        feed_with_position, ["feed_id", "stored_file"], F.col("stored_row"), rows_per_chunk, name="_pchunk"
-    ).withColumn("_chunk_key", F.struct("stored_file", "_pchunk"))
-    inside = Window.partitionBy("feed_id", "_chunk_key").orderBy("stored_row").rowsBetween(Window.unboundedPreceding, -1)
+    chunk = ["feed_id", "stored_file", "_chunk"]
+    chunked = with_chunk(feed_with_position, ["feed_id", "stored_file"], F.col("stored_row"), rows_per_chunk)
+    inside = Window.partitionBy(*chunk).orderBy("stored_row").rowsBetween(Window.unboundedPreceding, -1)
     chunked = chunked.withColumn("_max_in", F.max("seq").over(inside))
-    summary = chunked.groupBy("feed_id", "_chunk_key").agg(F.max("seq").alias("_chunk_max"))
-    before = Window.partitionBy("feed_id").orderBy("_chunk_key").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select("feed_id", "_chunk_key", F.max("_chunk_max").over(before).alias("_max_before"))
-    prior = chunked.join(carry, ["feed_id", "_chunk_key"], "left").withColumn(
+    summary = chunked.groupBy(*chunk).agg(F.max("seq").alias("_chunk_max"))
+    before = Window.partitionBy("feed_id").orderBy("stored_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*chunk, F.max("_chunk_max").over(before).alias("_max_before"))
+    prior = chunked.join(carry, chunk, "left").withColumn(
         "_prior_max", F.greatest("_max_in", "_max_before")
     )
     rejected = prior.where(F.col("_prior_max") >= F.col("seq"))

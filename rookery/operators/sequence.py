@@ -5,16 +5,17 @@ of the same key that satisfies a condition: a backward as-of join (a move's
 game is the latest earlier game event) or a lag (the previous position).
 
 A plain window partitioned by the key would put a whole feed or game in one
-task, and one feed may hold a large share of all rows.  Instead each key's
-order range is cut into equal-width chunks sized from a per-key count
-(``rows_per_chunk``), and the answer is assembled from two small windows:
+task, and one feed may hold a large share of all rows.  Instead each large key
+is cut at quantiles of its order into chunks of about ``rows_per_chunk`` rows
+(a thousandth of the key's rows, where that is more), and the answer is
+assembled from two small windows:
 
 1. within a chunk, a running maximum over the preceding rows;
 2. across chunks, the last qualifying value of every earlier chunk, from a
    per-chunk summary that has one row per chunk.
 
 Both windows partition by (key, chunk) or run over the summary only, so no
-task holds more than about ``rows_per_chunk`` rows of a key.  "Latest" is a
+task holds more of a key than about one chunk.  "Latest" is a
 maximum of ``struct(order..., value)``, which is exact whatever the chunking.
 """
 
@@ -24,26 +25,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
+MOST_SLICES = 1000
 
 
 def with_chunk(df: DataFrame, keys: list[str], chunk_by: Column, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                name: str = "_chunk") -> DataFrame:
-    """Add ``name``: an equal-width slice of each key's ``chunk_by`` range, monotone in ``chunk_by``."""
+    """Add ``name``: a slice of each key's rows, monotone in ``chunk_by``, and deal the rows out by key and slice.
+
+    Keys of up to ``rows_per_chunk`` rows are one slice.  Larger ones are cut at
+    quantiles of ``chunk_by``, so outlying values don't unbalance the slices.
+    """
     ordered = df.withColumn("_chunk_by", chunk_by.cast("long"))
-    stats = ordered.groupBy(*keys).agg(
-        F.min("_chunk_by").alias("_lo"),
-        F.max("_chunk_by").alias("_hi"),
-        F.count(F.lit(1)).alias("_n"),
-    ).withColumn("_slices", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_chunk))))
-    joined = ordered.join(stats, keys, "left")
-    width = (F.col("_hi") - F.col("_lo") + 1).cast("double")
-    slot = F.floor((F.col("_chunk_by") - F.col("_lo")).cast("double") * F.col("_slices") / width)
-    chunk = F.when(F.col("_slices") <= 1, F.lit(0)).otherwise(
-        F.least(F.greatest(slot, F.lit(0)), F.col("_slices") - 1)
-    ).cast("long")
-    return joined.withColumn(name, F.coalesce(chunk, F.lit(0).cast("long"))).drop(
-        "_chunk_by", "_lo", "_hi", "_n", "_slices"
+    large = ordered.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk)
+    quantiles = F.percentile_approx("_chunk_by", [i / MOST_SLICES for i in range(1, MOST_SLICES)], 10 * MOST_SLICES)
+    # Every so many quantiles one cut, as the key's rows need.
+    step = F.greatest(F.lit(1), F.floor(F.lit(MOST_SLICES) * rows_per_chunk / F.col("_n"))).cast("int")
+    cuts = ordered.join(large, keys).groupBy(*keys, "_n").agg(quantiles.alias("_quantiles")).select(
+        *keys, F.filter("_quantiles", lambda _, i: (i + 1) % step == 0).alias("_cuts")
+    )
+    slot = F.size(F.filter("_cuts", lambda cut: cut < F.col("_chunk_by"))).cast("long")
+    chunked = ordered.join(cuts, keys, "left").withColumn(
+        name, F.when(F.col("_cuts").isNull(), F.lit(0).cast("long")).otherwise(slot)
     )
+    # The join may leave each key in one partition, which a window by key and slice would accept.
+    return chunked.drop("_chunk_by", "_cuts").repartition(*keys, name)
 
 
 def prior_values(df: DataFrame, keys: list[str], order: list[str], chunk_by: Column,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rookery.operators import feed as fo
 from rookery.operators import positions as po
-from rookery.operators.sequence import prior_values
+from rookery.operators.sequence import prior_values, with_chunk
 from rookery.plans import feed as plans
 from rookery.plans.expected_sql import statement
 from rookery.sources.tables import FEED_SCHEMA, read_feed
@@ -105,6 +105,27 @@ def test_verdict_chunks(spark):
     assert got == [(False, 1, 1), (True, 1, 15), (True, 2, 15), (True, 3, 1)]
 
 
+def test_large_key_is_split_evenly_despite_an_outlier(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    rows = spark.range(50_000).selectExpr("if(id < 10, 'small', 'large') k", "if(id = 49999, id * 1000000, id) seq")
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        chunked = with_chunk(rows, ["k"], F.col("seq"), rows_per_chunk=500).withColumn("task", F.spark_partition_id())
+        found = chunked.groupBy("k", "_chunk").agg(
+            F.count("*").alias("n"), F.min("seq").alias("first"), F.max("seq").alias("last"),
+            F.countDistinct("task").alias("tasks")).orderBy("k", "_chunk").collect()
+        tasks = chunked.groupBy("task").count().collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sum(r["n"] for r in found) == 50_000
+    assert max(r["n"] for r in found) <= 1000 and all(r["tasks"] == 1 for r in found)
+    assert all(a["last"] < b["first"] for a, b in zip(found, found[1:]) if a["k"] == b["k"])
+    assert max(r["count"] for r in tasks) < 50_000 / 3
+
+
 def test_prior_values_match_plain_window(spark):
     rng = random.Random(7)
     rows = []
