@@ -48,13 +48,17 @@ CANDIDATE_SCHEMA = T.StructType([
 def read_games(spark: SparkSession, path: str, fmt: str = "parquet", with_position: bool = False) -> DataFrame:
     """Scan a game archive: CSV with a header or Parquet, every column as text.
 
+    CSV columns are found by their header names, in any order and among others;
+    a file whose header differs from the first one's is an error.  Values may hold
+    line breaks, so a file is read by one task: export large archives as many files.
+
     ``with_position`` adds ``source_file`` and ``source_row``, the row's place in
     its file, which give each game a stable identity (Parquet only).
     """
-    reader = spark.read.schema(ARCHIVE_SCHEMA)
     if fmt == "csv":
-        reader = reader.option("header", True).option("multiLine", True).option("escape", '"')
-    games = reader.format(fmt).load(path)
+        games = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    else:
+        games = spark.read.schema(ARCHIVE_SCHEMA).format(fmt).load(path)
     if with_position:
         if fmt == "parquet":
             row = F.col("_metadata.row_index").cast("string")
@@ -68,7 +72,7 @@ def read_games(spark: SparkSession, path: str, fmt: str = "parquet", with_positi
             F.col("_metadata.file_path").alias("source_file"),
             row.alias("source_row"),
         )
-    return games
+    return games.select(*ARCHIVE_COLUMNS, *(["source_file", "source_row"] if with_position else []))
 
 
 def read_feed(spark: SparkSession, path: str | list[str], with_position: bool = False) -> DataFrame:

@@ -209,3 +209,17 @@ def test_csv_archive_cleans_like_parquet(spark, golden_games, tmp_path):
     columns = [c for c in from_csv.columns if c != "GameID"]
     assert sorted(tuple(r) for r in from_csv.select(*columns).collect()) == sorted(
         tuple(r) for r in golden_games.select(*columns).collect())
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    path = str(tmp_path / "games")
+    # Made-up games with characters that CSV must quote.
+    rows = [tuple(f' {c}, "{i}" \\ \n é ' for c in ARCHIVE_COLUMNS) for i in range(3)] + [(None,) * 13]
+    games = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ARCHIVE_COLUMNS))
+    shuffled = games.selectExpr("'+11' WhiteRatingDiff", *reversed(ARCHIVE_COLUMNS[5:]), "'-11' Extra", *ARCHIVE_COLUMNS[:5])
+    shuffled.repartition(2).write.csv(
+        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    got = read_games(spark, path, fmt="csv")
+    assert got.columns == ARCHIVE_COLUMNS
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
+    assert read_games(spark, path, fmt="csv").select("ECO").distinct().count() == 4
