@@ -144,11 +144,10 @@ class FeedStateSink:
     ``late_rejects`` (by feed).
     """
 
-    def __init__(self, spark: SparkSession, root: str, candidates: DataFrame, prune_bound: int = 10_000):
+    def __init__(self, spark: SparkSession, root: str, candidates: DataFrame):
         self.spark = spark
         self.root = root
         self.candidates = candidates
-        self.prune_bound = prune_bound
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -160,15 +159,7 @@ class FeedStateSink:
             "seq bigint, ts timestamp, payload string, stored_file string, stored_row bigint, batch_id bigint, feed_id string"
         ).parquet(self.path("landing"))
         touched = self.spark.read.schema("feed_id string").parquet(this_batch).distinct()
-        # The landing zone is partitioned by feed.  When a batch touches a bounded
-        # number of feeds their IDs become a partition filter, so only those feeds'
-        # folders are read; beyond the bound a semi join selects them instead.
-        names = [r["feed_id"] for r in touched.limit(self.prune_bound + 1).collect()]
-        if len(names) <= self.prune_bound:
-            history = landed.where(F.col("feed_id").isin(names))
-        else:
-            history = landed.join(touched, "feed_id", "left_semi")
-        self.refresh(history)
+        self.refresh(landed.join(touched, "feed_id", "left_semi"))
 
     def refresh(self, history: DataFrame) -> None:
         """Recompute every table for the feeds present in ``history`` (their full landed lines)."""
