@@ -118,7 +118,7 @@ def checked_spans(text: Column) -> dict[str, Column]:
     found = {
         "email": F.when(text.contains("@"), matches(text, EMAIL)),
         "ip": F.when(dotted, matches(text, IP, _no_part_over_255)),
-        "card": F.when(text.rlike("[0-9]{2}"), matches(text, CARD, _valid_card)),
+        "card": F.when(text.rlike(r"[0-9][\x20-]?[0-9]"), matches(text, CARD, _valid_card)),
         "phone": F.when(text.contains("+"), matches(text, PHONE, lambda v: F.length(digits(v)).between(9, 15))),
     }
     return {kind: F.coalesce(spans, none) for kind, spans in found.items()}
