@@ -17,9 +17,10 @@ windows, whose size is fixed (``BITMAP_WORDS`` 64-bit words, at most 8 MB), so i
 sent to every task whatever the benchmark's size.  What passes is compared in
 full by an equality join on the templates.
 
-An item with fewer than ``WINDOW`` words is sought as a whole, if it has at least
-``LEAST_WORDS`` that are no placeholders; shorter items say too little and never
-match.  Null and empty texts match nothing.  Equal windows of several items are
+An item with fewer than ``WINDOW`` words is sought as a whole.  Templates with fewer
+than ``LEAST_WORDS`` words that are no placeholders fit too many texts, so short
+items and windows full of numbers match by their own words only, whatever their
+length.  Null and empty texts match nothing.  Equal windows of several items are
 reported under the smallest ``item_id``.
 """
 
@@ -49,14 +50,17 @@ _UNITS = frozenset(
 )
 _NUMBER = re.compile(r"[$€£]?[0-9][0-9.,:/]*[%€]?")
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+_CODE = {"": 0, NUMBER: 1, UNIT: 2, NAME: 3}
 _KEYS = [np.uint64(xxh64_intdigest(x)) for x in (NUMBER, UNIT, NAME)]
-_BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
+#: What a window is compared by: a template without names, one with names, or its words as they are.
+NAMELESS, NAMED, VERBATIM = range(3)
+_BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)
 
 
 class Word:
     """What templates need of one word: its plain form, its type, and its hash for either template."""
 
-    __slots__ = ("plain", "kind", "hash")
+    __slots__ = ("plain", "kind", "code", "hash")
 
     def __init__(self, raw: str):
         self.plain = _EDGES.sub("", raw).lower()
@@ -66,16 +70,19 @@ class Word:
             self.kind = NAME
         else:
             self.kind = UNIT if self.plain in _UNITS else ""
+        self.code = _CODE[self.kind]
         self.hash = xxh64_intdigest(self.plain)
 
 
-def templates(words: list[Word], keep_names: bool) -> tuple[str, int]:
+def templates(words: list[Word], form: int) -> tuple[str, int]:
     """The template of a window with numbered slots, and how many words in it are no placeholders."""
+    if form == VERBATIM:
+        return " ".join([w.plain for w in words]), len(words)
     slots: dict[tuple[str, str], int] = {}
     out, literal, before = [], 0, ""
     for word in words:
         kind = word.kind
-        if (kind == NAME and keep_names) or (kind == UNIT and before != NUMBER):
+        if (kind == NAME and form == NAMED) or (kind == UNIT and before != NUMBER):
             kind = ""
         if kind:
             out.append(f"{kind}{slots.setdefault((kind, word.plain), len(slots))}")
@@ -104,30 +111,37 @@ class Windows:
             found.append(word)
         return [w for w in found if w.plain]
 
-    def hashes(self, words: list[Word], size: int, keep_names: bool) -> np.ndarray:
-        """A hash of every window by its words and placeholder types, without the slots' numbers."""
-        n = len(words) - size + 1
-        value = np.fromiter((w.hash for w in words), np.uint64, len(words))
-        kind = np.fromiter((_CODE[w.kind] for w in words), np.int8, len(words))
-        value[kind == 1] = _KEYS[0]
-        unit = kind == 2
-        unit[1:] &= kind[:-1] == 1
-        # A window's first word has no number before it in the window.
-        first = value[:n].copy()
-        if len(unit):
-            unit[0] = False
-        value[unit] = _KEYS[1]
-        if not keep_names:
-            value[kind == 3] = _KEYS[2]
-            first[kind[:n] == 3] = _KEYS[2]
-        base = np.uint64(_BASES[keep_names])
+    def hashes(self, words: list[Word], forms: dict[int, set[int]]) -> Iterator[tuple[int, int, np.ndarray]]:
+        """For each form and size, a hash of every window by its words and placeholder types, without the slots' numbers."""
+        plain = np.array([w.hash for w in words], np.uint64)
+        kind = np.array([w.code for w in words], np.int8)
+        for form, sizes in forms.items():
+            for size, found in self._rolled(plain, kind, sizes, form):
+                yield form, size, found
+
+    @staticmethod
+    def _rolled(plain: np.ndarray, kind: np.ndarray, sizes: set[int], form: int) -> Iterator[tuple[int, np.ndarray]]:
+        value = first = plain
+        if form != VERBATIM:
+            value = plain.copy()
+            value[kind == 1] = _KEYS[0]
+            unit = kind == 2
+            unit[1:] &= kind[:-1] == 1
+            # A window's first word has no number before it in the window.
+            first = value.copy()
+            if len(unit):
+                unit[0] = False
+            value[unit] = _KEYS[1]
+            if form == NAMELESS:
+                value[kind == 3] = _KEYS[2]
+                first[kind == 3] = _KEYS[2]
+        base = np.uint64(_BASES[form])
         total = first
-        for k in range(1, size):
-            total = total * base + value[k:k + n]
-        return mixed(total ^ np.uint64(size))
-
-
-_CODE = {"": 0, NUMBER: 1, UNIT: 2, NAME: 3}
+        for size in range(1, min(max(sizes), len(plain)) + 1):
+            if size > 1:
+                total = total[:-1] * base + value[size - 1:]
+            if size in sizes:
+                yield size, mixed(total ^ np.uint64(size))
 
 
 def _cells(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,25 +155,28 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for item, text in zip(batch["item_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
             words = finder.words(text or "")
             size = min(WINDOW, len(words))
-            if size < LEAST_WORDS:
-                continue
-            for keep in (False, True):
-                cells, bits = _cells(finder.hashes(words, size, keep))
-                for at in range(len(words) - size + 1):
-                    template, literal = templates(words[at:at + size], keep)
-                    if literal >= LEAST_WORDS:
-                        rows.append({"item_id": item, "template": template, "size": size, "cell": int(cells[at]), "bit": int(bits[at])})
+            vague = set()
+            for form, _, hashes in finder.hashes(words, dict.fromkeys((NAMELESS, NAMED, VERBATIM), {size})):
+                cells, bits = _cells(hashes)
+                for at in vague if form == VERBATIM else range(len(words) - size + 1):
+                    template, literal = templates(words[at:at + size], form)
+                    if literal >= LEAST_WORDS or form == VERBATIM:
+                        rows.append({"item_id": item, "template": template, "form": form, "size": size,
+                                     "cell": int(cells[at]), "bit": int(bits[at])})
+                    elif form == NAMED:
+                        vague.add(at)
         yield pa.RecordBatch.from_pylist(rows, pa.schema([
-            ("item_id", pa.int64()), ("template", pa.string()), ("size", pa.int32()), ("cell", pa.int64()), ("bit", pa.int32())]))
+            ("item_id", pa.int64()), ("template", pa.string()), ("form", pa.int32()), ("size", pa.int32()), ("cell", pa.int64()), ("bit", pa.int32())]))
 
 
-def _bitmap(items: DataFrame) -> tuple[np.ndarray, list[int]]:
-    """The benchmark's windows as a bitmap of fixed size, and the window sizes in it."""
+def _bitmap(items: DataFrame) -> tuple[np.ndarray, dict[int, set[int]]]:
+    """The benchmark's windows as a bitmap of fixed size, and the window sizes in it by form."""
     cells = items.groupBy("cell").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
     bitmap = np.zeros(BITMAP_WORDS, np.int64)
     for row in cells.toLocalIterator():
         bitmap[row["cell"]] = row["bits"]
-    return bitmap.view(np.uint64), sorted(r["size"] for r in items.select("size").distinct().collect())
+    forms = items.groupBy("form").agg(F.collect_set("size").alias("sizes")).collect()
+    return bitmap.view(np.uint64), {r["form"]: set(r["sizes"]) for r in forms}
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -171,8 +188,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     spark: SparkSession = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _item_windows, "item_id bigint, template string, size int, cell bigint, bit int").checkpoint()
-    bitmap, sizes = _bitmap(items)
+        _item_windows, "item_id bigint, template string, form int, size int, cell bigint, bit int").checkpoint()
+    bitmap, forms = _bitmap(items)
     shared = spark.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,13 +200,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 for name, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist(), strict=True):
                     words = finder.words(text or "")
                     seen = set()
-                    for size in sizes:
-                        if len(words) < size:
-                            continue
-                        for keep in (False, True):
-                            cell, bit = _cells(finder.hashes(words, size, keep))
-                            for at in np.flatnonzero((bits[cell] >> bit) & np.uint64(1)).tolist():
-                                seen.add(templates(words[at:at + size], keep)[0])
+                    for form, size, hashes in finder.hashes(words, forms):
+                        cell, bit = _cells(hashes)
+                        for at in np.flatnonzero((bits[cell] >> bit) & np.uint64(1)).tolist():
+                            seen.add(templates(words[at:at + size], form)[0])
                     names.extend([name] * len(seen))
                     found.extend(seen)
                 yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(found, pa.string())], ["doc_id", "template"])
