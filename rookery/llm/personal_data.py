@@ -37,15 +37,30 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 KINDS = ("email", "ip", "card", "phone")
 
+#: How phone numbers are grouped within a country, the longer forms first.
+_PHONES = "|".join([
+    r"\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}",
+    r"0[1-9](?:[\x20.-]?[0-9]{2}){4}",
+    r"\(?0[0-9]{1,4}\)?[\x20./-]{1,3}[0-9]{3,4}[\x20.-][0-9]{3,5}",
+    r"\(?0[0-9]{1,4}\)?[\x20./-]{1,3}[0-9]{2,3}(?:[\x20.-][0-9]{2,3}){2,3}",
+    r"\(?0[0-9]{1,4}\)?[\x20./-]{1,3}[0-9]{4,9}(?:-[0-9]{1,4})?",
+    r"[6-9][0-9]{2}(?:[\x20.-][0-9]{3}){2}",
+    r"[6-9][0-9]{2}(?:[\x20.-][0-9]{2}){3}",
+    r"[89][0-9][\x20.-][0-9]{3}(?:[\x20.-][0-9]{2}){2}",
+    r"[0-9]{9,12}",
+    r"[0-9]{3}[\x20.-][0-9]{4}",
+])
 #: Broad patterns for what may be personal data, by kind.
 PROPOSED = {
-    "local_phone": r"(?<![0-9+])\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
+    "local_phone": rf"(?<![0-9+])(?![0-9]{{3}}[\x20-][0-9]{{2}}[\x20-][0-9]{{4}}(?![0-9]))(?:{_PHONES})(?![0-9])",
     "national_id": r"(?<![0-9-])[0-9]{3}[\x20-][0-9]{2}[\x20-][0-9]{4}(?![0-9-])",
-    "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?![A-Za-z0-9])",
+    "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?(?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "spelled_email": r"(?i)(?<![a-z0-9])[a-z0-9._]{2,40}\x20?[\[(]at[\])]\x20?[a-z0-9-]{2,40}(?:\x20?[\[(]dot[\])]\x20?|\.)[a-z]{2,10}",
 }
-_PERSONAL = r"(?i)\b(?:phone|tel|telephone|call|mobile|cell|fax|contact|reach|ssn|social security|iban|account|mail|e-mail|write to)\b"
-_OTHER = r"(?i)\b(?:order|invoice|part|serial|isbn|version|model|item|ref|build|sku|ticket|lot|no)\b"
+_PERSONAL = (r"(?i)\b(?:phone|tel|telephone|call|mobile|cell|fax|contact|reach|ssn|social security|iban|account|mail|e-mail|write to"
+             r"|telefon|handy|mobil|anrufen|konto|t.l.phone|portable|appelez|compte|tel.fono|m.vil|llame|cuenta)\b")
+_OTHER = (r"(?i)\b(?:order|invoice|part|serial|isbn|version|model|item|ref|build|sku|ticket|lot|no"
+          r"|bestellung|rechnung|artikel|commande|facture|pedido|factura)\b")
 FEATURES = ["n_digits", "n_letters", "n_separators", "has_bracket", "same_digits", "personal_before", "other_before", "kind"]
 
 
@@ -72,20 +87,33 @@ def _figures(n: int, salt: int) -> Column:
     return F.lpad(F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(10**n)).cast("string"), n, "0")
 
 
+#: National formats; # stands for any digit.
+_PHONE_FORMS = ["(###) ###-####", "###-###-####", "###.###.####", "0## #######", "0###/#######", "(0##) ## ## ## ##", "06 ## ## ## ##",
+                "01########", "020 #### ####", "07### ######", "06-########", "6## ### ###", "91 ### ## ##", "###-####"]
+_ACCOUNT_FORMS = ["DE####################", "DE## #### #### #### #### ##", "GB##NWBK##############", "GB## NWBK #### #### #### ##",
+                  "FR#########################", "FR## #### #### #### #### #### ###", "NL##ABNA##########", "NL## ABNA #### #### ##",
+                  "ES## #### #### #### #### ####", "BE## #### #### ####", "NO## #### #### ###"]
+
+
+def _filled(forms: list[str], salt: int) -> Column:
+    """One of the forms with digits in it."""
+    return F.array_join(F.transform(F.split(_pick(forms, salt), ""), lambda c, i: F.when(
+        c == "#", F.pmod(F.xxhash64("id", i, F.lit(salt)), F.lit(10)).cast("string")).otherwise(c)), "")
+
+
 def examples(spark: SparkSession, n: int = EXAMPLES) -> DataFrame:
     """Made-up spans in contexts that tell what they are (label 1: personal)."""
     kinds = list(PROPOSED)
     personal = ["phone: ", "call me at ", "tel. ", "my mobile is ", "fax ", "SSN ", "social security number ", "IBAN: ", "account ",
-                "contact ", "write to ", "mail: "]
-    other = ["order ", "invoice no ", "part ", "serial ", "ISBN ", "model ", "item ", "ticket ", "the range was ", "it scored ", "", "in "]
+                "contact ", "write to ", "mail: ", "Telefon ", "Handy: ", "Konto ", "appelez le ", "compte ", "llame al ", "cuenta "]
+    other = ["order ", "invoice no ", "part ", "serial ", "ISBN ", "model ", "item ", "ticket ", "the range was ", "it scored ", "", "in ",
+             "Bestellung ", "Rechnung ", "commande ", "facture ", "pedido ", "factura "]
     rows = spark.range(n).select("id", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(len(kinds))).alias("kind"),
                                  (F.pmod(F.xxhash64("id", F.lit(2)), F.lit(2)) == 0).alias("is"))
-    sep = _pick(["-", ".", " "], 3)
     values = [
-        F.concat(F.when(F.col("is") & (F.pmod(F.xxhash64("id", F.lit(4)), F.lit(2)) == 0), F.concat(F.lit("("), _figures(3, 5), F.lit(") ")))
-                 .otherwise(F.concat(_figures(3, 5), sep)), _figures(3, 6), sep, _figures(4, 7)),
+        _filled(_PHONE_FORMS, 5),
         F.concat(_figures(3, 5), F.lit("-"), _figures(2, 6), F.lit("-"), _figures(4, 7)),
-        F.concat(_pick(["DE", "GB", "FR", "ES"], 8), _figures(2, 5), _figures(8, 6), _figures(8, 7)),
+        _filled(_ACCOUNT_FORMS, 8),
         F.concat(_pick(["ann", "joe.b", "kim99", "lee_w"], 8), F.lit(" [at] "), _pick(["mail", "home", "web"], 9), F.lit(" [dot] com")),
     ]
     value = reduce(lambda chosen, i: F.when(F.col("kind") == i, values[i]).otherwise(chosen), range(1, len(kinds)), values[0])
@@ -141,18 +169,24 @@ def _with_spans(docs: DataFrame) -> DataFrame:
             return apart & (model.chance(features(s["value"], before, F.lit(kind))) >= model.threshold)
         return test
 
-    likely = text.rlike(r"[0-9]{4}|(?i)[\[(]at[\])]")
+    likely = text.rlike(r"[0-9]{2}[\x20.-]?[0-9]{2}|[A-Z]{2}[0-9]{2}|(?i)[\[(]at[\])]")
     more = [
         F.when(likely, F.filter(matches(text, pattern), accepted(i))).otherwise(none).alias(kind)
         for i, (kind, pattern) in enumerate(PROPOSED.items())
     ]
-    return rows.select("row", "text", *KINDS, *more)
+    rows = rows.select("row", "text", *KINDS, *more)
+
+    def whole(kind: str) -> Column:
+        # Groups of digits within an account number look like phone numbers.
+        return F.filter(kind, lambda s: ~F.exists("account", lambda a: (a["start"] < s["end"]) & (s["start"] < a["end"])))
+
+    return rows.select("row", "text", *KINDS, *[F.col(k) if k == "account" else whole(k).alias(k) for k in PROPOSED])
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and one column of spans for each of ``KINDS`` and ``PROPOSED``, for every row of ``docs``.
 
-    A proposed span is reported if the model accepts it and no checked span overlaps it.
+    A proposed span is reported if the model accepts it and no checked span or account number overlaps it.
     """
     return _with_spans(docs).select("row.doc_id", *KINDS, *PROPOSED)
 
