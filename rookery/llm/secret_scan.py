@@ -4,7 +4,8 @@ Known forms are assignments to words like ``password``, access key ids and long
 hexadecimal strings.  Beyond them, every run of at least ``LEAST`` characters that
 keys are written in is put through a battery of tests against the hypothesis
 that it is ordinary: a word, a path, an identifier.  By the characters it has,
-a string is taken for hexadecimal, base 32 or base 64, which fixes its alphabet.
+a string is taken for hexadecimal, base 32, base 36 (either in capitals or small
+letters) or base 64, which fixes its alphabet.
 
 * **Uniformity.** The chi-squared statistic of its characters.  Random strings
   have about one per degree of freedom; ordinary ones more, the longer they are.
@@ -12,6 +13,8 @@ a string is taken for hexadecimal, base 32 or base 64, which fixes its alphabet.
   keep to one for long.
 * **Serial correlation.** How often a character is followed by one of the same
   kind and near it in the alphabet; ordinary strings favour some followers.
+* **Letter pairs.** How many neighbouring letters are pairs that words are full of.
+  This tells keys in few characters, from words.
 
 Each test gives a standard score under the ordinary hypothesis for the string's
 length, so a short string needs to look more random than a long one.  Their sum
@@ -38,6 +41,10 @@ BIN, MOST_SCORE = 0.05, 20.0
 ORDINARY_REPEATS = 1.7
 #: Share of neighbours in ordinary strings that differ in kind, and that are followed at random.
 ORDINARY_TURNS, ORDINARY_STEPS = 0.15, 0.35
+#: Common letter pairs of English, German, French and Spanish, and their share of the pairs in ordinary strings.
+PAIRS = ("th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra ce li "
+         "ch ll be ma si om ur ei ie ge un sc au la ai qu us el ue os do ad ca ta em ab ac ol tr pa pe pr lo so ss et il na no ni di").split()
+ORDINARY_PAIRS = 0.6
 
 ASSIGNED = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+"""
 _ASSIGNED_VALUE = r"""(?i)^(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)$"""
@@ -60,7 +67,8 @@ def randomness(value: Column) -> Column:
     """How far a string is from ordinary, in standard deviations; above 0 means more random."""
     n = F.length(value).cast("double")
     size = (
-        F.when(value.rlike("^[0-9a-f]+$") | value.rlike("^[0-9A-F]+$"), 16.0).when(value.rlike("^[A-Z0-9=]+$"), 32.0).otherwise(64.0)
+        F.when(value.rlike("^[0-9a-f]+$") | value.rlike("^[0-9A-F]+$"), 16.0).when(value.rlike("^(?:[A-Z2-7]+|[a-z2-7]+)=*$"), 32.0)
+        .when(value.rlike("^(?:[A-Z0-9]+|[a-z0-9]+)=*$"), 36.0).otherwise(64.0)
     )
     letters = F.split(value, "")
     squares = F.aggregate(F.array_distinct(letters), F.lit(0.0),
@@ -77,8 +85,13 @@ def randomness(value: Column) -> Column:
     steps = F.zip_with(F.slice(codes, 2, F.length(value)), codes, lambda b, a: F.when(F.abs(b - a) > 12, 1.0).otherwise(0.0))
     far = F.aggregate(steps, F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0)))
     serial = (far - (n - 1) * ORDINARY_STEPS) / F.sqrt((n - 1) * ORDINARY_STEPS * (1 - ORDINARY_STEPS))
+
+    small = F.lower(value)
+    together = F.length(F.regexp_replace(small, "[a-z](?![a-z])|[^a-z]", "")).cast("double")
+    common = F.length(F.regexp_replace(small, f"(?!{'|'.join(PAIRS)}).", "")).cast("double")
+    pairs = F.when(together > 0, (together * ORDINARY_PAIRS - common) / F.sqrt(together * ORDINARY_PAIRS * (1 - ORDINARY_PAIRS))).otherwise(0.0)
     # A string of one kind only has no turns to speak of, and its score must say so.
-    return (uniform + turns + serial) / F.sqrt(F.lit(3.0))
+    return (uniform + turns + serial + pairs) / 2
 
 
 def _tail(score: Column) -> Column:
