@@ -3,12 +3,14 @@
 A paragraph is a line.  Only lines with a word that every notice has one of
 (``TRIGGERS``) can be a notice.  Each such line becomes a sparse vector of hashed words and
 word pairs, and a logistic regression gives the chance of each licence family
-and of ``unknown``.  A family needs at least the chance ``LEAST_CHANCE``;
-otherwise the line counts as unknown.  A find is confirmed if the line shares at
-least ``LEAST_SHARED`` of its family's best template's words.
+and of ``unknown``, which stands for other licences and for no notice at all.  A
+family needs a least chance, calibrated on notices in ``HELD_OUT`` so that
+``PRECISION`` of the finds are right; otherwise the line counts as unknown.  A find
+is confirmed if the line shares at least ``LEAST_SHARED`` of its family's best
+template's words and has the words that tell the family from others (``MARKS``).
 
-The model is fitted at the start of each run on variations of the templates and
-on ordinary sentences about licences, ``VARIATIONS`` of each.
+The model is fitted at the start of each run on variations of the templates, of
+notices of other licences and of ordinary sentences, ``VARIATIONS`` of each.
 
 Null and empty texts have no notices.  Repeated rows each count.
 """
@@ -23,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VARIATIONS = 24
-LEAST_CHANCE = 0.6
+PRECISION = 0.95
 LEAST_SHARED = 0.5
 HASHED = 1 << 12
 #: Characters of a line that are compared; a notice's first sentence is within them.
@@ -36,9 +38,11 @@ TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0",
                    "This file is distributed under the Apache License 2.0"],
     "GPL": ["This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-or-later",
-            "you can redistribute it and/or modify it under the terms of the GNU General Public License"],
+            "you can redistribute it and/or modify it under the terms of the GNU General Public License",
+            "Released under the GNU General Public License.", "Licensed under the GNU GPL v3."],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
-            "Use of this source code is governed by a BSD-style license", "SPDX-License-Identifier: BSD-3-Clause"],
+            "Use of this source code is governed by a BSD-style license", "SPDX-License-Identifier: BSD-3-Clause",
+            "Released under the BSD License.", "This software is licensed under the 3-clause BSD License."],
     "CC-BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0.",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
@@ -51,6 +55,38 @@ OTHERS = [
     "All permissions must be requested in writing.", "The court ruled on copyright in software.", "A licensed electrician did the work.",
     "Wealth was to be redistributed among the people.", "The old maps are not in the public domain yet.",
 ]
+#: Notices of licences outside the families.
+OTHER_LICENSES = [
+    "Licensed under CC BY-SA 4.0.", "Licensed under CC BY-ND 4.0.", "Licensed under CC BY-NC-SA 4.0.",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "Licensed under the Mozilla Public License, Version 2.0.", "SPDX-License-Identifier: MPL-2.0", "SPDX-License-Identifier: ISC",
+    "This work is licensed under the GNU Lesser General Public License, version 3.", "SPDX-License-Identifier: LGPL-3.0-or-later",
+    "This work is licensed under the GNU Affero General Public License, version 3.", "Released under the Eclipse Public License.",
+    "This software is licensed under the Boost Software License.", "Licensed under the Apache License, Version 1.1.",
+]
+#: Notices in other words, on which the least chance is set; some are of licences that the model has not seen.
+HELD_OUT = {
+    "MIT": ["The code is available under the MIT License", "licensed under MIT License terms"],
+    "Apache-2.0": ["Released under the Apache License 2.0", "This software is licensed under the Apache License, Version 2.0"],
+    "GPL": ["The code is available under the GNU General Public License", "This software is licensed under the GNU General Public License, version 2"],
+    "BSD": ["Released under a BSD-style license", "SPDX-License-Identifier: BSD-2-Clause"],
+    "CC-BY": ["This text is licensed under CC BY 4.0", "Released under a Creative Commons Attribution 4.0 License"],
+    "CC-BY-NC": ["This text is licensed under CC BY-NC 4.0", "Released under a Creative Commons Attribution-NonCommercial 4.0 License"],
+    "CC0": ["Released to the public domain under CC0", "This text is dedicated to the public domain with CC0 1.0"],
+    "unknown": ["This text is licensed under CC BY-SA 4.0", "Released under the Mozilla Public License 2.0", "Licensed under the EUPL, Version 1.2",
+                "Released under the Artistic License 2.0.", "This software is licensed under the zlib License.", "SPDX-License-Identifier: OFL-1.1",
+                "Her license was renewed in spring.", "They have permission to use the hall."],
+}
+#: What a line's words, joined by spaces, must contain for a family.
+MARKS = {
+    "MIT": r"\b(?:mit|expat)\b|obtaining a copy of this software",
+    "Apache-2.0": r"\bapache\b.*\bv?2(?:[.]0)?\b(?![.])",
+    "GPL": r"\bgpl|(?<!lesser |library |affero )\bgeneral public licen[sc]e",
+    "BSD": r"\bbsd\b|redistribution and use in source and binary forms",
+    "CC-BY": r"\b(?:cc by|creative commons attribution)\b(?! (?:sa|nc|nd|share ?alike|non ?commercial|no ?deriv))",
+    "CC-BY-NC": r"\b(?:cc by nc|creative commons attribution non ?commercial)\b(?! (?:sa|nd|share ?alike|no ?deriv))",
+    "CC0": r"\bcc0\b",
+}
 FAMILIES = ["unknown", *TEMPLATES]
 
 
@@ -66,10 +102,9 @@ def _terms(found: Column) -> Column:
     return F.concat(found, pairs)
 
 
-def examples(spark: SparkSession) -> DataFrame:
-    """``line, label``: each template and ordinary sentence with ``VARIATIONS`` different losses and additions."""
-    rows = [(text, float(FAMILIES.index(family))) for family, texts in TEMPLATES.items() for text in texts]
-    rows += [(text, 0.0) for text in OTHERS]
+def examples(spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
+    """``line, label``: each sentence of each family with ``VARIATIONS`` different losses and additions."""
+    rows = [(text, float(FAMILIES.index(family))) for family, texts in notices.items() for text in texts]
     sentences = spark.createDataFrame(rows, "line string, label double").coalesce(1)
     varied = sentences.select("label", F.split("line", " ").alias("w"), F.explode(F.sequence(F.lit(0), F.lit(VARIATIONS))).alias("v"))
     # One word in twelve is lost, and two of three lines have other words before and after.
@@ -80,6 +115,21 @@ def examples(spark: SparkSession) -> DataFrame:
     return varied.select(F.concat_ws(" ", F.concat(extra, kept, extra)).alias("line"), "label")
 
 
+def least_chance(held: DataFrame) -> float:
+    """The lowest chance from which on ``PRECISION`` of the finds are right; above 1 if there is none.
+
+    ``held`` has ``label``, ``prediction`` and ``chance``.
+    """
+    bins = held.where("prediction > 0").groupBy(F.floor(F.col("chance") * 100).alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum((F.col("label") == F.col("prediction")).cast("int")).alias("right"))
+    least, n, right = 1.01, 0, 0
+    for row in bins.orderBy(F.desc("bin")).collect():  # at most 101
+        n, right = n + row["n"], right + row["right"]
+        if right >= PRECISION * n:
+            least = row["bin"] / 100
+    return least
+
+
 def license_notices(docs: DataFrame) -> DataFrame:
     """``doc_id, family, lines, chance, shared, confirmed`` for each document and family found in it.
 
@@ -89,26 +139,30 @@ def license_notices(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED, binary=True)
     regression = LogisticRegression(maxIter=40, regParam=0.002, family="multinomial")
-    shown = examples(spark).select("label", _terms(words(F.col("line"))).alias("terms"))
-    model = Pipeline(stages=[hashing, regression]).fit(shown)
+    terms = _terms(words(F.col("line"))).alias("terms")
+    model = Pipeline(stages=[hashing, regression]).fit(
+        examples(spark, TEMPLATES | {"unknown": OTHERS + OTHER_LICENSES}).select("label", terms))
+    chance = F.element_at(vector_to_array("probability"), (F.col("prediction") + 1).cast("int"))
+    least = least_chance(model.transform(examples(spark, HELD_OUT).select("label", terms)).withColumn("chance", chance))
 
     text = F.col("text").cast("string")
     lines = docs.select("doc_id", text.alias("text")).where(F.col("text").rlike(TRIGGERS)).select(
         "doc_id", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike(TRIGGERS))
     scored = model.transform(lines.select("doc_id", words(F.col("line")).alias("words")).withColumn("terms", _terms(F.col("words"))))
-    chance = F.element_at(vector_to_array("probability"), (F.col("prediction") + 1).cast("int"))
-    number = F.when(chance >= LEAST_CHANCE, F.col("prediction").cast("int")).otherwise(0)
+    number = F.when(chance >= least, F.col("prediction").cast("int")).otherwise(0)
     found = scored.select("doc_id", "words", chance.alias("chance"), number.alias("family"))
 
     def shared(template: str) -> Column:
         own = F.array_distinct(words(F.lit(template)))
         return F.size(F.array_intersect(own, F.col("words"))) / F.size(own)
 
-    best = F.lit(0.0)
+    best, marked = F.lit(0.0), F.lit(False)
     for i, family in enumerate(FAMILIES[1:], 1):
         best = F.when(F.col("family") == i, F.greatest(F.lit(0.0), *map(shared, TEMPLATES[family]))).otherwise(best)
+        marked = F.when(F.col("family") == i, F.concat_ws(" ", "words").rlike(MARKS[family])).otherwise(marked)
     names = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("family") + 1)
-    return (found.select("doc_id", names.alias("family"), "chance", best.alias("shared"))
+    return (found.select("doc_id", names.alias("family"), "chance", best.alias("shared"),
+                         (marked & (best >= LEAST_SHARED)).alias("confirmed"))
             .groupBy("doc_id", "family")
-            .agg(F.count(F.lit(1)).alias("lines"), F.max("chance").alias("chance"), F.max("shared").alias("shared"))
-            .withColumn("confirmed", F.col("shared") >= LEAST_SHARED))
+            .agg(F.count(F.lit(1)).alias("lines"), F.max("chance").alias("chance"), F.max("shared").alias("shared"),
+                 F.max("confirmed").alias("confirmed")))
