@@ -5,6 +5,7 @@ Every function takes ``(spark, data_dir)`` and reads the whole ``documents`` tab
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rookery.llm import (
     decontamination,
+    hard_negatives,
     license_scan,
     personal_data,
     piece_encoding,
@@ -22,7 +24,10 @@ from rookery.llm import (
     sharding,
     simhash,
     spans,
+    spot_signatures,
     token_files,
+    vector_codes,
+    vectors,
 )
 from rookery.workspace import shared_root, table_path
 
@@ -113,3 +118,33 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document, those removed because their passage stands earlier in the corpus, and a digest of the rest."""
     rows = repeats.without_repeats(read_documents(spark, data_dir))
     return rows.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings table as ``id, label`` and whole-number ``vector``."""
+    rows = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return rows.select(F.col("vec_id").alias("id"), F.col("label").cast("long"), vectors.whole(F.col("embedding")).alias("vector"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh vector's label is moved on, as noisy labels would be."""
+    moved = F.when(F.col("id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(_vectors(spark, data_dir).withColumn("label", moved), F.col("id") % 50 == 0)
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code with its error, the total error of its label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress(_vectors(spark, data_dir), parts=16, entries=64, rounds=2)
+    path = f"{shared_root(spark)}/rookery/vector_codes/{uuid.uuid4().hex}"
+    codes.write.parquet(path)
+    written = spark.read.schema(codes.schema).parquet(path)
+    totals = written.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    return written.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def fingerprint_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of each document and of an edited copy, with their likeness and that to an unrelated document."""
+    return spot_signatures.edit_trial(read_documents(spark, data_dir))
