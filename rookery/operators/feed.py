@@ -77,8 +77,12 @@ def branch_moves(checked_moves: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def route_feed(feed: DataFrame) -> DataFrame:
-    """Kept lines with their topic: 'game-moves' for moves, 'game-events' for other JSON."""
-    lines = distinct_lines(feed)
+    """Kept lines, each once, with their topic."""
+    return routed(distinct_lines(feed))
+
+
+def routed(lines: DataFrame) -> DataFrame:
+    """JSON lines with their topic: 'game-moves' for moves, 'game-events' for other JSON."""
     v = ff.parsed(F.col("payload"))
     topic = F.when(ff.is_move(v), F.lit(ff.MOVES_TOPIC)).otherwise(F.lit(ff.EVENTS_TOPIC))
     return lines.where(v.isNotNull()).select("feed_id", "seq", "ts", topic.alias("topic"), "payload")
@@ -174,26 +178,24 @@ def game_counters(events: DataFrame, checked_moves: DataFrame) -> DataFrame:
     )
 
 
-def verdict_batches(checked_moves: DataFrame, size: int = 15, within: str = "5 seconds",
-                    by: list[str] | None = None) -> DataFrame:
-    """Per game, verdict and time window, the move count split into chunks of at most ``size``.
-
-    ``by`` names extra grouping columns kept in the output (such as the feed).
-    """
-    extra = list(by or [])
-    windowed = checked_moves.groupBy(*extra, "game_id", "is_correct", F.window("ts", within).alias("w")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    chunks = windowed.select(
-        *extra, "game_id", "is_correct", F.col("w.start").alias("window_start"), "n",
+def in_chunks(windows: DataFrame, size: int = 15) -> DataFrame:
+    """Split each window's move count ``n`` into chunks of at most ``size``."""
+    chunks = windows.select(
+        "game_id", "is_correct", "window_start", "n",
         F.explode(F.sequence(F.lit(1), F.ceil(F.col("n") / F.lit(size)).cast("int"))).alias("chunk"),
     )
     return chunks.select(
-        *extra, "game_id", "is_correct", "window_start", F.col("chunk").cast("int").alias("chunk"),
+        "game_id", "is_correct", "window_start", "chunk",
         F.least(F.lit(size).cast("long"), F.col("n") - (F.col("chunk") - 1) * size).alias("moves"),
     )
 
 
+def verdict_batches(checked_moves: DataFrame, size: int = 15, within: str = "5 seconds") -> DataFrame:
+    """Per game, verdict and time window, the move count split into chunks of at most ``size``."""
+    start = F.window("ts", within)["start"].alias("window_start")
+    return in_chunks(checked_moves.groupBy("game_id", "is_correct", start).agg(F.count(F.lit(1)).alias("n")), size)
+
+
 def feed_game_timeline(events: DataFrame, moves: DataFrame) -> DataFrame:
     """Per game with a valid event: its feed, first and last time, moves, events and final status."""
     ev = events.select("game_id", "feed_id", "seq", "ts", "status_name", F.lit(1).alias("is_event"))

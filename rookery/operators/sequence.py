@@ -37,7 +37,9 @@ def with_chunk(df: DataFrame, keys: list[str], chunk_by: Column, rows_per_chunk:
     """
     ordered = df.withColumn("_chunk_by", chunk_by.cast("long"))
     large = ordered.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk)
-    quantiles = F.percentile_approx("_chunk_by", [i / MOST_SLICES for i in range(1, MOST_SLICES)], 10 * MOST_SLICES)
+    # As one literal: an array of a thousand would slow down the planning of every query that uses it.
+    shares = F.split(F.lit(",".join(str(i / MOST_SLICES) for i in range(1, MOST_SLICES))), ",").cast("array<double>")
+    quantiles = F.percentile_approx("_chunk_by", shares, 10 * MOST_SLICES)
     # Every so many quantiles one cut, as the key's rows need.
     step = F.greatest(F.lit(1), F.floor(F.lit(MOST_SLICES) * rows_per_chunk / F.col("_n"))).cast("int")
     cuts = ordered.join(large, keys).groupBy(*keys, "_n").agg(quantiles.alias("_quantiles")).select(

@@ -1,38 +1,28 @@
-"""Structured Streaming forms of the feed jobs.
-
-Feed lines arrive as files of ``(feed_id, seq, ts, payload)`` rows (or any
-source with that schema).  Every micro-batch is handled in ``foreachBatch``
-with writes keyed so that a replayed batch overwrites exactly what it wrote
-the first time:
-
-* routing is stateless: each batch's kept lines are published to their topic
-  under ``batch_id=<n>`` (or to Kafka when that connector is present);
-* the stateful tables (move log, game summaries, game counters, late rejects)
-  depend on every earlier line of a feed, and a late line can change the game
-  of the moves after it.  Each batch is therefore first landed under
-  ``batch_id=<n>``; then the feeds it touched are recomputed from their landed
-  lines with the batch operators, and the results replace those feeds'
-  partitions (dynamic partition overwrite).  Restarting from the checkpoint or
-  delivering a batch twice gives the same tables, and the final tables equal
-  the batch jobs over the whole input.
+"""Feed lines as streams: captured files in, topics out and in again.
+
+Lines arrive as files of ``(feed_id, seq, ts, payload)`` rows.  One stream publishes
+them to a topic for moves and one for all other messages; another subscribes to the
+topics, or to the captured lines directly, and keeps the tables of ``feed_tables``.
+Each has its own checkpoint, so either can stop anywhere and go on later.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rookery.operators import feed as fo
-from rookery.operators import movelog as ml
-from rookery.operators import positions as po
-from rookery.sources.tables import FEED_SCHEMA, MOVE_LOG_COLUMNS
+from rookery.sources.tables import FEED_SCHEMA
 
 # Timestamps in published JSON keep microseconds.
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+RECORD = "key string, value string, feed_id string, seq bigint, ts timestamp, topic string"
+
 # Bumped when the layout or meaning of the stream tables changes, so a new
 # version never resumes from an older version's checkpoint.
-STATE_VERSION = "v6"
+STATE_VERSION = "v7"
 
 
 def read_feed_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
@@ -53,75 +43,43 @@ def read_feed_stream(spark: SparkSession, folder: str, file_pattern: str = "*.pa
     )
 
 
-def _overwrite_batch(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")).start()
 
 
-def _replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; all others stay.
+def start_routing(lines: DataFrame, topics_root: str, checkpoint: str, sink_format: str = "json",
+                  sink_options: dict[str, str] | None = None, available_now: bool = True) -> StreamingQuery:
+    """Publish each line that is JSON to its topic: the payload as value, the feed as key.
 
-    Rows are rebalanced on the partition columns first, so each partition
-    folder gets few files while adaptive execution still splits a hot one.
+    Without Kafka a topic is a folder of JSON files.  Spark's log of the files that
+    count lies beside them, so readers never see a batch that broke off.  Copies of a
+    line are published as they come; readers tell them by feed and ``seq``.
     """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
-
-
-# ---------------------------------------------------------------- routing
-
-
-def publish_batch(batch: DataFrame, batch_id: int, topics_root: str, sink_format: str = "json",
-                  sink_options: dict[str, str] | None = None) -> None:
-    """Publish one micro-batch's kept lines: payload as UTF-8 JSON value, feed as key."""
-    routed = fo.route_feed(batch.drop("stored_file", "stored_row"))
-    if sink_format == "kafka":
-        (routed.select(F.col("feed_id").alias("key"), F.col("payload").cast("binary").alias("value"), "topic")
-         .write.format("kafka").options(**(sink_options or {})).save())
-        return
-    records = routed.select("topic", F.col("feed_id").alias("key"), F.col("payload").alias("value"), "feed_id", "seq", "ts")
-    (records.write.mode("overwrite").option("timestampFormat", JSON_TIMESTAMP)
-     .partitionBy("topic").json(f"{topics_root}/batch_id={batch_id}"))
-
-
-def start_routing(lines: DataFrame, topics_root: str, checkpoint: str, sink_format: str = "json",
-                  sink_options: dict[str, str] | None = None, available_now: bool = True):
-    """Start the routing stream; returns the StreamingQuery."""
-    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, bid: publish_batch(df, bid, topics_root, sink_format, sink_options)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
+    records = fo.routed(lines).select("topic", F.col("feed_id").alias("key"), F.col("payload").alias("value"), "feed_id", "seq", "ts")
+    if sink_format == "json":
+        writer = records.writeStream.format("json").option("timestampFormat", JSON_TIMESTAMP).partitionBy("topic").option("path", topics_root)
+    else:
+        writer = records.select("topic", "key", "value").writeStream.format(sink_format).options(**(sink_options or {}))
+    return _start(writer, checkpoint, available_now)
 
 
 def read_topics(spark: SparkSession, topics_root: str) -> DataFrame:
-    """Everything published so far, one row per line (a replayed batch counts once)."""
-    schema = "key string, value string, feed_id string, seq bigint, ts timestamp, topic string, batch_id bigint"
+    """Everything published so far, one row per line."""
     if not _has_data(spark, topics_root):
         return spark.createDataFrame([], "feed_id string, seq bigint, ts timestamp, topic string, value string")
-    published = spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP).json(topics_root)
+    published = spark.read.schema(RECORD).option("timestampFormat", JSON_TIMESTAMP).json(topics_root)
     return published.dropDuplicates(["feed_id", "seq"]).select("feed_id", "seq", "ts", "topic", "value")
 
 
-def read_topic_stream(spark: SparkSession, topics_root: str, topic: str, source_format: str = "json",
+def read_topic_stream(spark: SparkSession, topics_root: str, topics: list[str], source_format: str = "json",
                       source_options: dict[str, str] | None = None) -> DataFrame:
-    """Subscribe to one topic as a stream of ``(key, value, topic)`` rows.
-
-    Reads the published folder of that topic, or Kafka when ``source_format``
-    is 'kafka' (``source_options`` name the brokers).
-    """
-    if source_format == "kafka":
-        raw = (spark.readStream.format("kafka").options(**(source_options or {}))
-               .option("subscribe", topic).load())
-        return raw.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"), "topic")
-    schema = "key string, value string, feed_id string, seq bigint, ts timestamp"
-    records = (spark.readStream.schema(schema).option("timestampFormat", JSON_TIMESTAMP)
-               .option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
-               .json(topics_root))
-    path_topic = F.regexp_extract(F.col("_metadata.file_path"), r"topic=([^/]+)/", 1)
-    return records.withColumn("topic", path_topic).where(F.col("topic") == topic).select("key", "value", "topic")
+    """Subscribe to topics as a stream of ``key, value, topic``; topic folders also give ``feed_id, seq, ts``."""
+    if source_format == "json":
+        records = spark.readStream.schema(RECORD).option("timestampFormat", JSON_TIMESTAMP).json(topics_root)
+        return records.where(F.col("topic").isin(*topics))
+    raw = spark.readStream.format(source_format).options(**(source_options or {})).option("subscribe", ",".join(topics)).load()
+    return raw.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"), "topic")
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
@@ -130,82 +88,6 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
-# ---------------------------------------------------------------- feed state
-
-
-class FeedStateSink:
-    """``foreachBatch`` target that keeps the feed's stateful tables under ``root`` by full refresh.
-
-    Simpler than ``incremental.IncrementalFeedSink`` and independent of capture
-    time: every batch recomputes the touched feeds from all their landed lines.
-
-    Tables (Parquet): ``landing`` (raw lines by batch), ``move_log`` (by day
-    and feed), ``games``, ``counters``, ``verdict_batches`` and
-    ``late_rejects`` (by feed).
-    """
-
-    def __init__(self, spark: SparkSession, root: str, candidates: DataFrame):
-        self.spark = spark
-        self.root = root
-        self.candidates = candidates
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        this_batch = f"{self.path('landing')}/batch_id={batch_id}"
-        _overwrite_batch(batch.hint("rebalance", "feed_id"), this_batch, partition_by=["feed_id"])
-        landed = self.spark.read.schema(
-            "seq bigint, ts timestamp, payload string, stored_file string, stored_row bigint, batch_id bigint, feed_id string"
-        ).parquet(self.path("landing"))
-        touched = self.spark.read.schema("feed_id string").parquet(this_batch).distinct()
-        self.refresh(landed.join(touched, "feed_id", "left_semi"))
-
-    def refresh(self, history: DataFrame) -> None:
-        """Recompute every table for the feeds present in ``history`` (their full landed lines)."""
-        lines = history.select("feed_id", "seq", "ts", "payload")
-        msgs = fo.messages(lines).persist()
-        moves = po.audit_moves(fo.attach_game(msgs)).persist()
-        try:
-            events = fo.decode_events(msgs)
-            enriched = po.score_positions(po.suggest_moves(moves, self.candidates))
-            log_rows = ml.move_log_rows(enriched, carry=["feed_id"])
-            _replace_partitions(log_rows, self.path("move_log"), ["day", "feed_id"])
-            feed_of_game = moves.select("game_id", "feed_id").unionByName(events.select("game_id", "feed_id")).distinct()
-            summaries = fo.game_summaries(events, moves).join(feed_of_game, "game_id")
-            _replace_partitions(summaries, self.path("games"), ["feed_id"])
-            counters = fo.game_counters(events, moves).join(feed_of_game, "game_id")
-            _replace_partitions(counters, self.path("counters"), ["feed_id"])
-            position = history.select(
-                "feed_id", "seq", "ts",
-                F.concat(F.format_string("%020d", F.col("batch_id")), F.lit("/"), F.col("stored_file")).alias("stored_file"),
-                "stored_row",
-            )
-            _replace_partitions(fo.late_rejects(position), self.path("late_rejects"), ["feed_id"])
-            batches = fo.verdict_batches(moves).join(feed_of_game, "game_id")
-            _replace_partitions(batches, self.path("verdict_batches"), ["feed_id"])
-        finally:
-            moves.unpersist()
-            msgs.unpersist()
-
-
-def start_feed_state(lines: DataFrame, sink: FeedStateSink, checkpoint: str, available_now: bool = True):
-    """Start the stateful feed stream; returns the StreamingQuery."""
-    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
-
-
-def read_move_log_table(spark: SparkSession, root: str) -> DataFrame:
-    """The streamed move log, without its feed partition column."""
-    return spark.read.parquet(f"{root}/move_log").select(*MOVE_LOG_COLUMNS)
-
-
-def read_games_table(spark: SparkSession, root: str) -> DataFrame:
-    """The streamed game summaries."""
-    return spark.read.parquet(f"{root}/games").select("game_id", "status", "moves_num", "speed", "winner")
-
-
-def read_counters_table(spark: SparkSession, root: str) -> DataFrame:
-    """The streamed per-game counters."""
-    return spark.read.parquet(f"{root}/counters").select("game_id", "mistakes", "correct")
+def start_feed_tables(lines: DataFrame, sink, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start a stream of feed lines into a ``foreachBatch`` target such as ``FeedTables``."""
+    return _start(lines.writeStream.foreachBatch(sink), checkpoint, available_now)

@@ -1,178 +1,157 @@
-"""The streaming forms equal the batch forms, across file splits, restarts and replays."""
+"""The streams keep the same tables as the batch jobs, across late lines, broken batches, replays and restarts."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from rookery.operators import feed as fo
 from rookery.operators import movelog as ml
 from rookery.operators import positions as po
-from rookery.sources.tables import MOVE_LOG_COLUMNS, read_candidates, read_feed
+from rookery.sources.tables import FEED_SCHEMA, read_candidates, read_feed
 from rookery.streaming import feed_stream as fs
+from rookery.streaming.feed_tables import TABLES, FeedTables, read_feed_table
+
+NO_CANDIDATES = "fen string, move string, score double"
 
 
-def _split_feed(data_dir: str, target: str, parts: int) -> None:
+def _split_feed(data_dir: str, target, parts: int) -> list[str]:
     table = pq.read_table(f"{data_dir}/feed_lines.parquet")
     size = (table.num_rows + parts - 1) // parts
-    for i in range(parts):
-        pq.write_table(table.slice(i * size, size), f"{target}/part-{i:03d}.parquet")
+    files = [str(target / f"part-{i:03d}.parquet") for i in range(parts)]
+    for i, file in enumerate(files):
+        pq.write_table(table.slice(i * size, size), file)
+    return files
 
 
-def _rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+def _expected(lines, candidates) -> dict:
+    """The tables by the batch jobs."""
+    msgs = fo.messages(lines)
+    moves = fo.attach_game(msgs)
+    checked, events = po.audit_moves(moves), fo.decode_events(msgs)
+    return {
+        "move_log": ml.move_log_rows(po.score_positions(po.suggest_moves(moves, candidates))),
+        "games": fo.game_summaries(events, moves),
+        "counters": fo.game_counters(events, checked),
+        "verdict_batches": fo.verdict_batches(checked),
+    }
 
 
-def test_stream_equals_batch_across_restart_and_replay(spark, data_root, tmp_path):
-    data_dir = f"{data_root}/odd"
-    source = tmp_path / "source"
-    source.mkdir()
-    _split_feed(data_dir, str(source), 4)
-    candidates = read_candidates(spark, f"{data_dir}/move_candidates.parquet")
-    root, checkpoint = str(tmp_path / "tables"), str(tmp_path / "checkpoint")
-    sink = fs.FeedStateSink(spark, root, candidates)
-
-    # First run stops after two files; the restart picks up the rest from the checkpoint.
-    first = fs.read_feed_stream(spark, str(source), max_files_per_trigger=1)
-    query = fs.start_feed_state(first, sink, checkpoint, available_now=False)
-    while len([p for p in query.recentProgress if p["numInputRows"] > 0]) < 2:
-        query.awaitTermination(1)
-    query.stop()
-    fs.start_feed_state(fs.read_feed_stream(spark, str(source), max_files_per_trigger=1), sink, checkpoint).awaitTermination()
-
-    batch = spark.read.parquet(*[str(p) for p in sorted(source.iterdir())])
-    msgs = fo.messages(batch)
-    moves = fo.attach_game(msgs)
-    events = fo.decode_events(msgs)
-    want_log = ml.move_log_rows(po.score_positions(po.suggest_moves(moves, candidates)))
-    assert _rows(fs.read_move_log_table(spark, root), MOVE_LOG_COLUMNS) == _rows(want_log, MOVE_LOG_COLUMNS)
-    want_games = fo.game_summaries(events, moves)
-    got_games = fs.read_games_table(spark, root)
-    assert _rows(got_games, got_games.columns) == _rows(want_games, got_games.columns)
-    want_counts = fo.game_counters(events, po.audit_moves(moves))
-    got_counts = fs.read_counters_table(spark, root)
-    assert _rows(got_counts, got_counts.columns) == _rows(want_counts, got_counts.columns)
-
-    got_batches = spark.read.parquet(f"{root}/verdict_batches").drop("feed_id")
-    want_batches = fo.verdict_batches(po.audit_moves(moves))
-    assert _rows(got_batches, want_batches.columns) == _rows(want_batches, want_batches.columns)
-
-    # Delivering a batch again changes nothing.
-    first_file = str(sorted(source.iterdir())[0])
-    sink(read_feed(spark, first_file, with_position=True), 0)
-    got_counts_again = fs.read_counters_table(spark, root)
-    assert _rows(got_counts_again, got_counts.columns) == _rows(want_counts, got_counts.columns)
-
-
-def test_routing_stream_equals_batch(spark, data_root, tmp_path):
-    data_dir = f"{data_root}/sf0.001"
-    source = tmp_path / "source"
-    source.mkdir()
-    _split_feed(data_dir, str(source), 3)
-    topics, checkpoint = str(tmp_path / "topics"), str(tmp_path / "checkpoint")
-    lines = fs.read_feed_stream(spark, str(source), max_files_per_trigger=1)
-    fs.start_routing(lines, topics, checkpoint).awaitTermination()
-    fs.start_routing(fs.read_feed_stream(spark, str(source)), topics, checkpoint).awaitTermination()
-    got = fs.read_topics(spark, topics)
-    want = fo.route_feed(spark.read.parquet(*[str(p) for p in sorted(source.iterdir())]))
-    cols = ["feed_id", "seq", "topic"]
-    assert _rows(got, cols) == _rows(want, cols)
-    published = spark.read.json(topics).select("value").where(F.col("value").isNull()).count()
-    assert published == 0
-
-
-def test_topic_stream_reads_one_topic(spark, data_root, tmp_path):
+def _assert_tables(spark, root: str, want: dict) -> None:
+    for name, expected in want.items():
+        stored = read_feed_table(spark, root, name)
+        assert sorted(map(str, stored.select(*expected.columns).collect())) == sorted(map(str, expected.collect())), name
+        unique = ["game_id", "is_correct", "window_start", "chunk"] if name == "verdict_batches" else TABLES[name].key
+        assert stored.select(*unique).distinct().count() == stored.count(), name
+
+
+def test_tables_equal_batch_after_a_broken_and_a_repeated_batch(spark, data_root, tmp_path, monkeypatch):
     data_dir = f"{data_root}/sf0.001"
-    source = tmp_path / "source"
-    source.mkdir()
-    _split_feed(data_dir, str(source), 2)
-    topics = str(tmp_path / "topics")
-    fs.start_routing(fs.read_feed_stream(spark, str(source)), topics, str(tmp_path / "cp1")).awaitTermination()
-    moves = fs.read_topic_stream(spark, topics, "game-moves")
-    query = (moves.writeStream.format("memory").queryName("moves_topic").trigger(availableNow=True)
-             .option("checkpointLocation", str(tmp_path / "cp2")).start())
-    query.awaitTermination()
-    got = spark.sql("SELECT count(*) AS n, count_if(topic <> 'game-moves') AS other FROM moves_topic").collect()[0]
-    want = fs.read_topics(spark, topics).where("topic = 'game-moves'").count()
-    assert got["other"] == 0 and got["n"] == want
-
-
-def test_incremental_sink_equals_batch(spark, data_root, tmp_path):
-    from rookery.streaming import incremental as inc
-
-    data_dir = f"{data_root}/odd"
-    source = tmp_path / "source"
-    source.mkdir()
-    _split_feed(data_dir, str(source), 4)
+    files = _split_feed(data_dir, tmp_path, 3)
     candidates = read_candidates(spark, f"{data_dir}/move_candidates.parquet")
     root = str(tmp_path / "tables")
-    sink = inc.IncrementalFeedSink(spark, root, candidates)
-    lines = fs.read_feed_stream(spark, str(source), max_files_per_trigger=1)
-    fs.start_feed_state(lines, sink, str(tmp_path / "checkpoint")).awaitTermination()
-
-    files = [str(p) for p in sorted(source.iterdir())]
-    batch = spark.read.parquet(*files)
-    msgs = fo.messages(batch)
-    moves = fo.attach_game(msgs)
-    events = fo.decode_events(msgs)
-    checked = po.audit_moves(moves)
-    want_log = ml.move_log_rows(po.score_positions(po.suggest_moves(moves, candidates)))
-    assert _rows(inc.read_move_log(spark, root), MOVE_LOG_COLUMNS) == _rows(want_log, MOVE_LOG_COLUMNS)
-    want_games = fo.game_summaries(events, moves)
-    got_games = inc.read_game_summaries(spark, root)
-    assert _rows(got_games, want_games.columns) == _rows(want_games, want_games.columns)
-    want_counts = fo.game_counters(events, checked)
-    got_counts = inc.read_game_counters(spark, root)
-    assert _rows(got_counts, want_counts.columns) == _rows(want_counts, want_counts.columns)
-    want_batches = fo.verdict_batches(checked)
-    assert _rows(inc.read_verdict_batches(spark, root), want_batches.columns) == _rows(want_batches, want_batches.columns)
-    positioned = read_feed(spark, files, with_position=True)
-    want_rejects = fo.late_rejects(positioned)
-    got_rejects = inc.read_late_rejects(spark, root)
-    assert _rows(got_rejects, want_rejects.columns) == _rows(want_rejects, want_rejects.columns)
-
-    # Delivering the last batch again changes nothing.
-    sink(read_feed(spark, files[-1], with_position=True), 3)
-    assert _rows(inc.read_game_counters(spark, root), want_counts.columns) == _rows(want_counts, want_counts.columns)
-    assert _rows(inc.read_move_log(spark, root), MOVE_LOG_COLUMNS) == _rows(want_log, MOVE_LOG_COLUMNS)
-
-
-def test_incremental_sink_out_of_order_capture_times(spark, tmp_path):
-    import datetime as dt
-
-    from rookery.sources.tables import FEED_SCHEMA
-    from rookery.streaming import incremental as inc
-
-    start = "rnbqkbnr/pppppppp/8/8/8/8/PPPPPPPP/RNBQKBNR w"
-    after = "rnbqkbnr/pppppppp/8/8/4P3/8/PPPP1PPP/RNBQKBNR b"
-    day = dt.datetime(2026, 6, 1, 12, 0, 0)
-
-    # Made-up lines whose capture days do not follow their sequence numbers.
-    def line(seq, days, payload, row):
-        return ("f", seq, day + dt.timedelta(days=days), payload, "file:/made-up", row)
-
-    event = '{"id":"g1","speed":"rapid","fen":"' + start + '","status":{"id":20,"name":"started"}}'
-    move = '{"fen":"' + after + '","lm":"e2e4","wc":600,"bc":600}'
+    sink = FeedTables(spark, root, candidates)
+    batches = [read_feed(spark, file, with_position=True) for file in files]
+    sink(batches[0], 0)
+    with monkeypatch.context() as broken:
+        broken.setattr(sink.store, "commit", lambda **marks: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            sink(batches[1], 1)
+    # A new run goes on where the last commit left off.
+    sink = FeedTables(spark, root, candidates)
+    for batch_id in (1, 1, 2, 0):
+        sink(batches[batch_id], batch_id)
+    sink.close()
+    want = _expected(read_feed(spark, files), candidates)
+    want["late_rejects"] = fo.late_rejects(read_feed(spark, files, with_position=True))
+    late = want.pop("late_rejects")
+    _assert_tables(spark, root, want)
+    got = read_feed_table(spark, root, "late_rejects").select(*late.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, late.collect()))
+
+
+START = "rnbqkbnr/pppppppp/8/8/8/8/PPPPPPPP/RNBQKBNR w"
+AFTER = "rnbqkbnr/pppppppp/8/8/4P3/8/PPPP1PPP/RNBQKBNR b"
+
+
+def _event(game: str, status: str = "started") -> str:
+    return '{"id":"%s","speed":"rapid","fen":"%s","status":{"id":20,"name":"%s"}}' % (game, START, status)
+
+
+def _lines(spark, rows: list[tuple]):
+    """Made-up lines ``(feed, seq, second, payload)``."""
+    start = dt.datetime(2026, 6, 1, 23, 59, 0)
+    return spark.createDataFrame([(f, q, start + dt.timedelta(seconds=s), p) for f, q, s, p in rows], FEED_SCHEMA)
+
+
+def test_late_event_moves_lines_to_another_game_also_across_feeds(spark, tmp_path):
+    move = '{"fen":"%s","lm":"e2e4","wc":600,"bc":600}' % AFTER
     batches = [
-        [line(10, 1, event, 0), line(11, 1, move, 1)],
-        [line(12, 0, move, 0)],                       # higher seq, earlier day
-        [line(5, 2, event.replace("g1", "g0"), 0)],   # lower seq, later day
-        [line(13, 1, move, 0)],                       # lands between blocks already out of order
+        # Both feeds follow game g1, and two of its moves share a time.
+        [("a", 10, 0, _event("g1")), ("a", 11, 1, move), ("a", 12, 2, move), ("b", 5, 0, move), ("b", 20, 0, _event("g1")), ("b", 21, 1, move)],
+        [("a", 13, 70, move), ("b", 30, 80, _event("g1", "resign")), ("a", 11, 1, move)],
+        # An earlier event takes the later moves of feed a away from g1, and feed b's first move gets a game.
+        [("a", 9, 0, _event("g0")), ("a", 10, 0, _event("g1")), ("a", 12, 2, move), ("b", 4, 90, _event("g9")), ("a", 1, 3, "{")],
+        [("a", 11, 1, move), ("c", 1, 0, "no json")],
     ]
-    schema = FEED_SCHEMA.add("stored_file", "string").add("stored_row", "long")
-    sink = inc.IncrementalFeedSink(spark, str(tmp_path / "tables"), spark.createDataFrame([], "fen string, move string, score double"))
-    everything = []
+    none = spark.createDataFrame([], NO_CANDIDATES)
+    root = str(tmp_path / "tables")
+    sink = FeedTables(spark, root, none)
     for batch_id, rows in enumerate(batches):
-        sink(spark.createDataFrame(rows, schema), batch_id)
-        everything += rows
-    whole = spark.createDataFrame(everything, schema).select("feed_id", "seq", "ts", "payload")
-    msgs = fo.messages(whole)
-    moves = fo.attach_game(msgs)
-    want_counts = fo.game_counters(fo.decode_events(msgs), po.audit_moves(moves))
-    got_counts = inc.read_game_counters(spark, str(tmp_path / "tables"))
-    assert _rows(got_counts, want_counts.columns) == _rows(want_counts, want_counts.columns)
-    want_games = fo.game_summaries(fo.decode_events(msgs), moves)
-    got_games = inc.read_game_summaries(spark, str(tmp_path / "tables"))
-    assert _rows(got_games, want_games.columns) == _rows(want_games, want_games.columns)
-    want_log = ml.move_log_rows(po.score_positions(po.suggest_moves(moves, spark.createDataFrame([], "fen string, move string, score double"))))
-    assert _rows(inc.read_move_log(spark, str(tmp_path / "tables")), MOVE_LOG_COLUMNS) == _rows(want_log, MOVE_LOG_COLUMNS)
+        sink(_lines(spark, rows), batch_id)
+    sink.close()
+    _assert_tables(spark, root, _expected(_lines(spark, sum(batches, [])), none))
+
+
+def test_verdict_batches_appear_when_their_window_closes(spark, tmp_path):
+    move = '{"fen":"%s","lm":"e2e4","wc":600,"bc":600}' % AFTER
+    root = str(tmp_path / "tables")
+    sink = FeedTables(spark, root, spark.createDataFrame([], NO_CANDIDATES), delay=10, size=2)
+
+    def chunks() -> list[tuple]:
+        rows = read_feed_table(spark, root, "verdict_batches").orderBy("window_start", "chunk").collect()
+        return [(r["window_start"].second, r["chunk"], r["moves"]) for r in rows]
+
+    sink(_lines(spark, [("a", i, 1, move) for i in range(3)] + [("a", 3, 14, move)]), 0)
+    assert chunks() == []
+    sink(_lines(spark, [("a", 4, 15, move)]), 1)
+    assert chunks() == [(0, 1, 2), (0, 2, 1)]
+    # Two late lines fill up the closed window; the others stay open.
+    sink(_lines(spark, [("a", -1, 0, move), ("a", -2, 0, move)]), 2)
+    assert chunks() == [(0, 1, 2), (0, 2, 2), (0, 3, 1)]
+    sink.close()
+    assert chunks() == [(0, 1, 2), (0, 2, 2), (0, 3, 1), (10, 1, 1), (15, 1, 1)]
+
+
+def test_topics_to_tables_when_either_stream_stops(spark, data_root, tmp_path):
+    source, parts = tmp_path / "source", tmp_path / "parts"
+    source.mkdir()
+    parts.mkdir()
+    files = _split_feed(f"{data_root}/sf0.001", parts, 3)
+    topics, root = str(tmp_path / "topics"), str(tmp_path / "tables")
+    candidates = spark.createDataFrame([], NO_CANDIDATES)
+
+    def publish(file: str) -> None:
+        pq.write_table(pq.read_table(file), str(source / file.rsplit("/", 1)[-1]))
+        fs.start_routing(fs.read_feed_stream(spark, str(source)), topics, str(tmp_path / "cp1")).awaitTermination()
+
+    def keep(sink: FeedTables) -> None:
+        records = fs.read_topic_stream(spark, topics, ["game-moves", "game-events"])
+        lines = records.select("feed_id", "seq", "ts", F.col("value").alias("payload"))
+        fs.start_feed_tables(lines, sink, str(tmp_path / "cp2")).awaitTermination()
+        sink.close()
+
+    publish(files[0])
+    keep(FeedTables(spark, root, candidates))
+    publish(files[1])
+    publish(files[2])
+    keep(FeedTables(spark, root, candidates))
+    keep(FeedTables(spark, root, candidates))
+    lines = read_feed(spark, files)
+    _assert_tables(spark, root, _expected(lines, candidates))
+    columns = ["feed_id", "seq", "topic"]
+    published, routed = fs.read_topics(spark, topics), fo.route_feed(lines)
+    assert sorted(published.select(*columns).collect()) == sorted(routed.select(*columns).collect())
