@@ -92,3 +92,11 @@ def stable_game_id(source_file: Column, source_row: Column) -> Column:
         F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.substring(digest, 13, 4),
         F.substring(digest, 17, 4), F.substring(digest, 21, 12),
     )
+
+
+def start_seconds(utc_date: str, utc_time: str) -> Column:
+    """Seconds since 1970-01-01 UTC of a ``yyyy.MM.dd`` date and an ``H:mm:ss`` time; NULL when one is unreadable."""
+    readable, hour = time_parts(F.col(utc_time))
+    parts = F.split(utc_time, ":")
+    day = F.unix_date(F.try_to_timestamp(F.col(utc_date), F.lit("yyyy.MM.dd")).cast("date")).cast("long")
+    return F.when(readable, day * 86_400 + hour * 3600 + parts[1].try_cast("int") * 60 + parts[2].try_cast("int"))

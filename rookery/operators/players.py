@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.functions import archive as fa
+from rookery.operators.sequence import DEFAULT_ROWS_PER_CHUNK, prior_values
 
 
-def _sides(games: DataFrame, color: str) -> DataFrame:
-    """One row per (game, side): Name, won, lost for the requested colour(s)."""
+def _sides(games: DataFrame, color: str, *kept: str) -> DataFrame:
+    """One row per (game, side): Name, won, lost for the requested colour(s), and columns of the game."""
     white = F.struct(
         F.col("White").alias("Name"),
         (F.col("Result") == "1-0").alias("won"),
@@ -26,7 +27,7 @@ def _sides(games: DataFrame, color: str) -> DataFrame:
         (F.col("Result") == "1-0").alias("lost"),
     )
     chosen = {"white": [white], "black": [black], "both": [white, black]}[color]
-    return games.select(F.inline(F.array(*chosen)))
+    return games.select(*kept, F.inline(F.array(*chosen)))
 
 
 def player_records(games: DataFrame, game_type: str = "blitz", color: str = "white") -> DataFrame:
@@ -98,3 +99,25 @@ def player_opening_repertoire(typed_games: DataFrame, k: int = 3) -> DataFrame:
     w = Window.partitionBy("Name").orderBy(F.col("games").desc(), F.col("ECO"))
     ranked = counts.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
     return ranked.select("Name", "pos", "ECO", "games")
+
+
+def player_sessions(games: DataFrame, gap_minutes: int = 60, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Each player's games grouped into sittings: a longer pause than ``gap_minutes`` between starts begins a new one.
+
+    Games without a readable start are skipped.  A busy player's games are cut into
+    slices of ``rows_per_chunk`` start times; a start looks up the one before it, and then
+    the latest one that began a session, across slices.
+    """
+    start = fa.start_seconds("UTCDate", "UTCTime")
+    entries = _sides(games.withColumn("Start", start), "both", "Start").where("Start is not null")
+    starts = entries.groupBy("Name", "Start").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if("won").alias("won_games"), F.count_if("lost").alias("lost_games"))
+    after = prior_values(starts, ["Name"], ["Start"], F.col("Start"), {"before": (F.lit(True), F.col("Start"))}, rows_per_chunk)
+    opens = F.coalesce(F.col("Start") - F.col("before") > gap_minutes * 60, F.lit(True))
+    marked = after.withColumn("opens", opens)
+    placed = prior_values(marked, ["Name"], ["Start"], F.col("Start"), {"opened": (F.col("opens"), F.col("Start"))}, rows_per_chunk)
+    first = F.when(F.col("opens"), F.col("Start")).otherwise(F.col("opened"))
+    sessions = placed.groupBy("Name", first.alias("first")).agg(
+        F.max("Start").alias("last"), *[F.sum(c).cast("long").alias(c) for c in ("games", "won_games", "lost_games")])
+    return sessions.select("Name", F.timestamp_seconds("first").alias("first_start"), F.timestamp_seconds("last").alias("last_start"),
+                           "games", "won_games", "lost_games")

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rookery.operators import archive as ops
+from rookery.operators import moves as mv
 from rookery.operators import players as pl
 from rookery.operators import reports as rp
+from rookery.operators import strengths as st
 from rookery.sources import tables, zones
-from rookery.workspace import derived_table, job_folder, table_path
+from rookery.workspace import derived_table, job_folder, table_path, written_aside
 
 CURATED_REPORTS = [
     "day_part_games_stats", "openings_played_blitz", "openings_played_bullet",
@@ -350,3 +352,30 @@ def game_length_by_opening(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_control_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results and time forfeits per game type and time control."""
     return rp.time_control_outcomes(typed_games(spark, data_dir))
+
+
+# ---------------------------------------------------------------- moves, sessions and strengths
+
+
+def archive_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single moves of every kept game with the evaluations and clocks noted on them."""
+    return mv.archive_moves(cleaned_games(spark, data_dir, keep_moves=True))
+
+
+def opening_explorer(spark: SparkSession, data_dir: str, min_games: int = 10) -> DataFrame:
+    """Every line of play that at least ``min_games`` games begin with, and how it scored."""
+    source = table_path(data_dir, "game_archive")
+    games = cleaned_games(spark, data_dir, keep_moves=True).where(F.col("Event").isin("blitz", "bullet", "classical"))
+    lines = derived_table(spark, [source], "played_lines", lambda: mv.played_lines(games))
+    return mv.opening_explorer(lines, lambda rows: written_aside(spark, rows), min_games)
+
+
+def player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's games grouped into sittings."""
+    return pl.player_sessions(typed_games(spark, data_dir))
+
+
+def player_strengths(spark: SparkSession, data_dir: str, game_type: str = "blitz") -> DataFrame:
+    """Strengths of all players of a game type from whom they beat."""
+    games = cleaned_games(spark, data_dir).where(F.col("Event") == game_type)
+    return st.player_strengths(games, lambda rows: written_aside(spark, rows))

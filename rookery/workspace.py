@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,6 +80,13 @@ def _source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return digest.hexdigest()[:16]
 
 
+def written_aside(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``rows`` written to a new folder under the shared one and read back, which cuts their lineage."""
+    path = f"{shared_root(spark)}/rookery/steps/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
