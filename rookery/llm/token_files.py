@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,8 +33,10 @@ from rookery.llm import simple8b
 from rookery.llm.wordhash import slices
 
 IDS_PER_CHUNK = 500_000
-#: Words whose ids a Python worker remembers before it starts anew.
-REMEMBERED = 900_000
+#: Words whose ids a Python worker learns before it forgets those that it has not met since the last time.
+REMEMBERED = 450_000
+#: What may follow a word's letters; with letters after it, an apostrophe belongs to them.
+STOPS = ".,;:!?#$%&*|<>()[]{}=+-_/\"@^~`"
 
 CHUNKS = "part int, before bigint, doc_ids array<bigint>, lengths array<bigint>, ids binary"
 
@@ -68,12 +71,13 @@ class WordEncoder:
             self.ends = np.zeros(max(names.values()) + 1, bool)
             self.ends[[i for name, i in names.items() if name.endswith(mark)]] = True
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of new words; a plain word and the stop after it are encoded apart."""
         known, joined, plain, rest = self.known, [], set(), set()
         for word in words:
-            core = word if word.isalpha() else word.rstrip(".,;:!?")
+            core = word if word.isalpha() else word.rstrip(STOPS)
             if self.ends is None or not _plain(core):
                 rest.add(word)
                 continue
@@ -98,15 +102,26 @@ class WordEncoder:
         for word, lower, stop in joined:
             known[word] = known[lower] + known[stop] if stop else known[lower]
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; a null text counts as empty."""
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        words = [text.split(" ") for text in texts]
-        new = {word for word in set().union(*words) if word not in self.known}
-        if new:
-            self._learn(new)
-        return [b"".join(map(self.known.__getitem__, each)) for each in words]
+            self.known, self.earlier = {}, self.known
+        column = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " ")
+        words = pc.split_pattern(column, " ")
+        each = words.flatten().dictionary_encode()
+        distinct = each.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = set(distinct).difference(self.known)
+        again = new.intersection(self.earlier)
+        self.known.update(zip(again, map(self.earlier.__getitem__, again), strict=True))
+        if len(again) < len(new):
+            self._learn(new - again)
+        ids = pa.array(list(map(self.known.__getitem__, distinct)), pa.large_binary()).take(each.indices)
+        _, offsets, data = ids.buffers()
+        # Each text's ids lie together; its words tell where.
+        last = np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(words)))])
+        ends = np.frombuffer(offsets, np.int64)[ids.offset + last].tolist()
+        coded = memoryview(data) if data is not None else b""
+        return [bytes(coded[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
 
 
 @lru_cache(maxsize=1)
@@ -132,8 +147,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> Non
         held = 0
         for batch in batches:
             for rows in slices(batch, most=8_000_000):
-                texts = rows["text"].to_pylist()
-                for name, found in zip(rows["doc_id"].to_pylist(), encode([t or "" for t in texts]), strict=True):
+                for name, found in zip(rows["doc_id"].to_pylist(), encode(rows["text"]), strict=True):
                     ids.append(found + end)
                     names.append(name)
                     held += len(found) // 4 + 1
