@@ -8,7 +8,7 @@ for a number and ``null`` never passes for a string.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MOVES_TOPIC = "game-moves"
@@ -18,6 +18,14 @@ _NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 _INTEGER = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Let a JSON object that names a key twice count with the key's last value, instead of being no JSON.
+
+    This is a setting of the session, because Spark reads it when it plans a query.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parsed(payload: Column) -> Column:
     """The payload as VARIANT; NULL for blank lines and text that is not one JSON value.
 

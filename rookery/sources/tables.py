@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rookery.functions.feed import keep_last_of_repeated_keys
+
 # Columns of the exported game archive, in export order; every one is text.
 ARCHIVE_COLUMNS = [
     "Event", "White", "Black", "Result", "UTCDate", "UTCTime", "WhiteElo", "BlackElo",
@@ -81,6 +83,7 @@ def read_feed(spark: SparkSession, path: str | list[str], with_position: bool =
     ``with_position`` adds the stored place of each row (file and row number),
     which defines arrival order for late-line detection.
     """
+    keep_last_of_repeated_keys(spark)
     paths = [path] if isinstance(path, str) else list(path)
     feed = spark.read.schema(FEED_SCHEMA).parquet(*paths)
     if with_position:

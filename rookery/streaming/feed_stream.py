@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rookery.functions.feed import keep_last_of_repeated_keys
 from rookery.operators import feed as fo
 from rookery.sources.tables import FEED_SCHEMA
 
@@ -32,6 +33,7 @@ def read_feed_stream(spark: SparkSession, folder: str, file_pattern: str = "*.pa
     Adds ``stored_file`` and ``stored_row``, each row's place in its file, for
     arrival order.
     """
+    keep_last_of_repeated_keys(spark)
     reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -75,6 +77,7 @@ def read_topics(spark: SparkSession, topics_root: str) -> DataFrame:
 def read_topic_stream(spark: SparkSession, topics_root: str, topics: list[str], source_format: str = "json",
                       source_options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to topics as a stream of ``key, value, topic``; topic folders also give ``feed_id, seq, ts``."""
+    keep_last_of_repeated_keys(spark)
     if source_format == "json":
         records = spark.readStream.schema(RECORD).option("timestampFormat", JSON_TIMESTAMP).json(topics_root)
         return records.where(F.col("topic").isin(*topics))

@@ -251,3 +251,13 @@ def test_dates_do_not_depend_on_session_time_zone(spark, data_root):
         assert_same_rows(archive_plans.opening_trend_by_day(spark, data_dir), data_dir, statement("opening_trend_by_day"))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_repeated_keys_keep_their_last_value(spark, tmp_path):
+    event = '{"id":"g1","speed":"blitz","speed":"rapid","fen":"x w","status":{"id":1,"id":20,"name":"started"},"players":{"a":1,"a":2}}'
+    move = '{"fen":"x w","fen":"y b","lm":"e2e4","wc":5,"bc":6}'
+    lines = spark.createDataFrame([("f", 1, event), ("f", 2, move), ("f", 3, '{"fen":"x w",')], "feed_id string, seq bigint, payload string")
+    lines.selectExpr("feed_id", "seq", "timestamp_seconds(seq) as ts", "payload").write.parquet(str(tmp_path / "feed"))
+    msgs = fo.messages(read_feed(spark, str(tmp_path / "feed"))).orderBy("seq").collect()
+    assert [r["kind"] for r in msgs] == ["event", "move", "malformed"]
+    assert (msgs[0]["speed"], msgs[0]["status_id"], msgs[1]["fen"]) == ("rapid", 20, "y b")
