@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.llm.boosting import BoostedTrees
-from rookery.llm.spans import SPANS, digits, matches
+from rookery.llm.spans import SPANS, apart, digits, matches
 
 EXAMPLES = 8_000
 PRECISION = 0.98
@@ -162,25 +162,19 @@ def _with_spans(docs: DataFrame) -> DataFrame:
     none = F.array().cast(SPANS)
 
     def accepted(kind: int):
-        def test(s: Column) -> Column:
-            start = F.greatest(s["start"] - CONTEXT, F.lit(0))
-            before = F.substring(text, start + 1, s["start"] - start)
-            apart = ~F.exists(checked, lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"]))
-            return apart & (model.chance(features(s["value"], before, F.lit(kind))) >= model.threshold)
-        return test
+        return lambda value, before: model.chance(features(value, before, F.lit(kind))) >= model.threshold
 
     likely = text.rlike(r"[0-9]{2}[\x20.-]?[0-9]{2}|[A-Z]{2}[0-9]{2}|(?i)[\[(]at[\])]")
     more = [
-        F.when(likely, F.filter(matches(text, pattern), accepted(i))).otherwise(none).alias(kind)
+        F.when(likely, matches(text, pattern, accepted(i), CONTEXT)).otherwise(none).alias(kind)
         for i, (kind, pattern) in enumerate(PROPOSED.items())
     ]
-    rows = rows.select("row", "text", *KINDS, *more)
+    rows = rows.select("row", "text", *KINDS, checked.alias("checked"), *more)
+    rows = rows.select("row", "text", *KINDS, *[apart(F.col(kind), F.col("checked")).alias(kind) for kind in PROPOSED])
 
-    def whole(kind: str) -> Column:
-        # Groups of digits within an account number look like phone numbers.
-        return F.filter(kind, lambda s: ~F.exists("account", lambda a: (a["start"] < s["end"]) & (s["start"] < a["end"])))
-
-    return rows.select("row", "text", *KINDS, *[F.col(k) if k == "account" else whole(k).alias(k) for k in PROPOSED])
+    # Groups of digits within an account number look like phone numbers.
+    alone = [F.col(k) if k == "account" else apart(F.col(k), F.col("account")).alias(k) for k in PROPOSED]
+    return rows.select("row", "text", *KINDS, *alone)
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:

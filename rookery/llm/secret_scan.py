@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rookery.llm.spans import listed, matches
+from rookery.llm.spans import apart, listed, matches
 
 LEAST = 20
 FALSE_SHARE = 0.01
@@ -136,9 +136,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
         matches(text, HEXADECIMAL).alias("hex"),
         matches(text, CANDIDATE, lambda value: randomness(value) >= least).alias("candidates"),
     )
-    base = F.concat("assign", "access", "hex")
-    apart = F.filter("candidates", lambda c: ~F.exists(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-    return known.select("doc_id", "assign", "access", "hex", apart.alias("random"))
+    known = known.withColumn("known", F.concat("assign", "access", "hex"))
+    return known.select("doc_id", "assign", "access", "hex", apart(F.col("candidates"), F.col("known")).alias("random"))
 
 
 def by_place(kinds: dict[str, Column]) -> Column:
