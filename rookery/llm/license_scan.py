@@ -1,25 +1,34 @@
 """Licence notices in texts, by a classifier of paragraphs that a comparison with templates confirms.
 
-A paragraph is a line.  Only lines with a word that every notice has one of
-(``TRIGGERS``) can be a notice.  Each such line becomes a sparse vector of hashed words and
-word pairs, and a logistic regression gives the chance of each licence family
-and of ``unknown``, which stands for other licences and for no notice at all.  A
-family needs a least chance, calibrated on notices in ``HELD_OUT`` so that
-``PRECISION`` of the finds are right; otherwise the line counts as unknown.  A find
-is confirmed if the line shares at least ``LEAST_SHARED`` of its family's best
-template's words and has the words that tell the family from others (``MARKS``).
+Paragraphs are parted by blank lines, so a notice may run over several lines.  Each is
+read in passages of ``PASSAGE`` words, which overlap by half.  A sparse logistic
+regression on words and word pairs gives a passage's chances of being a notice of
+each licence family, a notice of another licence (``unknown``), or no notice.
+
+A family needs a least chance, calibrated on the notices in ``HELD_OUT`` so that
+``PRECISION`` of the finds are right.  A passage that falls short of it but is as surely
+a notice of some kind counts as ``unknown``.  A find is confirmed if the passage shares at
+least ``LEAST_SHARED`` of the word pairs of its family's best template and has the
+words that tell the family from others (``MARKS``).
+
+Most text is never scored: the model's own weights tell which terms a passage must
+have one of to reach the least chance (``evidence``), and paragraphs without any are passed over.
 
 The model is fitted at the start of each run on variations of the templates, of
 notices of other licences and of ordinary sentences, ``VARIATIONS`` of each.
 
-Null and empty texts have no notices.  Repeated rows each count.
+Null and empty texts have no notices.  Repeated rows count together under their ``doc_id``.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import math
+import re
+
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +36,7 @@ from pyspark.sql import functions as F
 VARIATIONS = 24
 PRECISION = 0.95
 LEAST_SHARED = 0.5
-HASHED = 1 << 12
-#: Characters of a line that are compared; a notice's first sentence is within them.
-TRIGGERS = r"(?i)licen[sc]e|copyright|permission|public domain|spdx|redistribut"
+PASSAGE = 32
 
 #: First sentences of common notices by family.
 TEMPLATES = {
@@ -43,17 +50,23 @@ TEMPLATES = {
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
             "Use of this source code is governed by a BSD-style license", "SPDX-License-Identifier: BSD-3-Clause",
             "Released under the BSD License.", "This software is licensed under the 3-clause BSD License."],
-    "CC-BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC": ["Licensed under CC BY-NC 4.0.",
+    "CC-BY": ["Licensed under CC BY 4.0.", "This article is published under a CC BY 4.0 licence.", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-NC": ["Licensed under CC BY-NC 4.0.", "This article is published under a CC BY-NC 4.0 licence.",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC0": ["Dedicated to the public domain under CC0 1.0.", "SPDX-License-Identifier: CC0-1.0"],
+    "CC0": ["Dedicated to the public domain under CC0 1.0.", "The data are available under CC0.", "SPDX-License-Identifier: CC0-1.0"],
 }
-#: Ordinary sentences with the same words, which are no notices.
+#: Ordinary sentences with words that notices have, too.
 OTHERS = [
     "He lost his driving license last year.", "The fishing licence costs ten euros.", "Copyright law differs between countries.",
     "She asked for permission to leave.", "The license plate was missing.", "They discussed which license to choose for the project.",
     "All permissions must be requested in writing.", "The court ruled on copyright in software.", "A licensed electrician did the work.",
     "Wealth was to be redistributed among the people.", "The old maps are not in the public domain yet.",
+    "Students at MIT built a small robot.", "MIT opened a new laboratory for this work.", "The Apache helicopter landed in the valley.",
+    "The Apache lived in the south of the country.", "A gnu is a large antelope.", "The general public was not admitted.",
+    "Creative people have much in common.", "The attribution of this work is disputed.", "The software was released in version 2.0 last year.",
+    "The house was built under the old law.", "This file is a copy of the source.", "The code of the city is public.",
+    "Use of the hall is free of charge to any person.", "The text is in three parts.", "He was released under the new rules.",
+    "The station is available under this number.", "The work is international.", "Version 3 of the text is in use.",
 ]
 #: Notices of licences outside the families.
 OTHER_LICENSES = [
@@ -74,95 +87,136 @@ HELD_OUT = {
     "CC-BY-NC": ["This text is licensed under CC BY-NC 4.0", "Released under a Creative Commons Attribution-NonCommercial 4.0 License"],
     "CC0": ["Released to the public domain under CC0", "This text is dedicated to the public domain with CC0 1.0"],
     "unknown": ["This text is licensed under CC BY-SA 4.0", "Released under the Mozilla Public License 2.0", "Licensed under the EUPL, Version 1.2",
-                "Released under the Artistic License 2.0.", "This software is licensed under the zlib License.", "SPDX-License-Identifier: OFL-1.1",
-                "Her license was renewed in spring.", "They have permission to use the hall."],
+                "Released under the Artistic License 2.0.", "This software is licensed under the zlib License.", "SPDX-License-Identifier: OFL-1.1"],
+    "none": ["Her license was renewed in spring.", "They have permission to use the hall.", "Two professors from MIT wrote the report."],
 }
-#: What a line's words, joined by spaces, must contain for a family.
+#: What a passage's words, joined by spaces, must contain for a family.
 MARKS = {
-    "MIT": r"\b(?:mit|expat)\b|obtaining a copy of this software",
-    "Apache-2.0": r"\bapache\b.*\bv?2(?:[.]0)?\b(?![.])",
+    "MIT": r"\b(?:mit|expat) licen[sc]e|\b(?:under|identifier|terms of)(?: the)? mit\b|obtaining a copy of this software",
+    "Apache-2.0": r"\bapache(?: software)?(?: licen[sc]e)?(?: version)? v?2(?:[.]0)?\b(?![.])",
     "GPL": r"\bgpl|(?<!lesser |library |affero )\bgeneral public licen[sc]e",
     "BSD": r"\bbsd\b|redistribution and use in source and binary forms",
     "CC-BY": r"\b(?:cc by|creative commons attribution)\b(?! (?:sa|nc|nd|share ?alike|non ?commercial|no ?deriv))",
     "CC-BY-NC": r"\b(?:cc by nc|creative commons attribution non ?commercial)\b(?! (?:sa|nd|share ?alike|no ?deriv))",
     "CC0": r"\bcc0\b",
 }
-FAMILIES = ["unknown", *TEMPLATES]
+CLASSES = ["none", "unknown", *TEMPLATES]
+#: Words that tell nothing by themselves; in pairs they count.
+EVERYDAY = "a an and any are as at be by file for from in is it of on or see text that the this to was with".split()
 
 
-def words(line: Column) -> Column:
-    """The lower-case words of a line."""
-    return F.regexp_extract_all(F.lower(line), F.lit("[a-z0-9]+(?:[.][0-9]+)?"), F.lit(0))
+def words(text: Column) -> Column:
+    """The lower-case words of a text."""
+    return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+(?:[.][0-9]+)?"), F.lit(0))
 
 
-def _terms(found: Column) -> Column:
-    """Words and pairs of neighbouring words."""
-    pairs = F.zip_with(F.slice(found, 2, F.greatest(F.size(found), F.lit(1))), found,
-                       lambda b, a: F.concat_ws(" ", a, F.coalesce(b, F.lit("$"))))
-    return F.concat(found, pairs)
+def pairs(found: Column) -> Column:
+    """Pairs of neighbouring words."""
+    return F.transform(F.slice(found, 2, F.greatest(F.size(found), F.lit(1))), lambda w, i: F.concat_ws(" ", found[i], w))
 
 
 def examples(spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
-    """``line, label``: each sentence of each family with ``VARIATIONS`` different losses and additions."""
-    rows = [(text, float(FAMILIES.index(family))) for family, texts in notices.items() for text in texts]
+    """``words, label``: each sentence of each class with ``VARIATIONS`` different losses and additions."""
+    rows = [(text, float(CLASSES.index(name))) for name, texts in notices.items() for text in texts]
     sentences = spark.createDataFrame(rows, "line string, label double").coalesce(1)
-    varied = sentences.select("label", F.split("line", " ").alias("w"), F.explode(F.sequence(F.lit(0), F.lit(VARIATIONS))).alias("v"))
-    # One word in twelve is lost, and two of three lines have other words before and after.
+    varied = sentences.select("label", words(F.col("line")).alias("w"), F.explode(F.sequence(F.lit(0), F.lit(VARIATIONS))).alias("v"))
+    # One word in twelve is lost, and two of three sentences have everyday words before and after.
     kept = F.filter("w", lambda x, i: (F.col("v") == 0) | (F.pmod(F.xxhash64(x, i, F.col("v")), F.lit(12)) != 0))
-    extra = F.when(F.col("v") % 3 == 0, F.array().cast("array<string>")).otherwise(F.array(
-        F.concat(F.lit("w"), F.pmod(F.xxhash64("w", "v"), F.lit(500)).cast("string")), F.element_at(F.array(*map(F.lit, (
-            "the", "and", "this", "file", "see", "for", "of", "text"))), (F.col("v") % 8 + 1).cast("int"))))
-    return varied.select(F.concat_ws(" ", F.concat(extra, kept, extra)).alias("line"), "label")
+    everyday = F.array(*map(F.lit, EVERYDAY))
+
+    def around(salt: int) -> Column:
+        some = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: F.element_at(
+            everyday, (F.pmod(F.xxhash64("w", "v", i, F.lit(salt)), F.size(everyday)) + 1).cast("int")))
+        return F.when(F.col("v") % 3 == 0, F.array().cast("array<string>")).otherwise(some)
+
+    return varied.select(F.concat(around(1), kept, around(2)).alias("words"), "label")
+
+
+def fitted(spark: SparkSession) -> PipelineModel:
+    """The classifier; its input is ``terms``."""
+    rows = examples(spark, TEMPLATES | {"unknown": OTHER_LICENSES, "none": OTHERS})
+    counts = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=4)
+    regression = LogisticRegression(maxIter=25, regParam=0.001, elasticNetParam=0.5, family="multinomial", standardization=False)
+    return Pipeline(stages=[counts, regression]).fit(_with_terms(rows).cache())
+
+
+def _with_terms(rows: DataFrame) -> DataFrame:
+    single = F.array_except("words", F.array(*map(F.lit, EVERYDAY)))
+    return rows.withColumn("terms", F.concat(single, pairs(F.col("words"))))
 
 
 def least_chance(held: DataFrame) -> float:
-    """The lowest chance from which on ``PRECISION`` of the finds are right; above 1 if there is none.
+    """The lowest chance from which on ``PRECISION`` of the finds of families are right; 0.99 if there is none.
 
     ``held`` has ``label``, ``prediction`` and ``chance``.
     """
-    bins = held.where("prediction > 0").groupBy(F.floor(F.col("chance") * 100).alias("bin")).agg(
+    bins = held.where("prediction > 1").groupBy(F.floor(F.col("chance") * 100).alias("bin")).agg(
         F.count(F.lit(1)).alias("n"), F.sum((F.col("label") == F.col("prediction")).cast("int")).alias("right"))
-    least, n, right = 1.01, 0, 0
+    least, n, right = 0.99, 0, 0
     for row in bins.orderBy(F.desc("bin")).collect():  # at most 101
         n, right = n + row["n"], right + row["right"]
         if right >= PRECISION * n:
-            least = row["bin"] / 100
+            least = min(max(row["bin"] / 100, 0.5), 0.99)
     return least
 
 
+def evidence(model: PipelineModel, least: float) -> list[str]:
+    """Terms of which every passage has one that is a notice with a chance of ``least``.
+
+    Each class but ``none`` needs a certain lead over ``none``.  The terms that speak least for
+    the class are left out as long as all of them together could not give it that lead.
+    """
+    counts, regression = model.stages
+    weights, base = regression.coefficientMatrix.toArray(), regression.interceptVector.toArray()
+    needed = set()
+    for gains, start in zip(weights[1:] - weights[0], base[1:] - base[0], strict=True):
+        lead = math.log(least / (1 - least) / (len(base) - 1)) - start
+        if lead <= 0:
+            raise ValueError("the classifier takes texts without any known term for notices")
+        order = np.argsort(gains)
+        order = order[gains[order] > 0]
+        needed.update(order[np.cumsum(gains[order]) >= lead].tolist())
+    return sorted(counts.vocabulary[i] for i in needed)
+
+
 def license_notices(docs: DataFrame) -> DataFrame:
-    """``doc_id, family, lines, chance, shared, confirmed`` for each document and family found in it.
+    """``doc_id, family, paragraphs, chance, shared, confirmed`` for each document and family found in it.
 
-    ``chance`` and ``shared`` are the best of its lines.  Lines that the model takes for
-    no family are reported as ``unknown``, never confirmed.
+    ``paragraphs`` is the number of paragraphs with such a notice; ``chance`` and ``shared`` are the
+    best of them.  Notices of other licences have the family ``unknown`` and are never confirmed.
     """
     spark = docs.sparkSession
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED, binary=True)
-    regression = LogisticRegression(maxIter=40, regParam=0.002, family="multinomial")
-    terms = _terms(words(F.col("line"))).alias("terms")
-    model = Pipeline(stages=[hashing, regression]).fit(
-        examples(spark, TEMPLATES | {"unknown": OTHERS + OTHER_LICENSES}).select("label", terms))
-    chance = F.element_at(vector_to_array("probability"), (F.col("prediction") + 1).cast("int"))
-    least = least_chance(model.transform(examples(spark, HELD_OUT).select("label", terms)).withColumn("chance", chance))
+    model = fitted(spark)
+    chances = vector_to_array("probability")
+    chance = F.element_at(chances, (F.col("prediction") + 1).cast("int"))
+    least = least_chance(model.transform(_with_terms(examples(spark, HELD_OUT))).withColumn("chance", chance))
 
+    needed = "|".join(re.escape(t).replace("\\ ", "[^a-z0-9]+") for t in evidence(model, least))
+    hint = rf"(?<![a-z0-9])(?:{needed})(?![a-z0-9])"
     text = F.col("text").cast("string")
-    lines = docs.select("doc_id", text.alias("text")).where(F.col("text").rlike(TRIGGERS)).select(
-        "doc_id", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike(TRIGGERS))
-    scored = model.transform(lines.select("doc_id", words(F.col("line")).alias("words")).withColumn("terms", _terms(F.col("words"))))
-    number = F.when(chance >= least, F.col("prediction").cast("int")).otherwise(0)
-    found = scored.select("doc_id", "words", chance.alias("chance"), number.alias("family"))
+    paragraphs = docs.select("doc_id", text.alias("text")).where(F.lower("text").rlike(hint)).select(
+        "doc_id", F.posexplode(F.split("text", r"\n[\x20\t\r]*\n")).alias("paragraph", "text")).where(F.lower("text").rlike(hint))
+    half = PASSAGE // 2
+    passages = paragraphs.select("doc_id", "paragraph", words(F.col("text")).alias("all")).select(
+        "doc_id", "paragraph", F.explode(F.transform(
+            F.sequence(F.lit(0), F.greatest(F.size("all") - half - 1, F.lit(0)), F.lit(half)),
+            lambda at: F.slice("all", at + 1, PASSAGE))).alias("words"))
+    passages = passages.where(F.concat_ws(" ", "words").rlike(hint))
+    number = F.when((F.col("prediction") > 1) & (chance >= least), F.col("prediction").cast("int")).when(1 - chances[0] >= least, 1)
+    found = model.transform(_with_terms(passages)).select(
+        "doc_id", "paragraph", "words", F.when(number > 1, chance).otherwise(1 - chances[0]).alias("chance"), number.alias("family")
+    ).where("family is not null")
 
     def shared(template: str) -> Column:
-        own = F.array_distinct(words(F.lit(template)))
-        return F.size(F.array_intersect(own, F.col("words"))) / F.size(own)
+        own = F.array_distinct(pairs(words(F.lit(template))))
+        return F.size(F.array_intersect(own, pairs(F.col("words")))) / F.size(own)
 
     best, marked = F.lit(0.0), F.lit(False)
-    for i, family in enumerate(FAMILIES[1:], 1):
+    for i, family in enumerate(CLASSES[2:], 2):
         best = F.when(F.col("family") == i, F.greatest(F.lit(0.0), *map(shared, TEMPLATES[family]))).otherwise(best)
         marked = F.when(F.col("family") == i, F.concat_ws(" ", "words").rlike(MARKS[family])).otherwise(marked)
-    names = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("family") + 1)
-    return (found.select("doc_id", names.alias("family"), "chance", best.alias("shared"),
-                         (marked & (best >= LEAST_SHARED)).alias("confirmed"))
-            .groupBy("doc_id", "family")
-            .agg(F.count(F.lit(1)).alias("lines"), F.max("chance").alias("chance"), F.max("shared").alias("shared"),
-                 F.max("confirmed").alias("confirmed")))
+    names = F.element_at(F.array(*map(F.lit, CLASSES)), F.col("family") + 1)
+    judged = found.select("doc_id", "paragraph", names.alias("family"), "chance", best.alias("shared"), marked.alias("marked"))
+    return judged.groupBy("doc_id", "family").agg(
+        F.count_distinct("paragraph").alias("paragraphs"), F.max("chance").alias("chance"), F.max("shared").alias("shared"),
+        F.max(F.col("marked") & (F.col("shared") >= LEAST_SHARED)).alias("confirmed"))
