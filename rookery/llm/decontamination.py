@@ -17,7 +17,9 @@ windows, whose size is fixed (``BITMAP_WORDS`` 64-bit words, at most 8 MB), so i
 sent to every task whatever the benchmark's size.  What passes is compared in
 full by an equality join on the templates.
 
-An item with fewer than ``WINDOW`` words is sought as a whole.  Templates with fewer
+An item with fewer than ``WINDOW`` words is sought as a whole.  One with fewer than
+``LEAST_PARTS`` parts between blanks, such as "yes" or "the answer", stands in many texts by
+chance, so it counts only where it fills a line.  Templates with fewer
 than ``LEAST_WORDS`` words that are no placeholders fit too many texts, so short
 items and windows full of numbers match by their own words only, whatever their
 length.  Null and empty texts match nothing.  Equal windows of several items are
@@ -39,6 +41,7 @@ from rookery.llm.wordhash import mixed, slices
 
 WINDOW = 13
 LEAST_WORDS = 7
+LEAST_PARTS = 4
 BITMAP_WORDS = 1 << 20
 REMEMBERED = 300_000
 
@@ -52,9 +55,9 @@ _NUMBER = re.compile(r"[$€£]?[0-9][0-9.,:/]*[%€]?")
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _CODE = {"": 0, NUMBER: 1, UNIT: 2, NAME: 3}
 _KEYS = [np.uint64(xxh64_intdigest(x)) for x in (NUMBER, UNIT, NAME)]
-#: What a window is compared by: a template without names, one with names, or its words as they are.
-NAMELESS, NAMED, VERBATIM = range(3)
-_BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)
+#: What a window is compared by: a template without names, one with names, its words as they are, or these as a whole line.
+NAMELESS, NAMED, VERBATIM, LINE = range(4)
+_BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3)
 
 
 class Word:
@@ -76,8 +79,8 @@ class Word:
 
 def templates(words: list[Word], form: int) -> tuple[str, int]:
     """The template of a window with numbered slots, and how many words in it are no placeholders."""
-    if form == VERBATIM:
-        return " ".join([w.plain for w in words]), len(words)
+    if form >= VERBATIM:
+        return ("\n" if form == LINE else "") + " ".join([w.plain for w in words]), len(words)
     slots: dict[tuple[str, str], int] = {}
     out, literal, before = [], 0, ""
     for word in words:
@@ -122,7 +125,7 @@ class Windows:
     @staticmethod
     def _rolled(plain: np.ndarray, kind: np.ndarray, sizes: set[int], form: int) -> Iterator[tuple[int, np.ndarray]]:
         value = first = plain
-        if form != VERBATIM:
+        if form < VERBATIM:
             value = plain.copy()
             value[kind == 1] = _KEYS[0]
             unit = kind == 2
@@ -156,11 +159,12 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             words = finder.words(text or "")
             size = min(WINDOW, len(words))
             vague = set()
-            for form, _, hashes in finder.hashes(words, dict.fromkeys((NAMELESS, NAMED, VERBATIM), {size})):
+            forms = (LINE,) if len((text or "").split()) < LEAST_PARTS else (NAMELESS, NAMED, VERBATIM)
+            for form, _, hashes in finder.hashes(words, dict.fromkeys(forms, {size})):
                 cells, bits = _cells(hashes)
                 for at in vague if form == VERBATIM else range(len(words) - size + 1):
                     template, literal = templates(words[at:at + size], form)
-                    if literal >= LEAST_WORDS or form == VERBATIM:
+                    if literal >= LEAST_WORDS or form >= VERBATIM:
                         rows.append({"item_id": item, "template": template, "form": form, "size": size,
                                      "cell": int(cells[at]), "bit": int(bits[at])})
                     elif form == NAMED:
@@ -191,19 +195,27 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         _item_windows, "item_id bigint, template string, form int, size int, cell bigint, bit int").checkpoint()
     bitmap, forms = _bitmap(items)
     shared = spark.sparkContext.broadcast(bitmap)
+    lines = forms.pop(LINE, set())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder, bits = Windows(), shared.value
+
+        def known_templates(words: list[Word], sought: dict[int, set[int]]) -> set[str]:
+            seen = set()
+            for form, size, hashes in finder.hashes(words, sought):
+                cell, bit = _cells(hashes)
+                for at in np.flatnonzero((bits[cell] >> bit) & np.uint64(1)).tolist():
+                    seen.add(templates(words[at:at + size], form)[0])
+            return seen
+
         for batch in batches:
             for rows in slices(batch):
                 names, found = [], []
                 for name, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist(), strict=True):
-                    words = finder.words(text or "")
-                    seen = set()
-                    for form, size, hashes in finder.hashes(words, forms):
-                        cell, bit = _cells(hashes)
-                        for at in np.flatnonzero((bits[cell] >> bit) & np.uint64(1)).tolist():
-                            seen.add(templates(words[at:at + size], form)[0])
+                    seen = known_templates(finder.words(text or ""), forms)
+                    for line in map(finder.words, (text or "").split("\n") if lines else ()):
+                        if len(line) in lines:
+                            seen |= known_templates(line, {LINE: {len(line)}})
                     names.extend([name] * len(seen))
                     found.extend(seen)
                 yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(found, pa.string())], ["doc_id", "template"])
