@@ -23,7 +23,9 @@ Null and empty texts have no notices.  Repeated rows count together under their
 from __future__ import annotations
 
 import math
+import random
 import re
+from itertools import pairwise
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -105,31 +107,37 @@ CLASSES = ["none", "unknown", *TEMPLATES]
 EVERYDAY = "a an and any are as at be by file for from in is it of on or see text that the this to was with".split()
 
 
+WORD = "[a-z0-9]+(?:[.][0-9]+)?"
+
+
 def words(text: Column) -> Column:
     """The lower-case words of a text."""
-    return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+(?:[.][0-9]+)?"), F.lit(0))
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
-def pairs(found: Column) -> Column:
-    """Pairs of neighbouring words."""
-    return F.transform(F.slice(found, 2, F.greatest(F.size(found), F.lit(1))), lambda w, i: F.concat_ws(" ", found[i], w))
+def terms(found: Column) -> Column:
+    """A passage's words but for everyday ones, and its pairs of neighbouring words."""
+    pairs = F.zip_with(F.slice(found, F.lit(1), F.greatest(F.size(found) - 1, F.lit(0))), F.slice(found, F.lit(2), F.size(found)),
+                       lambda a, b: F.concat_ws(" ", a, b))
+    return F.concat(F.array_except(found, F.array(*map(F.lit, EVERYDAY))), pairs)
 
 
-def examples(spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
-    """``words, label``: each sentence of each class with ``VARIATIONS`` different losses and additions."""
-    rows = [(text, float(CLASSES.index(name))) for name, texts in notices.items() for text in texts]
-    sentences = spark.createDataFrame(rows, "line string, label double").coalesce(1)
-    varied = sentences.select("label", words(F.col("line")).alias("w"), F.explode(F.sequence(F.lit(0), F.lit(VARIATIONS))).alias("v"))
-    # One word in twelve is lost, and two of three sentences have everyday words before and after.
-    kept = F.filter("w", lambda x, i: (F.col("v") == 0) | (F.pmod(F.xxhash64(x, i, F.col("v")), F.lit(12)) != 0))
-    everyday = F.array(*map(F.lit, EVERYDAY))
+def _pairs(found: list[str]) -> list[str]:
+    return [f"{a} {b}" for a, b in pairwise(found)]
 
-    def around(salt: int) -> Column:
-        some = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: F.element_at(
-            everyday, (F.pmod(F.xxhash64("w", "v", i, F.lit(salt)), F.size(everyday)) + 1).cast("int")))
-        return F.when(F.col("v") % 3 == 0, F.array().cast("array<string>")).otherwise(some)
 
-    return varied.select(F.concat(around(1), kept, around(2)).alias("words"), "label")
+def examples(spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
+    """``terms, label``: each sentence of each class with ``VARIATIONS`` different losses and additions."""
+    draw, rows = random.Random(7), []
+    for name, texts in notices.items():
+        for text in texts:
+            for variation in range(VARIATIONS + 1):
+                # One word in twelve is lost, and two of three sentences have everyday words before and after.
+                found = [w for w in re.findall(WORD, text.lower()) if variation == 0 or draw.randrange(12)]
+                if variation % 3:
+                    found = draw.choices(EVERYDAY, k=4) + found + draw.choices(EVERYDAY, k=4)
+                rows.append(([w for w in found if w not in EVERYDAY] + _pairs(found), float(CLASSES.index(name))))
+    return spark.createDataFrame(rows, "terms array<string>, label double").coalesce(1)
 
 
 def fitted(spark: SparkSession) -> PipelineModel:
@@ -137,12 +145,7 @@ def fitted(spark: SparkSession) -> PipelineModel:
     rows = examples(spark, TEMPLATES | {"unknown": OTHER_LICENSES, "none": OTHERS})
     counts = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=4)
     regression = LogisticRegression(maxIter=25, regParam=0.001, elasticNetParam=0.5, family="multinomial", standardization=False)
-    return Pipeline(stages=[counts, regression]).fit(_with_terms(rows).cache())
-
-
-def _with_terms(rows: DataFrame) -> DataFrame:
-    single = F.array_except("words", F.array(*map(F.lit, EVERYDAY)))
-    return rows.withColumn("terms", F.concat(single, pairs(F.col("words"))))
+    return Pipeline(stages=[counts, regression]).fit(rows)
 
 
 def least_chance(held: DataFrame) -> float:
@@ -189,7 +192,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
     model = fitted(spark)
     chances = vector_to_array("probability")
     chance = F.element_at(chances, (F.col("prediction") + 1).cast("int"))
-    least = least_chance(model.transform(_with_terms(examples(spark, HELD_OUT))).withColumn("chance", chance))
+    least = least_chance(model.transform(examples(spark, HELD_OUT)).withColumn("chance", chance))
 
     needed = "|".join(re.escape(t).replace("\\ ", "[^a-z0-9]+") for t in evidence(model, least))
     hint = rf"(?<![a-z0-9])(?:{needed})(?![a-z0-9])"
@@ -203,13 +206,13 @@ def license_notices(docs: DataFrame) -> DataFrame:
             lambda at: F.slice("all", at + 1, PASSAGE))).alias("words"))
     passages = passages.where(F.concat_ws(" ", "words").rlike(hint))
     number = F.when((F.col("prediction") > 1) & (chance >= least), F.col("prediction").cast("int")).when(1 - chances[0] >= least, 1)
-    found = model.transform(_with_terms(passages)).select(
-        "doc_id", "paragraph", "words", F.when(number > 1, chance).otherwise(1 - chances[0]).alias("chance"), number.alias("family")
+    found = model.transform(passages.withColumn("terms", terms(F.col("words")))).select(
+        "doc_id", "paragraph", "words", "terms", F.when(number > 1, chance).otherwise(1 - chances[0]).alias("chance"), number.alias("family")
     ).where("family is not null")
 
     def shared(template: str) -> Column:
-        own = F.array_distinct(pairs(words(F.lit(template))))
-        return F.size(F.array_intersect(own, pairs(F.col("words")))) / F.size(own)
+        own = set(_pairs(re.findall(WORD, template.lower())))
+        return F.size(F.array_intersect(F.array(*map(F.lit, sorted(own))), F.col("terms"))) / len(own)
 
     best, marked = F.lit(0.0), F.lit(False)
     for i, family in enumerate(CLASSES[2:], 2):
