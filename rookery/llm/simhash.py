@@ -85,7 +85,8 @@ def near_links(values: DataFrame) -> DataFrame:
     ).where("n > 1").checkpoint()
     pairs = groups.where("n = 2 and bit_count(a ^ b) <= 2").select("a", "b")
 
-    crowded = keyed.join(groups.where("n > 2").select("key"), "key").select("fingerprint").distinct()
+    # Spark judges the keys by the size of the values, a 64th of theirs, and would send all of them to every task.
+    crowded = keyed.hint("merge").join(groups.where("n > 2").select("key"), "key").select("fingerprint").distinct()
     around = F.explode(F.array("fingerprint", *[F.expr(f"fingerprint ^ shiftleft(1L, {bit})") for bit in range(64)]))
     met = crowded.select(around.alias("near"), "fingerprint").groupBy("near").agg(
         F.collect_list("fingerprint").alias("all")).where("size(all) > 1")
