@@ -28,29 +28,45 @@ DEFAULT_ROWS_PER_CHUNK = 1_000_000
 MOST_SLICES = 1000
 
 
-def with_chunk(df: DataFrame, keys: list[str], chunk_by: Column, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-               name: str = "_chunk") -> DataFrame:
-    """Add ``name``: a slice of each key's rows, monotone in ``chunk_by``, and deal the rows out by key and slice.
+def _cuts(df: DataFrame, keys: list[str], chunk_by: Column, rows_per_chunk: int) -> DataFrame:
+    """Where to cut the keys with more than ``rows_per_chunk`` rows, at quantiles of ``chunk_by``.
 
-    Keys of up to ``rows_per_chunk`` rows are one slice.  Larger ones are cut at
-    quantiles of ``chunk_by``, so outlying values don't unbalance the slices.
+    Both this table and the counts behind it have few rows and cuts, one for every
+    ``rows_per_chunk`` rows of ``df`` at most, so they are sent to the rows and not the rows to them.
     """
-    ordered = df.withColumn("_chunk_by", chunk_by.cast("long"))
+    ordered = df.select(*keys, chunk_by.cast("long").alias("_chunk_by"))
     large = ordered.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk)
     # As one literal: an array of a thousand would slow down the planning of every query that uses it.
     shares = F.split(F.lit(",".join(str(i / MOST_SLICES) for i in range(1, MOST_SLICES))), ",").cast("array<double>")
     quantiles = F.percentile_approx("_chunk_by", shares, 10 * MOST_SLICES)
     # Every so many quantiles one cut, as the key's rows need.
     step = F.greatest(F.lit(1), F.floor(F.lit(MOST_SLICES) * rows_per_chunk / F.col("_n"))).cast("int")
-    cuts = ordered.join(large, keys).groupBy(*keys, "_n").agg(quantiles.alias("_quantiles")).select(
+    return ordered.join(F.broadcast(large), keys).groupBy(*keys, "_n").agg(quantiles.alias("_quantiles")).select(
         *keys, F.filter("_quantiles", lambda _, i: (i + 1) % step == 0).alias("_cuts")
     )
+
+
+def _sliced(df: DataFrame, cuts: DataFrame, keys: list[str], chunk_by: Column, name: str, how: str = "left") -> DataFrame:
+    """Add ``name``, the number of the row's slice; with ``how`` "inner" only rows of keys that are cut stay."""
     slot = F.size(F.filter("_cuts", lambda cut: cut < F.col("_chunk_by"))).cast("long")
-    chunked = ordered.join(cuts, keys, "left").withColumn(
-        name, F.when(F.col("_cuts").isNull(), F.lit(0).cast("long")).otherwise(slot)
-    )
-    # The join may leave each key in one partition, which a window by key and slice would accept.
-    return chunked.drop("_chunk_by", "_cuts").repartition(*keys, name)
+    joined = df.withColumn("_chunk_by", chunk_by.cast("long")).join(F.broadcast(cuts), keys, how)
+    return joined.withColumn(name, F.when(F.col("_cuts").isNull(), F.lit(0).cast("long")).otherwise(slot)).drop("_chunk_by", "_cuts")
+
+
+def sliced(df: DataFrame, keys: list[str], chunk_by: Column, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+           name: str = "_chunk") -> DataFrame:
+    """Add ``name``: a slice of each key's rows, monotone in ``chunk_by``; rows stay where they are.
+
+    Keys of up to ``rows_per_chunk`` rows are one slice.  Larger ones are cut at
+    quantiles of ``chunk_by``, so outlying values don't unbalance the slices.
+    """
+    return _sliced(df, _cuts(df, keys, chunk_by, rows_per_chunk), keys, chunk_by, name)
+
+
+def with_chunk(df: DataFrame, keys: list[str], chunk_by: Column, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+               name: str = "_chunk") -> DataFrame:
+    """``sliced`` rows, dealt out by key and slice."""
+    return sliced(df, keys, chunk_by, rows_per_chunk, name).repartition(*keys, name)
 
 
 def prior_values(df: DataFrame, keys: list[str], order: list[str], chunk_by: Column,
@@ -63,22 +79,27 @@ def prior_values(df: DataFrame, keys: list[str], order: list[str], chunk_by: Col
     must be unique within a key; ``chunk_by`` is a numeric column monotone in
     ``order`` (for example the sequence number or a timestamp in microseconds).
     """
-    chunked = with_chunk(df, keys, chunk_by, rows_per_chunk)
-    tagged = chunked.withColumns({
-        f"_cand_{name}": F.when(cond, F.struct(*[F.col(o) for o in order], value.alias("v")))
-        for name, (cond, value) in outputs.items()
-    })
+    cuts = _cuts(df, keys, chunk_by, rows_per_chunk)
+
+    def tagged(how: str) -> DataFrame:
+        return _sliced(df, cuts, keys, chunk_by, "_chunk", how).withColumns({
+            f"_cand_{name}": F.when(cond, F.struct(*[F.col(o) for o in order], value.alias("v")))
+            for name, (cond, value) in outputs.items()
+        })
+
     inside = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    tagged = tagged.withColumns({f"_in_{name}": F.max(f"_cand_{name}").over(inside) for name in outputs})
+    # Dealt out by key and slice, the only time that whole rows move.
+    rows = tagged("left").repartition(*keys, "_chunk").withColumns({f"_in_{name}": F.max(f"_cand_{name}").over(inside) for name in outputs})
 
-    summary = tagged.groupBy(*keys, "_chunk").agg(
+    # Only keys that are cut have slices before others.
+    summary = tagged("inner").groupBy(*keys, "_chunk").agg(
         *[F.max(f"_cand_{name}").alias(f"_last_{name}") for name in outputs]
     )
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *keys, "_chunk", *[F.max(f"_last_{name}").over(before).alias(f"_carry_{name}") for name in outputs]
     )
-    joined = tagged.join(carry, [*keys, "_chunk"], "left")
+    joined = rows.join(F.broadcast(carry), [*keys, "_chunk"], "left")
     result = joined.withColumns({
         name: F.coalesce(F.col(f"_in_{name}"), F.col(f"_carry_{name}"))["v"] for name in outputs
     })

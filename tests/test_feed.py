@@ -142,6 +142,16 @@ def test_prior_values_match_plain_window(spark):
     assert g == e
 
 
+def _moved_for_joins(df) -> int:
+    """How many joins of a query deal out both of their sides."""
+    return df._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin")
+
+
+def test_earlier_values_are_found_without_moving_rows_for_joins(spark):
+    rows = spark.createDataFrame([("a", 1, "x")], "k string, seq long, val string")
+    assert _moved_for_joins(prior_values(rows, ["k"], ["seq"], F.col("seq"), {"p": (F.lit(True), F.col("val"))})) == 0
+
+
 def test_late_rejects_brute_force(spark, tmp_path):
     rng = random.Random(3)
     rows, seen = [], []
