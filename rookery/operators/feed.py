@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.functions import feed as ff
-from rookery.operators.sequence import DEFAULT_ROWS_PER_CHUNK, prior_values, with_chunk
+from rookery.operators.sequence import DEFAULT_ROWS_PER_CHUNK, prior_values, sliced
 
 UNASSIGNED = "unassigned:"
 
@@ -240,10 +240,10 @@ def late_rejects(feed_with_position: DataFrame, rows_per_chunk: int = DEFAULT_RO
     seq, else 'late'.
     """
     chunk = ["feed_id", "stored_file", "_chunk"]
-    chunked = with_chunk(feed_with_position, ["feed_id", "stored_file"], F.col("stored_row"), rows_per_chunk)
+    chunked = sliced(feed_with_position, ["feed_id", "stored_file"], F.col("stored_row"), rows_per_chunk)
     inside = Window.partitionBy(*chunk).orderBy("stored_row").rowsBetween(Window.unboundedPreceding, -1)
-    chunked = chunked.withColumn("_max_in", F.max("seq").over(inside))
     summary = chunked.groupBy(*chunk).agg(F.max("seq").alias("_chunk_max"))
+    chunked = chunked.repartition(*chunk).withColumn("_max_in", F.max("seq").over(inside))
     before = Window.partitionBy("feed_id").orderBy("stored_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*chunk, F.max("_chunk_max").over(before).alias("_max_before"))
     prior = chunked.join(carry, chunk, "left").withColumn(

@@ -152,6 +152,12 @@ def test_earlier_values_are_found_without_moving_rows_for_joins(spark):
     assert _moved_for_joins(prior_values(rows, ["k"], ["seq"], F.col("seq"), {"p": (F.lit(True), F.col("val"))})) == 0
 
 
+def test_late_rows_are_found_with_two_joins(spark):
+    """One for what came before a slice, one for where a number was seen first."""
+    rows = spark.createDataFrame([("a", 1, dt.datetime(2026, 6, 1), "f", 0)], "feed_id string, seq long, ts timestamp, stored_file string, stored_row long")
+    assert _moved_for_joins(fo.late_rejects(rows)) == 2
+
+
 def test_late_rejects_brute_force(spark, tmp_path):
     rng = random.Random(3)
     rows, seen = [], []
