@@ -39,25 +39,32 @@ def player_strengths(games: DataFrame, written: Callable[[DataFrame], DataFrame]
     between a strength and what the results ask for, so that is when to stop.  ``written``
     stores a table and returns it read back.
     """
-    pairs = written(results(games))
-    players = pairs.groupBy("Name").agg(F.sum("games").alias("games"), F.sum("points").alias("points"))
+    found = written(results(games))
+    # Every step below moves the pairs, so numbers stand for the names in them.
+    named = written(found.groupBy("Name").agg(F.sum("games").alias("games"), F.sum("points").alias("points")).withColumn(
+        "player", F.monotonically_increasing_id()))
+    rivals = named.select(F.col("Name").alias("rival"), F.col("player").alias("opponent"))
+    pairs = written(found.select("Name", F.col("opponent").alias("rival"), "games").join(named.select("Name", "player"), "Name").join(
+        rivals, "rival").select("player", "opponent", "games"))
+    players = named.select("player", "games", "points")
 
     def judged(rated: DataFrame) -> tuple[DataFrame, DataFrame, float]:
         """Pairs with their weight in the linear equations; players with their miss and total weight."""
-        other = rated.select(F.col("Name").alias("opponent"), F.col("strength").alias("theirs"))
+        other = rated.select(F.col("player").alias("opponent"), F.col("strength").alias("theirs"))
         expected = 1 / (1 + F.pow(F.lit(10.0), (F.col("theirs") - F.col("strength")) / SCALE))
-        met = pairs.select("Name", "opponent", "games").join(other, "opponent").join(rated.select("Name", "strength"), "Name")
-        met = written(met.select("Name", "opponent", (F.col("games") * expected).alias("expected"),
+        met = pairs.select("player", "opponent", "games").join(other, "opponent").join(rated.select("player", "strength"), "player")
+        met = written(met.select("player", "opponent", (F.col("games") * expected).alias("expected"),
                                  (math.log(10) * F.col("games") * expected * (1 - expected)).alias("weight")))
-        sums = met.groupBy("Name").agg(F.sum("expected").alias("expected"), F.sum("weight").alias("weight"))
+        sums = met.groupBy("player").agg(F.sum("expected").alias("expected"), F.sum("weight").alias("weight"))
         miss = MEAN + SCALE * (F.col("points") - F.col("expected")) - F.col("strength")
-        rated = written(rated.select("Name", "games", "points", "strength").join(sums, "Name").select(
-            "Name", "games", "points", "strength", "weight", miss.alias("miss")))
+        rated = written(rated.select("player", "games", "points", "strength").join(sums, "player").select(
+            "player", "games", "points", "strength", "weight", miss.alias("miss")))
         return met, rated, _largest(rated, "miss")
 
     met, rated, off = judged(players.withColumn("strength", F.lit(MEAN)))
     while off > tolerance:
-        moved = written(_solved(met, rated, max(off / 20, tolerance / 2), written))
+        change = _solved(met, rated.select("player", "weight", "miss"), max(off / 20, tolerance / 2), written)
+        moved = written(rated.select("player", "games", "points", "strength").join(change, "player"))
         share = 1.0
         while True:
             tried = moved.withColumn("strength", F.col("strength") + share * F.col("change"))
@@ -66,24 +73,24 @@ def player_strengths(games: DataFrame, written: Callable[[DataFrame], DataFrame]
                 break
             share /= 2
         met, rated, off = new_met, new_rated, new_off
-    return rated.select("Name", "games", "points", "strength")
+    return named.select("Name", "player").join(rated, "player").select("Name", "games", "points", "strength")
 
 
 def _solved(met: DataFrame, rated: DataFrame, enough: float, written: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``rated`` with the ``change`` that would remove every miss if expectations were linear, but for ``enough``."""
+    """``player`` and the ``change`` that would remove every miss if expectations were linear, but for ``enough``."""
     size: Column = 1 + F.col("weight")
-    state = rated.withColumns({"change": F.lit(0.0), "rest": F.col("miss"), "way": F.col("miss") / size})
+    state = rated.select("player", "weight", F.lit(0.0).alias("change"), F.col("miss").alias("rest"), (F.col("miss") / size).alias("way"))
     while True:
-        pull = met.select("Name", "opponent", F.col("weight").alias("w")).join(
-            state.select(F.col("Name").alias("opponent"), F.col("way").alias("theirs")), "opponent"
-        ).groupBy("Name").agg(F.sum(F.col("w") * F.col("theirs")).alias("pull"))
-        state = written(state.join(pull, "Name").withColumn("push", size * F.col("way") - F.col("pull")).drop("pull"))
+        pull = met.select("player", "opponent", F.col("weight").alias("w")).join(
+            state.select(F.col("player").alias("opponent"), F.col("way").alias("theirs")), "opponent"
+        ).groupBy("player").agg(F.sum(F.col("w") * F.col("theirs")).alias("pull"))
+        state = written(state.join(pull, "player").withColumn("push", size * F.col("way") - F.col("pull")).drop("pull"))
         t = state.agg(
             F.sum(F.col("way") * F.col("push")).alias("curve"), F.sum(F.col("rest") ** 2 / size).alias("old"),
             F.sum(F.col("rest") * F.col("push") / size).alias("mixed"), F.sum(F.col("push") ** 2 / size).alias("square"),
             F.max(F.abs("rest")).alias("most")).first()
         if t["most"] <= enough or not t["curve"]:
-            return state
+            return state.select("player", "change")
         step = t["old"] / t["curve"]
         turn = max(0.0, t["old"] - 2 * step * t["mixed"] + step**2 * t["square"]) / t["old"]
         rest = F.col("rest") - step * F.col("push")

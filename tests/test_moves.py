@@ -87,6 +87,18 @@ def test_strengths_fulfil_their_equation(spark):
         assert row["strength"] == pytest.approx(1500 + 400 * (points[name] - expected[name]), abs=0.06)
 
 
+def test_strengths_are_solved_without_names(spark):
+    tables = []
+
+    def written(rows):
+        tables.append(rows.columns)
+        return written_aside(spark, rows)
+
+    games = spark.createDataFrame([("a", "b", "1-0"), ("b", "a", "1-0"), ("a", "b", "1-0")], "White string, Black string, Result string")
+    assert strengths.player_strengths(games, written).count() == 2
+    assert len([t for t in tables if "Name" in t]) == 2
+
+
 def test_no_games_have_no_strengths(spark):
     none = spark.createDataFrame([], "White string, Black string, Result string")
     assert strengths.player_strengths(none, lambda rows: written_aside(spark, rows)).count() == 0
