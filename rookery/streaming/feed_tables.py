@@ -79,7 +79,7 @@ class FeedTables:
         if batch_id <= store.marks.get("batch", -1):
             return
         new = store.staged(fo.messages(batch))
-        earlier = store.staged(self._stored_after(new))
+        earlier = self._stored_after(new)
         placed = store.staged(self._in_place(new, earlier))
         changed = placed.where("not carried and (is_new or not (prior_game <=> was_game and prev_fen <=> was_fen))")
         moves = store.staged(self._differences(changed))
@@ -116,7 +116,10 @@ class FeedTables:
         # One row per bucket.
         since = {str(r["bucket"]): r["m"] for r in late.groupBy("bucket").agg(F.min("lowest").alias("m")).collect()}
         lines = self.store.read("lines", where=lambda f: f["bucket"] in since and f["top"] >= since[f["bucket"]])
-        return lines.join(late.drop("bucket"), "feed_id").where("seq >= lowest").drop("lowest")
+        if not since:
+            # Seen to be empty when a query is planned, so that new lines are not moved to be compared with it.
+            return lines.where("false")
+        return self.store.staged(lines.join(late.drop("bucket"), "feed_id").where("seq >= lowest").drop("lowest"))
 
     def _in_place(self, new: DataFrame, earlier: DataFrame) -> DataFrame:
         """New lines and those after them with their game and previous position; ``carried`` rows hold each feed's state before."""

@@ -106,6 +106,20 @@ def test_late_event_moves_lines_to_another_game_also_across_feeds(spark, tmp_pat
     _assert_tables(spark, root, _expected(_lines(spark, sum(batches, [])), none))
 
 
+def test_lines_in_order_are_not_compared_with_stored_ones(spark, tmp_path, monkeypatch):
+    sink = FeedTables(spark, str(tmp_path / "tables"), spark.createDataFrame([], NO_CANDIDATES))
+    plans = []
+
+    def noted(new, earlier):
+        plans.append(earlier._jdf.queryExecution().optimizedPlan().toString())
+        return 1 / 0
+
+    monkeypatch.setattr(sink, "_in_place", noted)
+    with pytest.raises(ZeroDivisionError):
+        sink(_lines(spark, [("a", 1, 0, _event("g1"))]), 0)
+    assert plans[0].startswith("LocalRelation <empty>")
+
+
 def test_verdict_batches_appear_when_their_window_closes(spark, tmp_path):
     move = '{"fen":"%s","lm":"e2e4","wc":600,"bc":600}' % AFTER
     root = str(tmp_path / "tables")
