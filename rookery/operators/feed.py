@@ -29,15 +29,20 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
 
 
 def messages(feed: DataFrame) -> DataFrame:
-    """Every distinct line with its route and decoded fields.
+    """Every distinct line with its route and decoded fields."""
+    return decoded(distinct_lines(feed))
+
+
+def decoded(feed: DataFrame) -> DataFrame:
+    """Lines as they come, copies included, with their route and decoded fields.
 
     ``kind`` is 'malformed' (blank or not JSON), 'move' or 'event';
     ``move_ok`` / ``event_ok`` mark moves and events that decode.
     """
-    lines = distinct_lines(feed).select("feed_id", "seq", "ts", ff.parsed(F.col("payload")).alias("v"))
+    lines = feed.select("feed_id", "seq", "ts", ff.parsed(F.col("payload")).alias("v"))
     v = F.col("v")
     kind = F.when(v.isNull(), F.lit("malformed")).when(ff.is_move(v), F.lit("move")).otherwise(F.lit("event"))
-    decoded = lines.select(
+    fields = lines.select(
         "feed_id", "seq", "ts", kind.alias("kind"),
         ff.string_at(v, "$.fen").alias("fen"),
         ff.string_at(v, "$.lm").alias("lm"),
@@ -55,7 +60,7 @@ def messages(feed: DataFrame) -> DataFrame:
         (F.col("kind") == "event") & F.col("is_object") & F.col("game_id").isNotNull() & F.col("fen").isNotNull()
         & F.col("speed").isNotNull() & F.col("status_id").isNotNull() & F.col("status_name").isNotNull()
     )
-    return decoded.withColumns({
+    return fields.withColumns({
         "move_ok": F.coalesce(move_ok, F.lit(False)),
         "event_ok": F.coalesce(event_ok, F.lit(False)),
     }).drop("is_object")
@@ -98,13 +103,13 @@ def decode_events(msgs: DataFrame) -> DataFrame:
     return msgs.where("event_ok").select(*EVENT_COLUMNS)
 
 
-def sequenced(msgs: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def sequenced(msgs: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, copies: bool = False) -> DataFrame:
     """Distinct lines in feed order with, for each, the game of the latest earlier valid event
     (``prior_game``) and the position of the nearest earlier valid line (``prev_fen``).
 
     Validity is a condition of the carried values rather than a filter in
     front of them, so the payload parse is never copied into a pushed-down
-    predicate.
+    predicate.  With ``copies`` lines may occur more than once in ``msgs``.
     """
     valid = F.col("move_ok") | F.col("event_ok")
     return prior_values(
@@ -113,7 +118,7 @@ def sequenced(msgs: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) ->
             "prior_game": (F.col("event_ok"), F.col("game_id")),
             "prev_fen": (valid, F.col("fen")),
         },
-        rows_per_chunk,
+        rows_per_chunk, copies,
     )
 
 

@@ -71,28 +71,30 @@ def with_chunk(df: DataFrame, keys: list[str], chunk_by: Column, rows_per_chunk:
 
 def prior_values(df: DataFrame, keys: list[str], order: list[str], chunk_by: Column,
                  outputs: dict[str, tuple[Column, Column]],
-                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, copies: bool = False) -> DataFrame:
     """Add one column per output: the value of the nearest earlier row (by ``order``) of the
     same key where the output's condition holds; NULL when there is none.
 
     ``outputs`` maps a new column name to ``(condition, value)``.  ``order``
     must be unique within a key; ``chunk_by`` is a numeric column monotone in
     ``order`` (for example the sequence number or a timestamp in microseconds).
+    With ``copies`` equal rows may occur and count once; rows don't move again for it.
     """
     cuts = _cuts(df, keys, chunk_by, rows_per_chunk)
 
-    def tagged(how: str) -> DataFrame:
-        return _sliced(df, cuts, keys, chunk_by, "_chunk", how).withColumns({
+    def tagged(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({
             f"_cand_{name}": F.when(cond, F.struct(*[F.col(o) for o in order], value.alias("v")))
             for name, (cond, value) in outputs.items()
         })
 
     inside = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    # Dealt out by key and slice, the only time that whole rows move.
-    rows = tagged("left").repartition(*keys, "_chunk").withColumns({f"_in_{name}": F.max(f"_cand_{name}").over(inside) for name in outputs})
+    # Dealt out by key and slice, the only time that whole rows move, and before they get further columns.
+    dealt = _sliced(df, cuts, keys, chunk_by, "_chunk").repartition(*keys, "_chunk")
+    rows = tagged(dealt.distinct() if copies else dealt).withColumns({f"_in_{name}": F.max(f"_cand_{name}").over(inside) for name in outputs})
 
     # Only keys that are cut have slices before others.
-    summary = tagged("inner").groupBy(*keys, "_chunk").agg(
+    summary = tagged(_sliced(df, cuts, keys, chunk_by, "_chunk", "inner")).groupBy(*keys, "_chunk").agg(
         *[F.max(f"_cand_{name}").alias(f"_last_{name}") for name in outputs]
     )
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

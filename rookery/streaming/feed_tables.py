@@ -78,7 +78,8 @@ class FeedTables:
         store.refresh()
         if batch_id <= store.marks.get("batch", -1):
             return
-        new = store.staged(fo.messages(batch))
+        # Copies of a line go when lines are put in order.
+        new = store.staged(fo.decoded(batch))
         earlier = self._stored_after(new)
         placed = store.staged(self._in_place(new, earlier))
         changed = placed.where("not carried and (is_new or not (prior_game <=> was_game and prev_fen <=> was_fen))")
@@ -140,7 +141,8 @@ class FeedTables:
             "feed_id", "seq", F.lit(True).alias("event_ok"), F.lit(False).alias("move_ok"),
             use("s.prior_game", "t.game_id").alias("game_id"), use("s.prev_fen", "t.fen").alias("fen"),
             F.lit(False).alias("is_new"), F.lit(True).alias("carried"))
-        return fo.sequenced(fresh.unionByName(stored, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True))
+        lines = fresh.unionByName(stored, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
+        return fo.sequenced(lines, copies=True)
 
     def _keep_feeds(self, placed: DataFrame) -> None:
         latest = placed.groupBy("feed_id").agg(

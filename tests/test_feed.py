@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pandas as pd
 import pytest
@@ -152,6 +153,17 @@ def test_earlier_values_are_found_without_moving_rows_for_joins(spark):
     assert _moved_for_joins(prior_values(rows, ["k"], ["seq"], F.col("seq"), {"p": (F.lit(True), F.col("val"))})) == 0
 
 
+def test_copies_of_a_line_are_told_where_its_feed_is_put_in_order(spark):
+    """Whole rows are dealt out once, and before the values to carry are laid beside them."""
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("a", 2, "y"), ("a", 3, "z")], "k string, seq long, val string")
+    got = prior_values(rows, ["k"], ["seq"], F.col("seq"), {"p": (F.lit(True), F.col("val"))}, copies=True)
+    assert sorted(map(tuple, got.collect())) == [("a", 1, "x", None), ("a", 2, "y", "x"), ("a", 3, "z", "y")]
+    dealt = re.findall(r"Repartition\w* .*\n.*", got._jdf.queryExecution().optimizedPlan().toString())
+    assert len(dealt) == 1 and "_cand_p" not in dealt[0]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\([^\n]*val", plan)
+
+
 def test_late_rows_are_found_with_two_joins(spark):
     """One for what came before a slice, one for where a number was seen first."""
     rows = spark.createDataFrame([("a", 1, dt.datetime(2026, 6, 1), "f", 0)], "feed_id string, seq long, ts timestamp, stored_file string, stored_row long")
