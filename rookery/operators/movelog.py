@@ -7,6 +7,8 @@ never a sort of the whole table into one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,6 +120,19 @@ def move_log_rows(enriched_moves: DataFrame, carry: list[str] | None = None) ->
     return latest.select("day", "game_id", "played_at", *[F.col(f"r.{c}").alias(c) for c in payload])
 
 
+def move_log_rows_in_place(moves: DataFrame, written: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``move_log_rows`` of stored moves, few of which share a key: only these are moved to be compared.
+
+    ``written`` stores a table and returns it read back.
+    """
+    shared = written(moves.groupBy(F.col("ts").alias("_ts"), F.col("game_id").alias("_game")).agg(F.count(F.lit(1)).alias("n"))
+                     .where(F.col("n") > 1).drop("n"))
+    same = F.col("ts").eqNullSafe(F.col("_ts")) & F.col("game_id").eqNullSafe(F.col("_game"))
+    compared = move_log_rows(moves.join(shared, same, "left_semi"))
+    alone = moves.join(shared, same, "left_anti").withColumnsRenamed({"ts": "played_at"}).withColumn("day", utc_day(F.col("played_at")))
+    return alone.select(*compared.columns).unionByName(compared)
+
+
 def merge_move_log(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Upsert: a new row replaces an existing row with the same key; nothing is deleted."""
     old = existing.select(*MOVE_LOG_COLUMNS).withColumn("_new", F.lit(0))

@@ -173,14 +173,17 @@ class FeedTables:
     def _keep_moves(self, moves: DataFrame) -> None:
         """The moves of each branch, and the move log's rows for every key that a change touches."""
         store = self.store
-        store.update("moves", moves.where("sign > 0").drop("sign"), removed=moves.where("sign < 0"))
-        day = F.expr(utc_day("ts")).alias("day")
-        keys = moves.select(day, F.col("ts").alias("played_at"), "game_id").distinct()
+        keys = moves.select(F.expr(utc_day("ts")).alias("day"), F.col("ts").alias("played_at"), "game_id")
         folders = {(str(r["day"]), str(r["b"])) for r in
                    keys.select("day", F.expr(bucket("game_id")).alias("b")).distinct().collect()}
-        stored = store.read("moves", where=lambda f: (f["day"], f["bucket"]) in folders)
-        touched = stored.join(keys.select(F.col("played_at").alias("ts"), "game_id"), ["ts", "game_id"], "left_semi")
-        store.update("move_log", ml.move_log_rows(touched), removed=keys)
+        older = {(d, b) for d, b in folders if store.holds("moves", {"day": d, "bucket": b})}
+        store.update("moves", moves.where("sign > 0").drop("sign"), removed=moves.where("sign < 0"))
+        # Folders that were empty before hold nothing but touched keys.
+        touched = store.read("moves", where=lambda f: (f["day"], f["bucket"]) in folders - older)
+        if older:
+            stored = store.read("moves", where=lambda f: (f["day"], f["bucket"]) in older)
+            touched = touched.unionByName(stored.join(keys.select(F.col("played_at").alias("ts"), "game_id"), ["ts", "game_id"], "left_semi"))
+        store.update("move_log", ml.move_log_rows_in_place(touched, store.staged), removed=keys, in_folders=not older)
 
     def _keep_counters(self, moves: DataFrame, events: DataFrame) -> None:
         """Differences are added to the stored counts; a game with just an event starts at 0."""

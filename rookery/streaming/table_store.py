@@ -89,11 +89,17 @@ class TableStore:
         rows.write.parquet(f"{self.root}/{path}")
         return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{path}")
 
-    def update(self, name: str, rows: DataFrame, removed: DataFrame | None = None) -> None:
+    def holds(self, name: str, folder: dict[str, str]) -> bool:
+        """Whether a table has rows in a folder with these values."""
+        return any(all(f[k] == v for k, v in folder.items()) for f in self._folders[name].values())
+
+    def update(self, name: str, rows: DataFrame, removed: DataFrame | None = None, in_folders: bool = False) -> None:
         """Replace all rows that share a key with one of ``rows`` or ``removed`` by ``rows``.
 
         ``removed`` has the columns that the key and the folders are made from.  A key's
-        old rows must lie in a folder that ``rows`` or ``removed`` point to.
+        old rows must lie in a folder that ``rows`` or ``removed`` point to.  With
+        ``in_folders`` ``rows`` come from files that are parted like this table, so
+        they are written where they are.
         """
         table = self.tables[name]
         placed = {f"in_{f}": F.expr(e) for f, e in table.folders.items()}
@@ -114,8 +120,10 @@ class TableStore:
             content = keep.join(changed.select(*table.key).distinct(), list(table.key), "left_anti").unionByName(content)
         version = f"{name}/{uuid.uuid4().hex}"
         self._written.append(version)
-        (content.withColumns(placed).hint("rebalance", *placed).write.partitionBy(*placed)
-         .parquet(f"{self.root}/{version}"))
+        content = content.withColumns(placed)
+        if old or not in_folders:
+            content = content.hint("rebalance", *placed)
+        content.write.partitionBy(*placed).parquet(f"{self.root}/{version}")
         filled = self._filled(version)
         for path, row in touched.items():
             if path not in filled:

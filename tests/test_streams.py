@@ -120,6 +120,25 @@ def test_lines_in_order_are_not_compared_with_stored_ones(spark, tmp_path, monke
     assert plans[0].startswith("LocalRelation <empty>")
 
 
+def test_stored_moves_enter_the_log_without_being_dealt_out(spark, tmp_path, monkeypatch):
+    """Only moves that share a game and a time are compared; the others stay in their folders."""
+    move = '{"fen":"%s","lm":"e2e4","wc":600,"bc":600}' % AFTER
+    sink = FeedTables(spark, str(tmp_path / "tables"), spark.createDataFrame([], NO_CANDIDATES))
+    plans, update = {}, sink.store.update
+
+    def noted(name, rows, **more):
+        plans[name] = rows._jdf.queryExecution().optimizedPlan().toString()
+        update(name, rows, **more)
+
+    monkeypatch.setattr(sink.store, "update", noted)
+    lines = _lines(spark, [("a", 1, 0, _event("g1")), ("a", 2, 1, move), ("a", 3, 1, move), ("a", 4, 2, move)])
+    sink(lines, 0)
+    assert "LeftAnti" in plans["move_log"] and "LeftSemi" in plans["move_log"]
+    assert plans["move_log"].count("Aggregate") == 1
+    log = read_feed_table(spark, str(tmp_path / "tables"), "move_log")
+    assert sorted(r["played_at"].second for r in log.collect()) == [1, 2]
+
+
 def test_verdict_batches_appear_when_their_window_closes(spark, tmp_path):
     move = '{"fen":"%s","lm":"e2e4","wc":600,"bc":600}' % AFTER
     root = str(tmp_path / "tables")
