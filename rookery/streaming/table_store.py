@@ -86,7 +86,7 @@ class TableStore:
         """``rows`` written aside until the next commit, so that several updates can use them without computing them again."""
         path = f"staged/{uuid.uuid4().hex}"
         self._written.append(path)
-        rows.write.parquet(f"{self.root}/{path}")
+        rows.write.option("compression", "zstd").parquet(f"{self.root}/{path}")
         return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{path}")
 
     def holds(self, name: str, folder: dict[str, str]) -> bool:
@@ -123,7 +123,7 @@ class TableStore:
         content = content.withColumns(placed)
         if old or not in_folders:
             content = content.hint("rebalance", *placed)
-        content.write.partitionBy(*placed).parquet(f"{self.root}/{version}")
+        content.write.option("compression", "zstd").partitionBy(*placed).parquet(f"{self.root}/{version}")
         filled = self._filled(version)
         for path, row in touched.items():
             if path not in filled:
