@@ -44,9 +44,9 @@ def material_balance(fen: Column) -> Column:
 
 def expanded_board(fen: Column) -> Column:
     """64-character board: digits become that many spaces, rank separators vanish."""
-    board = F.regexp_replace(placement(fen), "/", "")
+    board = F.replace(placement(fen), F.lit("/"), F.lit(""))
     for n in range(8, 0, -1):
-        board = F.regexp_replace(board, str(n), " " * n)
+        board = F.replace(board, F.lit(str(n)), F.lit(" " * n))
     return board
 
 

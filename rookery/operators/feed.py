@@ -10,7 +10,7 @@ move belongs to, the position it was played from) goes through
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.functions import feed as ff
@@ -42,18 +42,23 @@ def decoded(feed: DataFrame) -> DataFrame:
     lines = feed.select("feed_id", "seq", "ts", ff.parsed(F.col("payload")).alias("v"))
     v = F.col("v")
     kind = F.when(v.isNull(), F.lit("malformed")).when(ff.is_move(v), F.lit("move")).otherwise(F.lit("event"))
-    fields = lines.select(
-        "feed_id", "seq", "ts", kind.alias("kind"),
+
+    def unless_move(field: Column) -> Column:
+        # A move has no other keys than its own, so they need no search.
+        return F.when(F.col("kind") != "move", field)
+
+    fields = lines.withColumn("kind", kind).select(
+        "feed_id", "seq", "ts", "kind",
         ff.string_at(v, "$.fen").alias("fen"),
         ff.string_at(v, "$.lm").alias("lm"),
         ff.clock_at(v, "$.wc").alias("wc"),
         ff.clock_at(v, "$.bc").alias("bc"),
-        ff.string_at(v, "$.id").alias("game_id"),
-        ff.string_at(v, "$.speed").alias("speed"),
-        ff.integer_at(v, "$.status.id").alias("status_id"),
-        ff.string_at(v, "$.status.name").alias("status_name"),
-        ff.winner_at(v).alias("winner"),
-        ff.is_object(v).alias("is_object"),
+        unless_move(ff.string_at(v, "$.id")).alias("game_id"),
+        unless_move(ff.string_at(v, "$.speed")).alias("speed"),
+        unless_move(ff.integer_at(v, "$.status.id")).alias("status_id"),
+        unless_move(ff.string_at(v, "$.status.name")).alias("status_name"),
+        F.coalesce(unless_move(ff.winner_at(v)), F.lit("none")).alias("winner"),
+        unless_move(ff.is_object(v)).alias("is_object"),
     )
     move_ok = (F.col("kind") == "move") & F.col("fen").isNotNull() & F.col("wc").isNotNull() & F.col("bc").isNotNull()
     event_ok = (
