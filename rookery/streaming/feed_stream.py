@@ -60,7 +60,9 @@ def start_routing(lines: DataFrame, topics_root: str, checkpoint: str, sink_form
     """
     records = fo.routed(lines).select("topic", F.col("feed_id").alias("key"), F.col("payload").alias("value"), "feed_id", "seq", "ts")
     if sink_format == "json":
-        writer = records.writeStream.format("json").option("timestampFormat", JSON_TIMESTAMP).partitionBy("topic").option("path", topics_root)
+        # A compressed file is read by one task, so files have a largest size.
+        writer = (records.writeStream.format("json").option("compression", "gzip").option("maxRecordsPerFile", 1_000_000)
+                  .option("timestampFormat", JSON_TIMESTAMP).partitionBy("topic").option("path", topics_root))
     else:
         writer = records.select("topic", "key", "value").writeStream.format(sink_format).options(**(sink_options or {}))
     return _start(writer, checkpoint, available_now)

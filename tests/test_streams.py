@@ -159,6 +159,15 @@ def test_verdict_batches_appear_when_their_window_closes(spark, tmp_path):
     assert chunks() == [(0, 1, 2), (0, 2, 2), (0, 3, 1), (10, 1, 1), (15, 1, 1)]
 
 
+def test_topics_are_stored_compressed(spark, tmp_path):
+    _lines(spark, [("a", 1, 0, _event("g1")), ("a", 2, 1, "{")]).write.parquet(str(tmp_path / "source"))
+    topics = str(tmp_path / "topics")
+    fs.start_routing(fs.read_feed_stream(spark, str(tmp_path / "source")), topics, str(tmp_path / "cp")).awaitTermination()
+    names = [f.name for f in (tmp_path / "topics").glob("topic=*/part-*")]
+    assert names and all(n.endswith(".json.gz") for n in names)
+    assert [r["seq"] for r in fs.read_topics(spark, topics).collect()] == [1]
+
+
 def test_topics_to_tables_when_either_stream_stops(spark, data_root, tmp_path):
     source, parts = tmp_path / "source", tmp_path / "parts"
     source.mkdir()
