@@ -55,10 +55,21 @@ def archive_moves(games: DataFrame) -> DataFrame:
         (parts[0] * 3600 + parts[1] * 60 + parts[2]).alias("clock"))
 
 
+def bare_moves(text: Column) -> Column:
+    """The moves of ``noted_moves`` without comments and marks for check and quality.
+
+    The text is cleaned as a whole, which is several times faster than word by word.
+    """
+    words = F.regexp_replace(F.translate(text, _MARK, " "), r"\{[^}]*\}?", " ")
+    for dropped in (r"(?<!\S)[0-9]+\.+", r"(?<!\S)(?:1-0|0-1|1/2-1/2|\*)(?!\S)"):
+        words = F.regexp_replace(words, dropped, "")
+    line = F.nullif(F.trim(F.regexp_replace(words, r"\s+", " ")), F.lit(""))
+    return F.coalesce(F.split(F.regexp_replace(line, "[+#!?]+(?= |$)", ""), " "), F.array().cast("array<string>"))
+
+
 def played_lines(games: DataFrame) -> DataFrame:
     """Each game's number, result and bare moves, without marks for check and comment."""
-    bare = F.transform(noted_moves(F.col("AN")), lambda m: F.regexp_replace(_without_comments(m), "[+#!?]+$", ""))
-    return games.select(F.xxhash64("GameID").alias("game"), "Result", bare.alias("moves"))
+    return games.select(F.xxhash64("GameID").alias("game"), "Result", bare_moves(F.col("AN")).alias("moves"))
 
 
 def opening_explorer(lines: DataFrame, written: Callable[[DataFrame], DataFrame], min_games: int = 10) -> DataFrame:
@@ -81,8 +92,9 @@ def opening_explorer(lines: DataFrame, written: Callable[[DataFrame], DataFrame]
             F.count(F.lit(1)).alias("games"), F.count_if(F.col("Result") == "1-0").alias("white_wins"),
             F.count_if(F.col("Result") == "0-1").alias("black_wins"), F.count_if(F.col("Result") == "1/2-1/2").alias("draw_count"),
             F.min("game").alias("game")).where(F.col("games") >= min_games))
-        # Two games with the same number would list a line twice.
-        texts = common.join(alive.select("game", "moves").dropDuplicates(["game"]), "game")
+        # Only games that give a line its text are moved, with no more moves than that.  Two with the same number would list it twice.
+        told = alive.select("game", F.slice("moves", 1, last).alias("moves")).join(common.select("game").distinct(), "game", "left_semi")
+        texts = common.join(told.dropDuplicates(["game"]), "game")
         found.append(texts.select(
             F.array_join(F.slice("moves", F.lit(1), F.col("ply")), " ").alias("line"), "ply", F.get("moves", F.col("ply") - 1).alias("move"),
             "games", "white_wins", "black_wins", "draw_count"))

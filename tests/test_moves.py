@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from rookery.operators import moves as mv
 from rookery.operators import players, strengths
@@ -36,6 +37,23 @@ def test_long_move_text(spark):
     assert len(_moves(spark, "1. e4 { [%eval 0.1] } " * 200_000)) == 200_000
 
 
+@pytest.mark.parametrize("text, want", [
+    ("1. e4 e5 2.Nf3 2...Nc6 1-0", ["e4", "e5", "Nf3", "Nc6"]), ("e4+ {a+} Qh5#!?{b} *! *", ["e4", "Qh5", "*"]),
+    ("1.1-0 a1-0 x+y!", ["a1-0", "x+y"]), ("!! e4 ?", ["", "e4", ""]), ("1. 2... { 1. e4", []), ("", []),
+])
+def test_bare_moves(spark, text, want):
+    rows = spark.createDataFrame([(text,)], "AN string")
+    assert rows.select(mv.bare_moves(F.col("AN"))).first()[0] == want
+
+
+def test_explorer_moves_no_whole_games(spark):
+    """A common line's text comes from the games chosen for it, not from a search through all."""
+    games = spark.createDataFrame([(str(i), "1. e4 e5", "1-0") for i in range(3)], "GameID string, AN string, Result string")
+    got = mv.opening_explorer(mv.played_lines(games), lambda rows: written_aside(spark, rows), min_games=2)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and plan.index("LeftSemi") > plan.index("Aggregate [game")
+
+
 def test_explorer_counts_common_lines_also_far_into_the_game(spark):
     long = " ".join(f"{i}. m{i} n{i}" for i in range(1, 21))
     texts = [long + " 1-0"] * 3 + [long + "x { note } 0-1"] * 2 + ["1. m1! n1+ 2. other *", "1. m1 *", "*"]
